@@ -32,6 +32,15 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, _NUMERIC)]
 
 
+#: Columns identifying a listing row: the id and, when present, the scrape.
+ROW_KEYS = ("id", "scrape_id")
+
+
+def row_keys(df: DataFrame) -> list[str]:
+    """The row-identifying columns present in ``df``."""
+    return [c for c in ROW_KEYS if c in df.columns]
+
+
 def filter_valid_price(df: DataFrame, column: str = "price") -> DataFrame:
     """Keep rows whose price is a number above 0 (NULL and NaN are dropped)."""
     price = F.col(column)

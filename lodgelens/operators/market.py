@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelens.functions.stats import kurtosis_unbiased, skewness_unbiased
+from lodgelens.operators.cleaning import row_keys
 from lodgelens.operators.neighborhoods import seasonal_variation, top_neighborhood
 
 #: Percentiles reported by the price distribution.
@@ -175,8 +176,7 @@ def estimate_revenue(df: DataFrame, occupancy: float = 0.7) -> DataFrame:
     """Revenue estimates per row at an assumed occupancy (70 percent by default)."""
     daily = F.col("price") * F.lit(occupancy)
     return df.select(
-        "id",
-        "scrape_id",
+        *row_keys(df),
         F.col("price").alias("nightly_rate"),
         (F.lit(occupancy) * F.lit(100.0)).alias("occupancy_rate"),
         daily.alias("daily_revenue"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.stats import average_rank
+from lodgelens.operators.cleaning import row_keys
 
 KEY = "neighbourhood"
 
@@ -94,7 +95,7 @@ def price_vs_neighborhood(df: DataFrame) -> DataFrame:
     """Each row's price against its neighbourhood's mean price, in percent."""
     means = _keyed(df, KEY).groupBy(KEY).agg(F.avg("price").alias("neighborhood_avg_price"))
     return df.join(means, KEY, "left").select(
-        "id", "scrape_id", KEY, "price", "neighborhood_avg_price", relative_price().alias("price_vs_neighborhood")
+        *row_keys(df), KEY, "price", "neighborhood_avg_price", relative_price().alias("price_vs_neighborhood")
     )
 
 

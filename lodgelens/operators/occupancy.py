@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.stats import occupancy_rate
+from lodgelens.operators.cleaning import row_keys
 
 #: Months pooled into each season, any year.  November is not winter.
 SUMMER_MONTHS = (6, 7, 8)
@@ -88,7 +89,7 @@ def revenue_potential(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     rates = listing_occupancy(calendar).select("listing_id", "occupancy_rate")
     joined = listings.join(rates, listings["id"] == rates["listing_id"], "left")
     return joined.select(
-        "id", "scrape_id", "price", "occupancy_rate", revenue_potential_column().alias("monthly_revenue_potential")
+        *row_keys(listings), "price", "occupancy_rate", revenue_potential_column().alias("monthly_revenue_potential")
     )
 
 

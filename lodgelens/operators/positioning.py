@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelens.functions.formatting import whole_number_text
+from lodgelens.operators.cleaning import row_keys
 
 #: Market position labels by price percentile: upper bounds (inclusive) and labels.
 POSITION_LABELS = (
@@ -96,20 +97,20 @@ def percentile_of_score(df: DataFrame) -> DataFrame:
     dist = _price_distribution(df)
     joined = df.join(dist, "price", "left")
     return joined.select(
-        "id", "scrape_id", "price", percentile_rank(F.col("lt"), F.col("le"), F.col("total")).alias("price_percentile")
+        *row_keys(df), "price", percentile_rank(F.col("lt"), F.col("le"), F.col("total")).alias("price_percentile")
     )
 
 
 def position_label(df: DataFrame) -> DataFrame:
     """Market position label of each row from its price percentile."""
     pct = percentile_of_score(df)
-    return pct.select("id", "scrape_id", "price_percentile", position_label_column(F.col("price_percentile")).alias("position"))
+    return pct.select(*row_keys(df), "price_percentile", position_label_column(F.col("price_percentile")).alias("position"))
 
 
 def price_recommendation(df: DataFrame) -> DataFrame:
     """Pricing advice for each row against the median of all prices."""
     median = df.select(F.percentile(F.col("price"), F.lit(0.5))).scalar()
-    return df.select("id", "scrape_id", "price", recommendation_column(F.col("price"), median).alias("recommendation"))
+    return df.select(*row_keys(df), "price", recommendation_column(F.col("price"), median).alias("recommendation"))
 
 
 def listing_probes(df: DataFrame) -> DataFrame:
