@@ -31,7 +31,7 @@ from lodgelens.operators import (
     workbook,
 )
 from lodgelens.plans import current_listings, dashboard, enrich, export, market_run, report
-from lodgelens.session import work_dir
+from lodgelens.session import ensure_checkpoint_dir, work_dir
 from lodgelens.sources import readers, store
 from lodgelens.streaming import aggregates as streams
 
@@ -61,9 +61,18 @@ def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.enrich_listings(
+    """Enriched listings, materialised once in the shared checkpoint folder.
+
+    The analyses read the enriched table several times (statistics,
+    subqueries, joins back); checkpointing cuts the lineage so the calendar
+    and review aggregation behind it runs once per job, and a lost executor
+    re-reads the checkpoint instead of recomputing the enrichment.
+    """
+    ensure_checkpoint_dir(spark)
+    enriched = enrich.enrich_listings(
         load_listings(spark, data_dir), load_calendar(spark, data_dir), load_reviews(spark, data_dir)
     )
+    return enriched.checkpoint(eager=True)
 
 
 def _source_tag(spark: SparkSession, data_dir: str, *tables: str) -> str:

@@ -36,28 +36,28 @@ def histogram(values: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> Dat
     no values.
     """
     x = F.col(column)
-    present = values.filter(x.isNotNull() & ~F.isnan(x))
-    summary = present.agg(F.min(x).alias("lo0"), F.max(x).alias("hi0"), F.count(x).alias("n"))
-    bounds = summary.select(
-        F.struct(
-            F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).cast("double").alias("lo"),
-            F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).cast("double").alias("hi"),
-        ).alias("b")
-    ).scalar()
-    lo = bounds["lo"]
-    width = (bounds["hi"] - lo) / F.lit(float(bins))
-    counts = (
-        present.select(histogram_bin(x.cast("double"), lo, width, bins).alias("bin"))
-        .groupBy("bin")
-        .agg(F.count(F.lit(1)).alias("count"))
+    present = values.filter(x.isNotNull() & ~F.isnan(x)).select(x.cast("double").alias("_x"))
+    summary = present.agg(F.min("_x").alias("lo0"), F.max("_x").alias("hi0"), F.count("_x").alias("n"))
+    same = F.col("lo0") == F.col("hi0")
+    lo = F.when(same, F.col("lo0") - 0.5).otherwise(F.col("lo0"))
+    hi = F.when(same, F.col("hi0") + 0.5).otherwise(F.col("hi0"))
+    bounds = summary.select(F.struct(lo.alias("lo"), ((hi - lo) / F.lit(float(bins))).alias("w")).alias("b")).scalar()
+    # Bound to one column so the subquery is planned and run once.
+    binned = present.withColumn("_b", bounds).select(
+        histogram_bin(F.col("_x"), F.col("_b.lo"), F.col("_b.w"), bins).alias("bin")
+    )
+    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+    frame = summary.filter(F.col("n") > 0).select(
+        F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"),
+        F.struct(lo.alias("lo"), ((hi - lo) / F.lit(float(bins))).alias("w")).alias("b"),
     )
-    frame = summary.filter(F.col("n") > 0).select(F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     # Both sides hold at most `bins` rows.
     joined = frame.join(F.broadcast(counts), "bin", "left")
+    lo_c, w_c = F.col("b.lo"), F.col("b.w")
     return joined.select(
         F.col("bin").cast("int").alias("bin"),
-        (lo + F.col("bin").cast("double") * width).alias("bin_start"),
-        (lo + (F.col("bin") + 1).cast("double") * width).alias("bin_end"),
+        (lo_c + F.col("bin").cast("double") * w_c).alias("bin_start"),
+        (lo_c + (F.col("bin") + 1).cast("double") * w_c).alias("bin_end"),
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
     )
 
@@ -68,8 +68,9 @@ def price_histogram(df: DataFrame, max_price: float = MAX_CHART_PRICE, bins: int
     center = capped.select(
         F.struct(F.avg("price").alias("m"), F.percentile(F.col("price"), F.lit(0.5)).alias("med")).alias("c")
     ).scalar()
-    return histogram(capped, "price", bins).select(
-        "*", center["m"].alias("mean_price"), center["med"].alias("median_price")
+    hist = histogram(capped, "price", bins).withColumn("_c", center)
+    return hist.select(
+        "bin", "bin_start", "bin_end", "count", F.col("_c.m").alias("mean_price"), F.col("_c.med").alias("median_price")
     )
 
 
@@ -96,20 +97,32 @@ def density_curve(
             F.stddev_samp("x").alias("sd"),
         ).alias("s")
     ).scalar()
-    h = st["sd"] * F.pow(st["n"].cast("double"), F.lit(-0.2))
-    step = (st["hi"] - st["lo"]) / F.lit(float(points - 1))
-    width = (st["hi"] - st["lo"]) / F.lit(float(bins))
     distinct = capped.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
-    grid = distinct.select("x", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"))
-    t = st["lo"] + F.col("k").cast("double") * step
-    z = (t - F.col("x")) / h
+    # Bound to one column so the subquery is planned and run once.
+    with_st = distinct.withColumn("_s", st).filter(
+        (F.col("_s.n") >= 2) & (F.col("_s.hi") > F.col("_s.lo")) & (F.col("_s.sd") > 0)
+    )
+    lo, hi, n, sd = (F.col(f"_s.{f}") for f in ("lo", "hi", "n", "sd"))
+    grid = with_st.select(
+        "x",
+        "c",
+        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"),
+        (sd * F.pow(n.cast("double"), F.lit(-0.2))).alias("h"),
+        ((hi - lo) / F.lit(float(points - 1))).alias("step"),
+        ((hi - lo) / F.lit(float(bins))).alias("w"),
+        lo.alias("lo"),
+    )
+    t = F.col("lo") + F.col("k").cast("double") * F.col("step")
+    z = (t - F.col("x")) / F.col("h")
     kernel = F.col("c") * F.exp(-(z * z) / F.lit(2.0))
-    sums = grid.groupBy("k").agg(F.sum(kernel).alias("s"))
-    valid = (st["n"] >= 2) & (st["hi"] > st["lo"]) & (h > 0)
-    return sums.filter(valid).select(
+    sums = grid.groupBy("k").agg(
+        F.sum(kernel).alias("s"), F.first("lo").alias("lo"), F.first("step").alias("step"),
+        F.first("w").alias("w"), F.first("h").alias("h"),
+    )
+    return sums.select(
         F.col("k").cast("int").alias("k"),
-        t.alias("x"),
-        (width / h * F.col("s") / F.lit(math.sqrt(2 * math.pi))).alias("density"),
+        (F.col("lo") + F.col("k").cast("double") * F.col("step")).alias("x"),
+        (F.col("w") / F.col("h") * F.col("s") / F.lit(math.sqrt(2 * math.pi))).alias("density"),
     )
 
 

@@ -89,9 +89,12 @@ def remove_outliers(df: DataFrame, column: str = "price", n_std: float = 3.0) ->
     """
     value = F.col(column)
     stats = df.select(F.struct(F.avg(value).alias("m"), F.stddev_samp(value).alias("s")).alias("st")).scalar()
-    low = stats["m"] - F.lit(n_std) * stats["s"]
-    high = stats["m"] + F.lit(n_std) * stats["s"]
-    return df.filter(value.isNotNull() & (value >= low) & (value <= high))
+    # Bound to one column so the subquery is planned and run once.
+    with_stats = df.withColumn("_outlier_stats", stats)
+    m, s = F.col("_outlier_stats.m"), F.col("_outlier_stats.s")
+    low = m - F.lit(n_std) * s
+    high = m + F.lit(n_std) * s
+    return with_stats.filter(value.isNotNull() & (value >= low) & (value <= high)).drop("_outlier_stats")
 
 
 # DuckDB statements of the same cleaning, used by the test suite as cross-checks.

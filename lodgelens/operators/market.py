@@ -157,16 +157,17 @@ def market_overview(df: DataFrame) -> DataFrame:
         (F.avg("summer_occupancy") if has_seasons else F.lit(None).cast("double")).alias("summer_occupancy"),
         (F.avg("winter_occupancy") if has_seasons else F.lit(None).cast("double")).alias("winter_occupancy"),
     )
-    return base.select(
+    named = base.select("*", top.alias("top_neighborhood"), dominant.alias("dominant_room_type"))
+    return named.select(
         "total_listings",
         "total_hosts",
         "avg_price",
         "median_price",
         "min_price",
         "max_price",
-        top.alias("top_neighborhood"),
-        dominant.alias("most_common_room_type"),
-        dominant.alias("dominant_room_type"),
+        "top_neighborhood",
+        F.col("dominant_room_type").alias("most_common_room_type"),
+        "dominant_room_type",
         "avg_occupancy",
         seasonal_variation().alias("seasonal_premium"),
     )

@@ -110,7 +110,10 @@ def position_label(df: DataFrame) -> DataFrame:
 def price_recommendation(df: DataFrame) -> DataFrame:
     """Pricing advice for each row against the median of all prices."""
     median = df.select(F.percentile(F.col("price"), F.lit(0.5))).scalar()
-    return df.select(*row_keys(df), "price", recommendation_column(F.col("price"), median).alias("recommendation"))
+    # Bound to one column so the subquery is planned and run once.
+    out = df.withColumn("_market_median", median)
+    advice = recommendation_column(F.col("price"), F.col("_market_median"))
+    return out.select(*row_keys(df), "price", advice.alias("recommendation"))
 
 
 def listing_probes(df: DataFrame) -> DataFrame:
@@ -130,24 +133,33 @@ def room_type_matches(patterns: DataFrame, room_types: DataFrame) -> DataFrame:
     return patterns.join(room_types, cond, "inner").select("pattern", "room_type")
 
 
-def _comparable_parts(df: DataFrame, probes: DataFrame):
-    rt_values = df.filter(F.col("room_type").isNotNull()).select("room_type").distinct()
+def _cells(df: DataFrame) -> DataFrame:
+    """Rows counted per (neighbourhood, room type, price): the only pass over the listings.
+
+    Every later step reads this aggregate, so the listing rows are shuffled
+    once; all derived tables share its exchange.
+    """
+    return df.groupBy("neighbourhood", "room_type", "price").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _matches(cells: DataFrame, probes: DataFrame) -> DataFrame:
+    rt_values = cells.filter(F.col("room_type").isNotNull()).select("room_type").distinct()
     patterns = probes.filter(F.col("room_type").isNotNull()).select(F.col("room_type").alias("pattern")).distinct()
-    matches = room_type_matches(patterns, rt_values)
-    keys = probes.select("neighbourhood", F.col("room_type").alias("pattern")).distinct()
-    return matches, keys
+    return room_type_matches(patterns, rt_values)
 
 
-def comparables(df: DataFrame, probes: DataFrame | None = None) -> DataFrame:
-    """Per probe: comparables in its neighbourhood, with a matching room type, and either."""
-    probes = probes if probes is not None else listing_probes(df)
-    matches, keys = _comparable_parts(df, probes)
-    by_nb = df.groupBy("neighbourhood").agg(F.count(F.lit(1)).alias("same_neighbourhood"))
-    by_rt = df.groupBy("room_type").agg(F.count(F.lit(1)).alias("n"))
+def _probe_keys(probes: DataFrame) -> DataFrame:
+    return probes.select("neighbourhood", F.col("room_type").alias("pattern")).distinct()
+
+
+def _comparable_counts(cells: DataFrame, probes: DataFrame, matches: DataFrame) -> DataFrame:
+    by_nb = cells.groupBy("neighbourhood").agg(F.sum("n").alias("same_neighbourhood"))
+    by_rt = cells.groupBy("room_type").agg(F.sum("n").alias("n"))
     by_pattern = matches.join(by_rt, "room_type").groupBy("pattern").agg(F.sum("n").alias("pattern_match"))
-    by_nb_rt = df.groupBy("neighbourhood", "room_type").agg(F.count(F.lit(1)).alias("n"))
+    by_nb_rt = cells.groupBy("neighbourhood", "room_type").agg(F.sum("n").alias("n"))
     overlap = (
-        keys.join(matches, "pattern")
+        _probe_keys(probes)
+        .join(matches, "pattern")
         .join(by_nb_rt, ["neighbourhood", "room_type"])
         .groupBy("neighbourhood", "pattern")
         .agg(F.sum("n").alias("both"))
@@ -175,6 +187,13 @@ def comparables(df: DataFrame, probes: DataFrame | None = None) -> DataFrame:
     )
 
 
+def comparables(df: DataFrame, probes: DataFrame | None = None) -> DataFrame:
+    """Per probe: comparables in its neighbourhood, with a matching room type, and either."""
+    cells = _cells(df)
+    probes = probes if probes is not None else cells.select(*PROBE_KEYS)
+    return _comparable_counts(cells, probes, _matches(cells, probes))
+
+
 def competitive_position(df: DataFrame, probes: DataFrame | None = None) -> DataFrame:
     """Score probe prices against their comparable listings.
 
@@ -182,20 +201,27 @@ def competitive_position(df: DataFrame, probes: DataFrame | None = None) -> Data
     probe's percentile among them, its distance from the mean in percent, a
     position label and pricing advice.  A probe without comparables gets
     count 0 and an ``error`` text.
+
+    Comparable prices per probe key ``(neighbourhood, room type)`` are summed
+    from three weighted equi-joins: the key's neighbourhood (+), every
+    matching room type across the market (+), and matching room types inside
+    the key's neighbourhood (-).  The work grows with keys times distinct
+    prices, never with probes times listings.
     """
-    probes = probes if probes is not None else listing_probes(df)
-    counts = comparables(df, probes)
-    matches, keys = _comparable_parts(df, probes)
-    priced = df.filter(F.col("price").isNotNull())
-    by_nb = priced.groupBy("neighbourhood", "price").agg(F.count(F.lit(1)).alias("n"))
-    by_rt = priced.groupBy("room_type", "price").agg(F.count(F.lit(1)).alias("n"))
-    by_nb_rt = priced.groupBy("neighbourhood", "room_type", "price").agg(F.count(F.lit(1)).alias("n"))
+    cells = _cells(df)
+    probes = probes if probes is not None else cells.select(*PROBE_KEYS)
+    matches = _matches(cells, probes)
+    counts = _comparable_counts(cells, probes, matches)
+    keys = _probe_keys(probes)
+    priced = cells.filter(F.col("price").isNotNull())
+    by_nb = priced.groupBy("neighbourhood", "price").agg(F.sum("n").alias("n"))
+    by_rt = priced.groupBy("room_type", "price").agg(F.sum("n").alias("n"))
     by_pattern = matches.join(by_rt, "room_type").groupBy("pattern", "price").agg(F.sum("n").alias("n"))
     same_nb = keys.join(by_nb, "neighbourhood").select("neighbourhood", "pattern", "price", "n")
     any_nb = keys.join(by_pattern, "pattern").select("neighbourhood", "pattern", "price", "n")
     overlap = (
         keys.join(matches, "pattern")
-        .join(by_nb_rt, ["neighbourhood", "room_type"])
+        .join(priced, ["neighbourhood", "room_type"])
         .select("neighbourhood", "pattern", "price", (-F.col("n")).alias("n"))
     )
     probe_prices = probes.filter(F.col("price").isNotNull()).select(
@@ -222,9 +248,7 @@ def competitive_position(df: DataFrame, probes: DataFrame | None = None) -> Data
         .orderBy("price")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    cumulative = weighted.select(
-        "neighbourhood", "pattern", "price", "n", F.sum("n").over(running).alias("le")
-    )
+    cumulative = weighted.select("neighbourhood", "pattern", "price", "n", F.sum("n").over(running).alias("le"))
     c = counts.alias("c")
     k = per_key.alias("k")
     r = cumulative.alias("r")

@@ -34,23 +34,26 @@ def price_quartiles(df: DataFrame, approximate: bool = False):
     return df.select(agg.alias("q")).scalar()
 
 
+def tier_column(price, quartiles):
+    """Price tier from an array of the three quartile bounds, referenced once.
+
+    ``<= q1`` Budget, ``<= q2`` Mid-Range, ``<= q3`` Premium, else Luxury; a
+    NULL price gets a NULL tier.
+    """
+    above = F.aggregate(quartiles, F.lit(0), lambda acc, q: acc + F.when(price > q, 1).otherwise(0))
+    tiers = F.array(*[F.lit(t) for t in PRICE_TIERS])
+    return F.when(price.isNotNull(), F.element_at(tiers, above + 1))
+
+
 def price_category(df: DataFrame, approximate: bool = False) -> DataFrame:
     """Tier each row by the global price quartiles q1, q2, q3.
 
     ``<= q1`` Budget, ``<= q2`` Mid-Range, ``<= q3`` Premium, else Luxury.
     Equal prices always share a tier (unlike ``ntile``); a NULL price gets a
-    NULL tier.
+    NULL tier.  The quartiles are one scalar subquery, run once.
     """
-    q = price_quartiles(df, approximate)
-    price = F.col("price")
-    tier = (
-        F.when(price.isNull(), F.lit(None).cast("string"))
-        .when(price <= q[0], PRICE_TIERS[0])
-        .when(price <= q[1], PRICE_TIERS[1])
-        .when(price <= q[2], PRICE_TIERS[2])
-        .otherwise(PRICE_TIERS[3])
-    )
-    return df.withColumn("price_category", tier)
+    with_q = df.withColumn("_quartiles", price_quartiles(df, approximate))
+    return with_q.withColumn("price_category", tier_column(F.col("price"), F.col("_quartiles"))).drop("_quartiles")
 
 
 def zscore_from_stats(price: str = "price", mean: str = "neighborhood_avg_price", std: str = "neighborhood_price_std"):
@@ -78,7 +81,9 @@ def price_zscore(df: DataFrame, stats: DataFrame | None = None) -> DataFrame:
 def price_zscore_global(df: DataFrame) -> DataFrame:
     """Standardised price against all rows; NULL when the deviation is 0 or undefined."""
     st = df.select(F.struct(F.avg("price").alias("m"), F.stddev_samp("price").alias("s")).alias("st")).scalar()
-    return df.withColumn("price_zscore", F.try_divide(F.col("price") - st["m"], st["s"]))
+    out = df.withColumn("_price_stats", st)
+    z = F.try_divide(F.col("price") - F.col("_price_stats.m"), F.col("_price_stats.s"))
+    return out.withColumn("price_zscore", z).drop("_price_stats")
 
 
 def add_price_features(df: DataFrame, stats: DataFrame | None = None, guests: int = 2) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lodgelens.operators.cleaning import CLEAN_LISTINGS_CTE, clean_listings
 from lodgelens.operators.neighborhoods import NEIGHBORHOOD_COLUMNS, ranked_neighborhood_stats, relative_price
 from lodgelens.operators.occupancy import OCCUPANCY_COLUMNS, add_occupancy_metrics
-from lodgelens.operators.price import PRICE_TIERS, price_quartiles, zscore_from_stats
+from lodgelens.operators.price import price_quartiles, tier_column, zscore_from_stats
 from lodgelens.operators.reviews import add_review_metrics
 
 PRICE_FEATURE_COLUMNS = ("price_per_person", "price_category", "price_zscore", "log_price")
@@ -45,17 +45,11 @@ def enrich_listings(
     stats = ranked_neighborhood_stats(clean)
     q = price_quartiles(clean)
     price = F.col("price")
-    tier = (
-        F.when(price.isNull(), F.lit(None).cast("string"))
-        .when(price <= q[0], PRICE_TIERS[0])
-        .when(price <= q[1], PRICE_TIERS[1])
-        .when(price <= q[2], PRICE_TIERS[2])
-        .otherwise(PRICE_TIERS[3])
-    )
-    with_nb = clean.join(stats, "neighbourhood", "left").select(
+    # The quartiles are bound to one column so their subquery runs once.
+    with_nb = clean.withColumn("_quartiles", q).join(stats, "neighbourhood", "left").select(
         *clean.columns,
         (price / F.lit(float(guests))).alias("price_per_person"),
-        tier.alias("price_category"),
+        tier_column(price, F.col("_quartiles")).alias("price_category"),
         zscore_from_stats().alias("price_zscore"),
         F.log1p(price).alias("log_price"),
         *NEIGHBORHOOD_COLUMNS[:-1],
