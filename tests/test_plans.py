@@ -31,7 +31,11 @@ def test_no_python_udf(spark, data_root, name):
 
 
 def test_enrichment_reads_calendar_once_with_pruned_columns(spark, data_root):
-    plan = _plan(jobs.load_enriched(spark, f"{data_root}/sf0.001"))
+    from lodgelens.plans.enrich import enrich_listings
+
+    d = f"{data_root}/sf0.001"
+    enriched = enrich_listings(jobs.load_listings(spark, d), jobs.load_calendar(spark, d), jobs.load_reviews(spark, d))
+    plan = _plan(enriched)
     scans = re.findall(r"FileScan parquet [^\n]*calendar\.parquet[^\n]*", plan)
     assert len(scans) == 1, scans
     assert "ReadSchema: struct<listing_id:bigint,date:date,available:string,price:string>" in scans[0]
