@@ -320,6 +320,14 @@ def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.market_overview(load_enriched(spark, data_dir))
 
 
+def host_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.host_concentration(load_enriched(spark, data_dir))
+
+
+def monthly_calendar_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occupancy.monthly_calendar_trend(load_calendar(spark, data_dir))
+
+
 def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.market_report(load_enriched(spark, data_dir))
 

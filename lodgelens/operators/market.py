@@ -239,3 +239,32 @@ ESTIMATE_REVENUE_SQL = """
 SELECT id, scrape_id, price AS nightly_rate, 0.7 * 100 AS occupancy_rate, price * 0.7 AS daily_revenue,
        price * 0.7 * 7 AS weekly_revenue, price * 0.7 * 30 AS monthly_revenue, price * 0.7 * 365 AS annual_revenue
 FROM enriched_listings"""
+
+
+def host_concentration(df: DataFrame) -> DataFrame:
+    """Per host: distinct listings, listing rows and share of all rows, largest hosts first.
+
+    Shows how much of the market management hosts hold.  Distinct counts per
+    host are pre-aggregated on ``(host_id, id)``, so a host owning a large
+    share of listings does not concentrate in one task; the total for the
+    share is one scalar subquery, bound once.
+    """
+    total = df.select(F.count(F.lit(1))).scalar()
+    per_host = (
+        df.filter(F.col("host_id").isNotNull())
+        .groupBy("host_id")
+        .agg(F.countDistinct("id").alias("listing_count"), F.count(F.lit(1)).alias("listing_rows"))
+        .withColumn("_total", total)
+    )
+    return per_host.select(
+        "host_id",
+        "listing_count",
+        "listing_rows",
+        (F.col("listing_rows") / F.col("_total") * F.lit(100.0)).alias("market_share"),
+    ).orderBy(F.desc("listing_count"), F.desc("listing_rows"), "host_id")
+
+
+HOST_CONCENTRATION_SQL = """
+SELECT host_id, count(DISTINCT id) AS listing_count, count(*) AS listing_rows,
+       count(*) * 100.0 / (SELECT count(*) FROM enriched_listings) AS market_share
+FROM enriched_listings WHERE host_id IS NOT NULL GROUP BY host_id"""

@@ -99,3 +99,28 @@ def revenue_potential(listings: DataFrame, calendar: DataFrame) -> DataFrame:
 LISTING_OCCUPANCY_SQL = "SELECT listing_id, occupancy_rate, avg_calendar_price, calendar_days FROM calendar_metrics"
 SEASONAL_OCCUPANCY_SQL = "SELECT listing_id, summer_occupancy, winter_occupancy FROM calendar_metrics"
 REVENUE_POTENTIAL_SQL = "SELECT id, scrape_id, price, occupancy_rate, monthly_revenue_potential FROM enriched_listings"
+
+
+def monthly_calendar_trend(calendar: DataFrame) -> DataFrame:
+    """Per calendar month: nights, booked share and mean calendar price.
+
+    The seasonal curve of occupancy and price.  One hash aggregate over the
+    calendar with a handful of groups per year, so partial aggregation keeps
+    the shuffle to a few rows per task.
+    """
+    return (
+        calendar.withColumn("month", F.trunc("date", "month"))
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("nights"),
+            occupancy_rate(F.col("available")).alias("booked_share"),
+            F.avg("price").alias("avg_price"),
+        )
+        .orderBy("month")
+    )
+
+
+MONTHLY_CALENDAR_TREND_SQL = """
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS nights,
+       1 - avg(CAST(available AS INTEGER)) AS booked_share, avg(price) AS avg_price
+FROM parsed_calendar GROUP BY 1"""

@@ -73,6 +73,8 @@ OVER_VIEWS = {
     "neighborhood_seasonality": neighborhoods.NEIGHBORHOOD_SEASONALITY_SQL,
     "revenue_by_neighborhood": neighborhoods.REVENUE_BY_NEIGHBORHOOD_SQL,
     "market_totals": market.MARKET_TOTALS_SQL,
+    "host_concentration": market.HOST_CONCENTRATION_SQL,
+    "monthly_calendar_trend": occupancy.MONTHLY_CALENDAR_TREND_SQL,
     "average_occupancy": market.AVERAGE_OCCUPANCY_SQL,
     "seasonality": market.SEASONALITY_SQL,
     "price_statistics": market.PRICE_STATISTICS_SQL,
