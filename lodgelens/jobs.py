@@ -60,19 +60,36 @@ def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_listings(load_listings(spark, data_dir))
 
 
-def load_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched listings, materialised once in the shared checkpoint folder.
-
-    The analyses read the enriched table several times (statistics,
-    subqueries, joins back); checkpointing cuts the lineage so the calendar
-    and review aggregation behind it runs once per job, and a lost executor
+def load_enriched(
+    spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = None, materialize: bool = False
+) -> DataFrame:
+    """Enriched listings, optionally reduced to ``columns`` and materialised.
+
+    Selecting the needed columns first lets Catalyst prune the scans (long
+    free-text columns are never read for numeric analyses).  Analyses that
+    read the enriched rows several times (a statistic in a subquery, then the
+    rows again) ask for ``materialize``: the reduced table is checkpointed to
+    the shared checkpoint folder, which cuts the lineage so the calendar and
+    review aggregation behind it runs once per job, and a lost executor
     re-reads the checkpoint instead of recomputing the enrichment.
     """
-    ensure_checkpoint_dir(spark)
     enriched = enrich.enrich_listings(
         load_listings(spark, data_dir), load_calendar(spark, data_dir), load_reviews(spark, data_dir)
     )
-    return enriched.checkpoint(eager=True)
+    if columns is not None:
+        enriched = enriched.select(*columns)
+    if materialize:
+        ensure_checkpoint_dir(spark)
+        enriched = enriched.checkpoint(eager=True)
+    return enriched
+
+
+#: Enriched columns read by the market overview and report.
+OVERVIEW_COLUMNS = (
+    "host_id", "neighbourhood", "room_type", "price", "occupancy_rate", "summer_occupancy", "winter_occupancy",
+)
+#: Enriched columns read by the price model.
+MODEL_COLUMNS = ("id", "scrape_id", "price", *prediction.NUMERIC_PREDICTORS, *prediction.CATEGORICAL_PREDICTORS)
 
 
 def _source_tag(spark: SparkSession, data_dir: str, *tables: str) -> str:
@@ -317,11 +334,11 @@ def dominant_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market.market_overview(load_enriched(spark, data_dir))
+    return market.market_overview(load_enriched(spark, data_dir, OVERVIEW_COLUMNS, True))
 
 
 def host_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market.host_concentration(load_enriched(spark, data_dir))
+    return market.host_concentration(load_enriched(spark, data_dir, ("host_id", "id"), True))
 
 
 def monthly_calendar_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,7 +346,7 @@ def monthly_calendar_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.market_report(load_enriched(spark, data_dir))
+    return report.market_report(load_enriched(spark, data_dir, OVERVIEW_COLUMNS, True))
 
 
 def estimate_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,27 +365,27 @@ def price_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def percentile_of_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return positioning.percentile_of_score(load_enriched(spark, data_dir))
+    return positioning.percentile_of_score(load_enriched(spark, data_dir, ("id", "scrape_id", "price"), True))
 
 
 def position_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return positioning.position_label(load_enriched(spark, data_dir))
+    return positioning.position_label(load_enriched(spark, data_dir, ("id", "scrape_id", "price"), True))
 
 
 def price_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return positioning.price_recommendation(load_enriched(spark, data_dir))
+    return positioning.price_recommendation(load_enriched(spark, data_dir, ("id", "scrape_id", "price"), True))
 
 
 def comparables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return positioning.comparables(load_enriched(spark, data_dir))
+    return positioning.comparables(load_enriched(spark, data_dir, positioning.PROBE_KEYS, True))
 
 
 def competitive_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    return positioning.competitive_position(load_enriched(spark, data_dir))
+    return positioning.competitive_position(load_enriched(spark, data_dir, positioning.PROBE_KEYS, True))
 
 
 def price_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prediction.price_prediction(load_enriched(spark, data_dir))
+    return prediction.price_prediction(load_enriched(spark, data_dir, MODEL_COLUMNS, True))
 
 
 # ---------------------------------------------------------------- approximate statistics
@@ -390,11 +407,11 @@ def approx_distinct_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return charts.price_histogram(load_enriched(spark, data_dir))
+    return charts.price_histogram(load_enriched(spark, data_dir, ("price",), True))
 
 
 def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return charts.density_curve(load_enriched(spark, data_dir))
+    return charts.density_curve(load_enriched(spark, data_dir, ("price",), True))
 
 
 def neighborhood_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,7 +423,7 @@ def room_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def room_type_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return charts.room_type_box_stats(load_enriched(spark, data_dir))
+    return charts.room_type_box_stats(load_enriched(spark, data_dir, ("room_type", "price"), True))
 
 
 def price_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,7 +431,7 @@ def price_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def availability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return charts.availability_histogram(load_enriched(spark, data_dir))
+    return charts.availability_histogram(load_enriched(spark, data_dir, ("availability_365",), True))
 
 
 def reviews_vs_price(spark: SparkSession, data_dir: str) -> DataFrame:

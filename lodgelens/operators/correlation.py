@@ -24,28 +24,23 @@ def feature_columns(df: DataFrame) -> list[str]:
     return [c for c in numeric_columns(df) if c not in NON_FEATURE_COLUMNS]
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _pairwise(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     """Correlation of each listed column pair over rows where both are present.
 
-    Rows are unpivoted into ``(pair, x, y)`` entries by a higher-order
-    function over a constant array of pair indices, which keeps generated code
-    small however many pairs there are.
+    Rows are unpivoted into ``(pair, x, y)`` entries with the ``stack``
+    generator, entries with a missing value are dropped, and one hash
+    aggregate keyed by the pair number computes the co-moments.
     """
-    names = sorted({c for pair in pairs for c in pair})
-    pos = {c: i + 1 for i, c in enumerate(names)}
-    values = F.array(*[F.col(c).cast("double") for c in names])
-    left = F.array(*[F.lit(pos[a]) for a, _ in pairs])
-    right = F.array(*[F.lit(pos[b]) for _, b in pairs])
-    entries = F.transform(
-        F.sequence(F.lit(1), F.lit(len(pairs))),
-        lambda k: F.struct(
-            k.alias("pair"),
-            F.element_at(values, F.element_at(left, k)).alias("x"),
-            F.element_at(values, F.element_at(right, k)).alias("y"),
-        ),
+    args = ", ".join(
+        f"{k}, CAST({_quoted(a)} AS DOUBLE), CAST({_quoted(b)} AS DOUBLE)" for k, (a, b) in enumerate(pairs, 1)
+    )
+    long = df.selectExpr(f"stack({len(pairs)}, {args}) AS (pair, x, y)").filter(
+        F.col("x").isNotNull() & F.col("y").isNotNull()
     )
-    present = F.filter(entries, lambda e: e["x"].isNotNull() & e["y"].isNotNull())
-    long = df.select(F.inline(present))
     moments = long.groupBy("pair").agg(
         F.regr_count("y", "x").alias("n"),
         F.regr_sxx("y", "x").alias("sxx"),
@@ -56,7 +51,8 @@ def _pairwise(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     corr = F.when(defined, F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
     name_a = F.array(*[F.lit(a) for a, _ in pairs])
     name_b = F.array(*[F.lit(b) for _, b in pairs])
-    # Every pair gets a row, also when no row has both values.
+    # Every pair gets a row, also when no row has both values; both sides
+    # hold one row per pair.
     frame = df.sparkSession.range(1, len(pairs) + 1).select(F.col("id").cast("int").alias("pair"))
     return frame.join(F.broadcast(moments), "pair", "left").select(
         F.element_at(name_a, F.col("pair")).alias("feature_a"),

@@ -9,11 +9,16 @@ from pyspark.sql import SparkSession
 
 #: Settings every job here benefits from: adaptive execution re-plans joins
 #: (runtime broadcast of small sides, skew splitting) and coalesces shuffle
-#: partitions once real sizes are known.
+#: partitions once real sizes are known.  On a cluster, also size
+#: ``spark.sql.shuffle.partitions`` to the data (a few thousand for tens of
+#: terabytes; adaptive execution merges the small ones) and raise
+#: ``spark.sql.files.maxPartitionBytes`` so the calendar scan has fewer,
+#: larger tasks.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
 }
 
@@ -28,6 +33,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
     for key, value in RECOMMENDED_CONF.items():
