@@ -38,13 +38,15 @@ def listing_days(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def _nights_per_listing(calendar: DataFrame) -> DataFrame:
-    return calendar.groupBy("listing_id").agg(F.count(F.lit(1)).alias("nights"))
+def listing_nights(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Listing rows that have calendar rows, with their number of calendar rows (``nights``).
 
-
-def _weighted_listings(listings: DataFrame, calendar: DataFrame, *columns: str) -> DataFrame:
-    nights = _nights_per_listing(calendar)
-    left = listings.select("id", "price", *columns)
+    The compact form of listing-nights: the calendar is counted per listing
+    (partial aggregation absorbs a listing with very many rows) and joined to
+    the listings, so every weighted sheet reads one row per listing row.
+    """
+    nights = calendar.groupBy("listing_id").agg(F.count(F.lit(1)).alias("nights"))
+    left = listings.select("id", "price", "zipcode", "bedrooms")
     return left.join(nights, left["id"] == nights["listing_id"], "inner").drop("listing_id")
 
 
@@ -54,27 +56,36 @@ def _weighted_mean_price():
     return F.try_divide(F.sum(price * nights), F.sum(F.when(price.isNotNull(), nights)))
 
 
-def avg_price_by_zipcode(listings: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Mean listing price per zipcode over listing-nights, highest first."""
-    w = _weighted_listings(listings, calendar, "zipcode")
+def avg_price_by_zipcode_from_nights(nights: DataFrame) -> DataFrame:
+    """``avg_price_by_zipcode`` from ``listing_nights``."""
     return (
-        w.filter(F.col("zipcode").isNotNull())
+        nights.filter(F.col("zipcode").isNotNull())
         .groupBy("zipcode")
         .agg(_weighted_mean_price().alias("avg_price"))
         .orderBy(F.desc_nulls_last("avg_price"), "zipcode")
     )
 
 
-def zipcode_price_map(listings: DataFrame, calendar: DataFrame, zipcodes=MAP_ZIPCODES) -> DataFrame:
-    """Mean listing price over listing-nights for allowed zipcodes, codes as five-digit text."""
-    w = _weighted_listings(listings, calendar, "zipcode").filter(F.col("zipcode").isin(*zipcodes))
+def avg_price_by_zipcode(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Mean listing price per zipcode over listing-nights, highest first."""
+    return avg_price_by_zipcode_from_nights(listing_nights(listings, calendar))
+
+
+def zipcode_price_map_from_nights(nights: DataFrame, zipcodes=MAP_ZIPCODES) -> DataFrame:
+    """``zipcode_price_map`` from ``listing_nights``."""
     return (
-        w.groupBy("zipcode")
+        nights.filter(F.col("zipcode").isin(*zipcodes))
+        .groupBy("zipcode")
         .agg(_weighted_mean_price().alias("avg_price"))
         .select(F.lpad(F.col("zipcode").cast("string"), 5, "0").alias("zipcode"), "avg_price")
     )
 
 
+def zipcode_price_map(listings: DataFrame, calendar: DataFrame, zipcodes=MAP_ZIPCODES) -> DataFrame:
+    """Mean listing price over listing-nights for allowed zipcodes, codes as five-digit text."""
+    return zipcode_price_map_from_nights(listing_nights(listings, calendar), zipcodes)
+
+
 def week_start(date_col: str = "date"):
     """The Monday on or before a date."""
     return F.date_trunc("week", F.col(date_col)).cast("date")
@@ -106,17 +117,32 @@ def weekly_revenue(listings: DataFrame, calendar: DataFrame, week_range=WEEK_RAN
     )
 
 
-def avg_price_by_bedrooms(listings: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Mean listing price per bedroom count over listing-nights; missing and 0 left out."""
-    w = _weighted_listings(listings, calendar, "bedrooms")
+def avg_price_by_bedrooms_from_nights(nights: DataFrame) -> DataFrame:
+    """``avg_price_by_bedrooms`` from ``listing_nights``."""
     return (
-        w.filter(F.col("bedrooms").isNotNull() & (F.col("bedrooms") != 0))
+        nights.filter(F.col("bedrooms").isNotNull() & (F.col("bedrooms") != 0))
         .groupBy("bedrooms")
         .agg(_weighted_mean_price().alias("avg_price"))
         .orderBy(F.asc_nulls_last("avg_price"), "bedrooms")
     )
 
 
+def avg_price_by_bedrooms(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Mean listing price per bedroom count over listing-nights; missing and 0 left out."""
+    return avg_price_by_bedrooms_from_nights(listing_nights(listings, calendar))
+
+
+def listings_by_bedrooms_from_nights(nights: DataFrame, bedroom_range=BEDROOM_RANGE) -> DataFrame:
+    """``listings_by_bedrooms`` from ``listing_nights``."""
+    lo, hi = bedroom_range
+    return (
+        nights.filter(F.col("bedrooms").between(lo, hi))
+        .groupBy("bedrooms")
+        .agg(F.countDistinct("id").alias("listing_count"))
+        .orderBy("bedrooms")
+    )
+
+
 def listings_by_bedrooms(listings: DataFrame, calendar: DataFrame, bedroom_range=BEDROOM_RANGE) -> DataFrame:
     """Distinct listings per bedroom count in range, among listings with calendar rows."""
     lo, hi = bedroom_range

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -35,23 +36,28 @@ CHART_DATASETS = (
 )
 
 
-def export_chart_data(enriched: DataFrame, store: str, datasets=CHART_DATASETS) -> DataFrame:
+def export_chart_data(enriched: DataFrame, store: str, datasets=CHART_DATASETS, parallelism: int = 4) -> DataFrame:
     """Write each chart dataset as its own table and return ``(name, row_count, location)``.
 
     The enriched listings are written once to the store and every dataset is
-    computed from that stored copy.  A dataset whose columns are missing or
-    whose computation fails is logged and skipped; the others are still
-    written.
+    computed from that stored copy; the dataset writes are independent Spark
+    jobs submitted together.  A dataset whose columns are missing or whose
+    computation fails is logged and skipped; the others are still written.
     """
     spark = enriched.sparkSession
     source = table_path(store, "_enriched_listings")
     replace_table(enriched, source)
     stored = spark.read.parquet(source)
-    rows = []
-    for name, build in datasets:
+
+    def write(item):
+        name, build = item
         location = table_path(store, name)
         try:
-            rows.append((name, replace_table(build(stored), location), location))
+            return name, replace_table(build(stored), location), location
         except Exception as exc:  # one failing chart must not stop the others
             log.warning("chart dataset %s skipped: %s", name, exc)
+            return None
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = [r for r in pool.map(write, datasets) if r is not None]
     return spark.createDataFrame(rows, MANIFEST)
