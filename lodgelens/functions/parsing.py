@@ -14,7 +14,9 @@ def parse_money(c: Column | str) -> Column:
     should not turn into a silent NULL.  Numeric input is returned as a double.
     """
     col = F.col(c) if isinstance(c, str) else c
-    stripped = F.regexp_replace(col.cast("string"), r"[$,]", "")
+    # A character translation, not a regular expression: this runs on every
+    # calendar row, the largest table.
+    stripped = F.translate(col.cast("string"), "$,", "")
     return F.when(stripped == "", F.lit(0.0)).otherwise(stripped.cast("double"))
 
 

@@ -87,32 +87,39 @@ def zipcode_price_map(listings: DataFrame, calendar: DataFrame, zipcodes=MAP_ZIP
 
 
 def week_start(date_col: str = "date"):
-    """The Monday on or before a date."""
-    return F.date_trunc("week", F.col(date_col)).cast("date")
+    """The Monday on or before a date.
+
+    Plain date arithmetic (``dayofweek`` is 1 on Sunday, 2 on Monday), which
+    avoids a round trip through timestamps on every calendar row.
+    """
+    d = F.col(date_col)
+    return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
 
 
 def weekly_revenue(listings: DataFrame, calendar: DataFrame, week_range=WEEK_RANGE) -> DataFrame:
     """Sum of calendar prices per week over listing-nights, for weeks starting in range.
 
     The date bound derived from the week range is applied to the raw date, so
-    it reaches the calendar scan as a pushed-down filter.
+    it reaches the calendar scan as a pushed-down filter.  Listings enter as
+    one row per id with its number of stored rows (a listing stored twice
+    counts its nights twice); that table is far smaller than the calendar, so
+    adaptive execution broadcasts it when its measured size allows and the
+    calendar is never shuffled, and the final aggregate has one group per
+    week, which partial aggregation reduces to a few rows per task.
     """
     first, last = week_range
     last_night = (dt.date.fromisoformat(last) + dt.timedelta(days=6)).isoformat()
     nights = calendar.filter(
         (F.col("date") >= F.lit(first).cast("date")) & (F.col("date") <= F.lit(last_night).cast("date"))
     )
-    per_week = (
-        nights.withColumn("week_start", week_start())
-        .filter(F.col("week_start").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
-        .groupBy("listing_id", "week_start")
-        .agg(F.sum("price").alias("revenue"))
+    weeks = nights.withColumn("week_start", week_start()).filter(
+        F.col("week_start").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
     )
     copies = listings.groupBy("id").agg(F.count(F.lit(1)).alias("copies"))
-    joined = per_week.join(copies, per_week["listing_id"] == copies["id"], "inner")
+    joined = weeks.join(copies, weeks["listing_id"] == copies["id"], "inner")
     return (
         joined.groupBy("week_start")
-        .agg(F.sum(F.col("revenue") * F.col("copies")).alias("revenue"))
+        .agg(F.sum(F.col("price") * F.col("copies")).alias("revenue"))
         .orderBy("week_start")
     )
 

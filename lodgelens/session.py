@@ -23,15 +23,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "lodgelens") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "lodgelens", driver_memory: str = "8g"
+) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
     On a cluster the session normally comes from ``spark-submit``; this helper
-    is for local runs and tests.  The web UI stays off.
+    is for local runs and tests, where the driver JVM is the only executor and
+    its heap (``driver_memory``) bounds every hash table.  The web UI stays off.
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
