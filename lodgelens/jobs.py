@@ -345,6 +345,14 @@ def monthly_calendar_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.monthly_calendar_trend(load_calendar(spark, data_dir))
 
 
+def weekday_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occupancy.weekday_price_premium(load_calendar(spark, data_dir))
+
+
+def neighborhood_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occupancy.neighborhood_price_trend(load_listings(spark, data_dir), load_calendar(spark, data_dir))
+
+
 def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.market_report(load_enriched(spark, data_dir, OVERVIEW_COLUMNS, True))
 

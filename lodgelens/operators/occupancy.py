@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.stats import occupancy_rate
 from lodgelens.operators.cleaning import row_keys
+from lodgelens.operators.scrapes import latest_scrapes
 
 #: Months pooled into each season, any year.  November is not winter.
 SUMMER_MONTHS = (6, 7, 8)
@@ -124,3 +125,62 @@ MONTHLY_CALENDAR_TREND_SQL = """
 SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS nights,
        1 - avg(CAST(available AS INTEGER)) AS booked_share, avg(price) AS avg_price
 FROM parsed_calendar GROUP BY 1"""
+
+
+def weekday_price_premium(calendar: DataFrame) -> DataFrame:
+    """Per day of the week (1 = Monday ... 7 = Sunday): nights, mean calendar price and premium.
+
+    ``premium`` is the day's mean price over the mean of all priced nights,
+    minus one, in percent; weekend nights usually carry a positive premium.
+    One hash aggregate with seven groups; the overall mean is a scalar
+    subquery bound once.
+    """
+    overall = calendar.select(F.avg("price")).scalar()
+    iso_day = (F.dayofweek("date") + 5) % 7 + 1
+    per_day = (
+        calendar.groupBy(iso_day.cast("int").alias("weekday"))
+        .agg(F.count(F.lit(1)).alias("nights"), F.avg("price").alias("avg_price"))
+        .withColumn("_overall", overall)
+    )
+    premium = F.try_divide(F.col("avg_price"), F.col("_overall")) * F.lit(100.0) - F.lit(100.0)
+    return per_day.select("weekday", "nights", "avg_price", premium.alias("premium")).orderBy("weekday")
+
+
+WEEKDAY_PRICE_PREMIUM_SQL = """
+SELECT CAST(isodow(date) AS INTEGER) AS weekday, count(*) AS nights, avg(price) AS avg_price,
+       avg(price) / (SELECT avg(price) FROM parsed_calendar) * 100 - 100 AS premium
+FROM parsed_calendar GROUP BY 1"""
+
+
+def neighborhood_price_trend(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per neighbourhood and calendar month: nights, booked share and mean calendar price.
+
+    Each calendar row takes the neighbourhood of its listing's newest scrape,
+    so a listing is counted in one place.  The id-to-neighbourhood table is
+    one row per listing; adaptive execution broadcasts it when small and
+    splits a listing with very many calendar rows otherwise.
+    """
+    places = latest_scrapes(listings.select("id", "last_scraped", "scrape_id", "neighbourhood")).filter(
+        F.col("neighbourhood").isNotNull()
+    )
+    placed = calendar.join(places.select("id", "neighbourhood"), calendar["listing_id"] == places["id"], "inner")
+    return (
+        placed.withColumn("month", F.trunc("date", "month"))
+        .groupBy("neighbourhood", "month")
+        .agg(
+            F.count(F.lit(1)).alias("nights"),
+            occupancy_rate(F.col("available")).alias("booked_share"),
+            F.avg("price").alias("avg_price"),
+        )
+    )
+
+
+NEIGHBORHOOD_PRICE_TREND_SQL = """
+SELECT l.neighbourhood, CAST(date_trunc('month', c.date) AS DATE) AS month, count(*) AS nights,
+       1 - avg(CAST(c.available AS INTEGER)) AS booked_share, avg(c.price) AS avg_price
+FROM parsed_calendar c
+JOIN (SELECT id, neighbourhood FROM parsed_listings
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_scraped DESC, scrape_id DESC) = 1) l
+  ON l.id = c.listing_id
+WHERE l.neighbourhood IS NOT NULL
+GROUP BY 1, 2"""

@@ -75,6 +75,8 @@ OVER_VIEWS = {
     "market_totals": market.MARKET_TOTALS_SQL,
     "host_concentration": market.HOST_CONCENTRATION_SQL,
     "monthly_calendar_trend": occupancy.MONTHLY_CALENDAR_TREND_SQL,
+    "weekday_price_premium": occupancy.WEEKDAY_PRICE_PREMIUM_SQL,
+    "neighborhood_price_trend": occupancy.NEIGHBORHOOD_PRICE_TREND_SQL,
     "average_occupancy": market.AVERAGE_OCCUPANCY_SQL,
     "seasonality": market.SEASONALITY_SQL,
     "price_statistics": market.PRICE_STATISTICS_SQL,
