@@ -87,7 +87,7 @@ def ingest_all(
 _VERSION = re.compile(r"^version=(\d+)$")
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -95,7 +95,7 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 def table_versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
     """Versions under a versioned table folder: ``(number, finished)`` in order."""
-    root, fs = _hadoop_fs(spark, path)
+    root, fs = hadoop_fs(spark, path)
     if not fs.exists(root):
         return []
     out = []

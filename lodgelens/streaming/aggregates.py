@@ -25,6 +25,7 @@ from lodgelens import schemas
 from lodgelens.operators.reviews import months_active
 from lodgelens.operators.workbook import WEEK_RANGE, week_start
 from lodgelens.sources.readers import parse_calendar
+from lodgelens.sources.store import hadoop_fs
 
 
 def stream_table(
@@ -66,17 +67,59 @@ def run_update_stream(aggregated: DataFrame, output: str, checkpoint: str, avail
     return writer.start()
 
 
-def latest_per_key(spark: SparkSession, output: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Newest emitted row per key across all batches in the log at ``output``."""
+def _finished_children(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers ``N`` of finished sub-folders ``{prefix}N`` (holding ``_SUCCESS``)."""
+    root, fs = hadoop_fs(spark, folder)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                out.append(int(name[len(prefix):]))
+    return sorted(out)
+
+
+def latest_per_key(
+    spark: SparkSession, output: str, keys: list[str], schema: T.StructType, compact_every: int = 50
+) -> DataFrame:
+    """Newest emitted row per key across the batch log at ``output``.
+
+    Only batches after the newest snapshot are read, on top of that snapshot.
+    When more than ``compact_every`` batches have accumulated since, a new
+    snapshot is written first, so reading the current state stays
+    proportional to the state, not to the stream's history.
+    """
     fields = [f.name for f in schema.fields if f.name not in keys]
-    try:
-        log = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(output)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-    newest = F.max_by(F.struct(*fields), F.col("batch_id"))
-    return log.groupBy(*keys).agg(newest.alias("r")).select(*keys, *[F.col("r")[f].alias(f) for f in fields])
+    log_schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    snapshots_dir = output.rstrip("/") + "_snapshots"
+
+    def current() -> tuple[DataFrame, int]:
+        snaps = _finished_children(spark, snapshots_dir, "upto=")
+        upto = snaps[-1] if snaps else -1
+        batches = [b for b in _finished_children(spark, output, "batch_id=") if b > upto]
+        parts = []
+        if snaps:
+            parts.append(spark.read.schema(log_schema).parquet(f"{snapshots_dir}/upto={upto}"))
+        if batches:
+            paths = [f"{output.rstrip('/')}/batch_id={b}" for b in batches]
+            parts.append(spark.read.schema(log_schema).option("basePath", output).parquet(*paths))
+        if not parts:
+            return spark.createDataFrame([], log_schema), 0
+        log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        newest = F.max_by(F.struct(*fields, "batch_id"), F.col("batch_id"))
+        merged = log.groupBy(*keys).agg(newest.alias("r")).select(
+            *keys, *[F.col("r")[f].alias(f) for f in fields], F.col("r")["batch_id"].alias("batch_id")
+        )
+        return merged, len(batches)
+
+    merged, pending = current()
+    if pending > compact_every:
+        last = _finished_children(spark, output, "batch_id=")[-1]
+        merged.write.mode("overwrite").parquet(f"{snapshots_dir}/upto={last}")
+        merged, _ = current()
+    return merged.select(*keys, *fields)
 
 
 _OCCUPANCY_STATE = T.StructType(

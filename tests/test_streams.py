@@ -72,3 +72,25 @@ def test_weekly_revenue_stream_matches_batch(spark, data_root, scratch):
     got = aggregates.weekly_revenue_stream(spark, watched, listings, work)
     expected = workbook.weekly_revenue(listings, readers.parse_calendar(raw))
     assert_same_rows(got.toPandas(), expected.toPandas(), rel=1e-9, abs_=1e-6)
+
+
+def test_batch_log_snapshot_keeps_result(spark, data_root, scratch):
+    raw = readers.read_calendar_raw(spark, f"{data_root}/sf0.001/calendar.parquet")
+    staged, watched, work = (os.path.join(scratch, p) for p in ("staged", "watched", "work"))
+    os.makedirs(watched)
+    parts = [F.col("date") < "2016-04-01", (F.col("date") >= "2016-04-01") & (F.col("date") < "2016-08-01"),
+             (F.col("date") >= "2016-08-01") & (F.col("date") < "2016-11-01"), F.col("date") >= "2016-11-01"]
+    _split(raw, staged, parts)
+    for i in range(3):
+        _move_in(staged, watched, f"part{i}")
+    aggregates.calendar_occupancy_stream(spark, watched, work, max_files_per_trigger=1).collect()
+    output = os.path.join(work, "output")
+    state_schema = aggregates._OCCUPANCY_STATE
+    before = aggregates.latest_per_key(spark, output, ["listing_id"], state_schema).toPandas()
+    compacted = aggregates.latest_per_key(spark, output, ["listing_id"], state_schema, compact_every=1).toPandas()
+    assert os.path.isdir(output + "_snapshots")
+    assert_same_rows(compacted, before)
+    _move_in(staged, watched, "part3")
+    got = aggregates.calendar_occupancy_stream(spark, watched, work, max_files_per_trigger=1)
+    expected = occupancy.listing_occupancy(readers.parse_calendar(raw))
+    assert_same_rows(got.toPandas(), expected.toPandas())
