@@ -32,7 +32,7 @@ def scratch(tmp_path) -> str:
     return str(tmp_path)
 
 
-# The reference fixture of five listings, ten calendar nights and five reviews.
+# A small made-up market for the tests: five listings, ten calendar nights and five reviews.
 
 LISTING_COLUMNS = (
     "id bigint, name string, host_id bigint, host_name string, neighbourhood string, latitude double, "
