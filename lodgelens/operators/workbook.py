@@ -86,17 +86,23 @@ def zipcode_price_map(listings: DataFrame, calendar: DataFrame, zipcodes=MAP_ZIP
     return zipcode_price_map_from_nights(listing_nights(listings, calendar), zipcodes)
 
 
-def week_start(date_col: str = "date"):
-    """The Monday on or before a date.
+def week_start(date_col: str = "date", first_day: str = "monday"):
+    """The Monday (or, with ``first_day="sunday"``, the Sunday) on or before a date.
 
     Plain date arithmetic (``dayofweek`` is 1 on Sunday, 2 on Monday), which
     avoids a round trip through timestamps on every calendar row.
     """
     d = F.col(date_col)
+    if first_day == "sunday":
+        return F.date_sub(d, F.dayofweek(d) - 1)
+    if first_day != "monday":
+        raise ValueError("first_day must be 'monday' or 'sunday'")
     return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
 
 
-def weekly_revenue(listings: DataFrame, calendar: DataFrame, week_range=WEEK_RANGE) -> DataFrame:
+def weekly_revenue(
+    listings: DataFrame, calendar: DataFrame, week_range=WEEK_RANGE, first_day: str = "monday"
+) -> DataFrame:
     """Sum of calendar prices per week over listing-nights, for weeks starting in range.
 
     The date bound derived from the week range is applied to the raw date, so
@@ -112,7 +118,7 @@ def weekly_revenue(listings: DataFrame, calendar: DataFrame, week_range=WEEK_RAN
     nights = calendar.filter(
         (F.col("date") >= F.lit(first).cast("date")) & (F.col("date") <= F.lit(last_night).cast("date"))
     )
-    weeks = nights.withColumn("week_start", week_start()).filter(
+    weeks = nights.withColumn("week_start", week_start("date", first_day)).filter(
         F.col("week_start").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
     )
     copies = listings.groupBy("id").agg(F.count(F.lit(1)).alias("copies"))

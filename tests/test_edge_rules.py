@@ -183,3 +183,14 @@ def test_regex_room_type_patterns(spark):
     assert got["room$"]["comparable_count"] == 1 and got["room$"]["market_median"] == 50.0
     assert got["x"]["comparable_count"] == 1 and got["x"]["market_avg"] == 70.0
     assert got[None]["comparable_count"] == 0 and got[None]["error"] == "No comparable listings found"
+
+
+def test_week_start_monday_and_sunday(spark):
+    from lodgelens.operators.workbook import week_start
+
+    days = [dt.date(2016, 1, d) for d in range(3, 11)]  # Sunday 3 January to Sunday 10 January
+    df = spark.createDataFrame([(d,) for d in days], "date date")
+    rows = df.select("date", week_start().alias("mon"), week_start("date", "sunday").alias("sun")).collect()
+    for r in rows:
+        assert r["mon"].weekday() == 0 and 0 <= (r["date"] - r["mon"]).days < 7
+        assert r["sun"].weekday() == 6 and 0 <= (r["date"] - r["sun"]).days < 7
