@@ -80,16 +80,28 @@ def recommendation_column(price, median):
 
 
 def _price_distribution(df: DataFrame) -> DataFrame:
-    """Distinct non-NULL prices with their row counts and cumulative counts."""
+    """Distinct non-NULL prices with the counts of prices below (``lt``) and at or below (``le``).
+
+    A distributed prefix sum: distinct prices are range-partitioned, each
+    partition sums its own running counts, and a table of one row per
+    partition supplies the counts of all earlier partitions.  No step sorts
+    all values in one task.
+    """
     counts = df.filter(F.col("price").isNotNull()).groupBy("price").agg(F.count(F.lit(1)).alias("n"))
-    # One row per distinct price: the window sorts the distinct values only.
-    running = Window.orderBy("price").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.select(
-        "price",
-        (F.sum("n").over(running) - F.col("n")).alias("lt"),
-        F.sum("n").over(running).alias("le"),
-        F.sum("n").over(Window.partitionBy()).alias("total"),
+    ranged = counts.repartitionByRange("price").withColumn("part", F.spark_partition_id())
+    per_part = ranged.groupBy("part").agg(F.sum("n").alias("part_n"))
+    # One row per partition: running totals over partitions, in range order.
+    upto = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = per_part.select(
+        "part",
+        (F.sum("part_n").over(upto) - F.col("part_n")).alias("before"),
+        F.sum("part_n").over(Window.partitionBy()).alias("total"),
     )
+    inside = Window.partitionBy("part").orderBy("price").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = ranged.withColumn("le_in", F.sum("n").over(inside))
+    joined = running.join(F.broadcast(offsets), "part")
+    le = F.col("before") + F.col("le_in")
+    return joined.select("price", (le - F.col("n")).alias("lt"), le.alias("le"), "total")
 
 
 def percentile_of_score(df: DataFrame) -> DataFrame:

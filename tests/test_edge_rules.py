@@ -194,3 +194,26 @@ def test_week_start_monday_and_sunday(spark):
     for r in rows:
         assert r["mon"].weekday() == 0 and 0 <= (r["date"] - r["mon"]).days < 7
         assert r["sun"].weekday() == 6 and 0 <= (r["date"] - r["sun"]).days < 7
+
+
+def test_percentile_ranks_across_many_partitions(spark):
+    import random
+
+    rng = random.Random(3)
+    prices = [float(rng.randint(1, 60)) for _ in range(400)] + [None, None]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(prices)], "id bigint, price double")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        rows = positioning.percentile_of_score(df).collect()
+    finally:
+        spark.conf.set(key, old)
+    values = [p for p in prices if p is not None]
+    for r in rows:
+        if r["price"] is None:
+            assert r["price_percentile"] is None
+            continue
+        lt = sum(v < r["price"] for v in values)
+        le = sum(v <= r["price"] for v in values)
+        assert r["price_percentile"] == pytest.approx((lt + le + (1 if le > lt else 0)) * 50 / len(values))
