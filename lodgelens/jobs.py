@@ -517,7 +517,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export.export_chart_data(load_enriched(spark, data_dir), store_dir(spark, data_dir) + "/charts")
+    enriched = load_enriched(spark, data_dir, export.CHART_COLUMNS)
+    return export.export_chart_data(enriched, store_dir(spark, data_dir) + "/charts")
 
 
 def upsert_listing_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,12 @@ MANIFEST = T.StructType(
     ]
 )
 
+#: Enriched columns the chart datasets read; the stored copy keeps only these.
+CHART_COLUMNS = (
+    "id", "neighbourhood", "room_type", "price", "price_category", "availability_365", "number_of_reviews",
+    "latitude", "longitude",
+)
+
 #: Dataset names and the functions computing them from enriched listings.
 CHART_DATASETS = (
     ("price_distribution", charts.price_histogram),
