@@ -8,7 +8,7 @@ cross join is planned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelens.functions.stats import kurtosis_unbiased, skewness_unbiased
@@ -173,13 +173,18 @@ def market_overview(df: DataFrame) -> DataFrame:
     )
 
 
-def estimate_revenue(df: DataFrame, occupancy: float = 0.7) -> DataFrame:
-    """Revenue estimates per row at an assumed occupancy (70 percent by default)."""
-    daily = F.col("price") * F.lit(occupancy)
+def estimate_revenue(df: DataFrame, occupancy: float | Column = 0.7) -> DataFrame:
+    """Revenue estimates per row at an assumed occupancy (70 percent by default).
+
+    ``occupancy`` is a fraction, either one number for every row or a column
+    (for instance each listing's own ``occupancy_rate``).
+    """
+    rate = occupancy if isinstance(occupancy, Column) else F.lit(float(occupancy))
+    daily = F.col("price") * rate
     return df.select(
         *row_keys(df),
         F.col("price").alias("nightly_rate"),
-        (F.lit(occupancy) * F.lit(100.0)).alias("occupancy_rate"),
+        (rate * F.lit(100.0)).alias("occupancy_rate"),
         daily.alias("daily_revenue"),
         (daily * F.lit(7.0)).alias("weekly_revenue"),
         (daily * F.lit(30.0)).alias("monthly_revenue"),
@@ -187,60 +192,6 @@ def estimate_revenue(df: DataFrame, occupancy: float = 0.7) -> DataFrame:
     )
 
 
-# DuckDB statements over the views of ``lodgelens.plans.enrich.with_views``,
-# used by the test suite to cross-check the Spark operators.
-
-MARKET_TOTALS_SQL = """
-SELECT count(*) AS total_listings, count(DISTINCT host_id) AS total_hosts, avg(price) AS avg_price,
-       quantile_cont(price, 0.5) AS median_price, min(price) AS min_price, max(price) AS max_price
-FROM enriched_listings"""
-AVERAGE_OCCUPANCY_SQL = "SELECT avg(occupancy_rate) AS avg_occupancy FROM enriched_listings"
-SEASONALITY_SQL = """
-SELECT s AS summer_occupancy, w AS winter_occupancy, CASE WHEN w > 0 THEN (s - w) / w * 100 ELSE 0.0 END AS seasonal_variation
-FROM (SELECT avg(summer_occupancy) AS s, avg(winter_occupancy) AS w FROM enriched_listings)"""
-PRICE_STATISTICS_SQL = """
-SELECT avg(price) AS mean, quantile_cont(price, 0.5) AS median, stddev_samp(price) AS std,
-       min(price) AS min, max(price) AS max,
-       quantile_cont(price, 0.25) AS p25, quantile_cont(price, 0.5) AS p50, quantile_cont(price, 0.75) AS p75,
-       quantile_cont(price, 0.9) AS p90, quantile_cont(price, 0.95) AS p95,
-       CASE WHEN count(price) >= 3 THEN coalesce(skewness(price), 0.0) END AS skewness,
-       CASE WHEN count(price) >= 4 THEN coalesce(kurtosis(price), 0.0) END AS kurtosis
-FROM enriched_listings"""
-PRICE_BY_ROOM_TYPE_SQL = """
-SELECT room_type, avg(price) AS avg_price, quantile_cont(price, 0.5) AS median_price, count(price) AS count
-FROM enriched_listings WHERE room_type IS NOT NULL GROUP BY room_type"""
-MARKET_SHARE_SQL = """
-SELECT room_type, count, count * 100.0 / sum(count) OVER () AS market_share
-FROM (SELECT room_type, count(*) AS count FROM parsed_listings WHERE room_type IS NOT NULL GROUP BY room_type)"""
-ROOM_TYPE_SUMMARY_SQL = """
-SELECT room_type, count, avg_price, median_price, avg_reviews, count * 100.0 / sum(count) OVER () AS market_share
-FROM (SELECT room_type, count(id) AS count, avg(price) AS avg_price, quantile_cont(price, 0.5) AS median_price,
-             avg(number_of_reviews) AS avg_reviews
-      FROM parsed_listings WHERE room_type IS NOT NULL GROUP BY room_type)"""
-DOMINANT_ROOM_TYPE_SQL = """
-SELECT coalesce((
-    SELECT room_type FROM enriched_listings WHERE room_type IS NOT NULL GROUP BY room_type
-    ORDER BY count(*) DESC, room_type LIMIT 1
-), 'N/A') AS dominant_room_type"""
-ROOM_TYPE_DISTRIBUTION_SQL = """
-SELECT room_type, count, count * 100.0 / sum(count) OVER () AS percentage
-FROM (SELECT room_type, count(*) AS count FROM enriched_listings WHERE room_type IS NOT NULL GROUP BY room_type)"""
-MARKET_OVERVIEW_SQL = f"""
-SELECT t.total_listings, t.total_hosts, t.avg_price, t.median_price, t.min_price, t.max_price,
-       n.top_neighborhood, d.dominant_room_type AS most_common_room_type, d.dominant_room_type,
-       o.avg_occupancy, s.seasonal_variation AS seasonal_premium
-FROM ({MARKET_TOTALS_SQL}) t, ({AVERAGE_OCCUPANCY_SQL}) o, ({SEASONALITY_SQL}) s,
-     ({DOMINANT_ROOM_TYPE_SQL}) d,
-     (SELECT coalesce((
-         SELECT neighbourhood FROM enriched_listings WHERE neighbourhood IS NOT NULL GROUP BY neighbourhood
-         HAVING avg(price) IS NOT NULL ORDER BY round(avg(price), 9) DESC, neighbourhood LIMIT 1
-     ), 'N/A') AS top_neighborhood) n"""
-ESTIMATE_REVENUE_SQL = """
-SELECT id, scrape_id, price AS nightly_rate, 0.7 * 100 AS occupancy_rate, price * 0.7 AS daily_revenue,
-       price * 0.7 * 7 AS weekly_revenue, price * 0.7 * 30 AS monthly_revenue, price * 0.7 * 365 AS annual_revenue
-FROM enriched_listings"""
-
-
 def host_concentration(df: DataFrame) -> DataFrame:
     """Per host: distinct listings, listing rows and share of all rows, largest hosts first.
 

@@ -189,3 +189,12 @@ def test_log_price_and_per_person_are_consistent(listings):
     for r in rows:
         assert r["price_per_person"] == r["price"] / 2
         assert r["log_price"] == approx(math.log1p(r["price"]))
+
+
+def test_estimate_revenue_with_column_rate(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(1, 100.0, 0.5), (2, 80.0, None)], "id bigint, price double, occupancy_rate double")
+    rows = {r["id"]: r for r in market.estimate_revenue(df, F.col("occupancy_rate")).collect()}
+    assert rows[1]["daily_revenue"] == 50.0 and rows[1]["occupancy_rate"] == 50.0
+    assert rows[2]["annual_revenue"] is None
