@@ -45,18 +45,22 @@ def table_file(data_dir: str, name: str) -> str:
 
 
 def load_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed raw listings of the folder."""
     return readers.read_listings(spark, table_file(data_dir, "listings"))
 
 
 def load_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed raw calendar of the folder."""
     return readers.read_calendar(spark, table_file(data_dir, "calendar"))
 
 
 def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw reviews of the folder."""
     return readers.read_reviews(spark, table_file(data_dir, "reviews"))
 
 
 def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price filter, room-type mapping, text defaults and zero fill, in that order."""
     return cleaning.clean_listings(load_listings(spark, data_dir))
 
 
@@ -112,6 +116,7 @@ def store_dir(spark: SparkSession, data_dir: str) -> str:
 
 
 def _per_row(df: DataFrame, *columns: str) -> DataFrame:
+    """The per-row result columns of a job."""
     return df.select(*columns)
 
 
@@ -163,26 +168,32 @@ def parse_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_valid_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep rows whose price is a number above 0 (NULL and NaN are dropped)."""
     return cleaning.filter_valid_price(load_listings(spark, data_dir))
 
 
 def standardize_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map raw room-type labels to display labels; matching is exact."""
     return cleaning.standardize_room_type(load_listings(spark, data_dir))
 
 
 def fill_text_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL neighbourhood becomes ``Unknown`` and NULL host name ``Unknown Host``."""
     return cleaning.fill_text_defaults(load_listings(spark, data_dir))
 
 
 def fill_numeric_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every NULL or NaN in a numeric column becomes 0, ids and coordinates included."""
     return cleaning.fill_numeric_zero(load_listings(spark, data_dir))
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean listings: priced rows, display room types, text defaults, zeros for missing numbers."""
     return load_clean(spark, data_dir)
 
 
 def remove_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep rows within ``n_std`` sample standard deviations of the mean, bounds inclusive."""
     return cleaning.remove_outliers(load_listings(spark, data_dir))
 
 
@@ -190,28 +201,34 @@ def remove_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``price_per_person = price / guests`` (two guests by default)."""
     return _per_row(price.price_per_person(load_clean(spark, data_dir)), "id", "scrape_id", "price", "price_per_person")
 
 
 def log_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``log_price = ln(1 + price)``."""
     return _per_row(price.log_price(load_clean(spark, data_dir)), "id", "scrape_id", "price", "log_price")
 
 
 def price_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tier each row by the global price quartiles q1, q2, q3."""
     return _per_row(price.price_category(load_clean(spark, data_dir)), "id", "scrape_id", "price", "price_category")
 
 
 def price_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardised price within the listing's neighbourhood."""
     return _per_row(
         price.price_zscore(load_clean(spark, data_dir)), "id", "scrape_id", "neighbourhood", "price", "price_zscore"
     )
 
 
 def price_zscore_global(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardised price against all rows; NULL when the deviation is 0 or undefined."""
     return _per_row(price.price_zscore_global(load_clean(spark, data_dir)), "id", "scrape_id", "price", "price_zscore")
 
 
 def add_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add ``price_per_person``, ``price_category``, ``price_zscore`` and ``log_price``."""
     return _per_row(
         price.add_price_features(load_clean(spark, data_dir)),
         "id",
@@ -226,27 +243,33 @@ def add_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing: share of nights booked, mean calendar price and calendar rows."""
     return occupancy.listing_occupancy(load_calendar(spark, data_dir))
 
 
 def seasonal_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing: occupancy in June-August and in December-February, years pooled."""
     return occupancy.seasonal_occupancy(load_calendar(spark, data_dir))
 
 
 def revenue_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing row: occupancy and monthly revenue potential from its listed price."""
     return occupancy.revenue_potential(load_clean(spark, data_dir), load_calendar(spark, data_dir))
 
 
 def add_occupancy_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Left-join the calendar aggregate on ``id = listing_id`` and add revenue potential."""
     out = occupancy.add_occupancy_metrics(load_clean(spark, data_dir), load_calendar(spark, data_dir))
     return _per_row(out, "id", "scrape_id", "price", *occupancy.OCCUPANCY_COLUMNS)
 
 
 def review_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing: review count, first and last dates, months active and reviews per month."""
     return review_ops.review_activity(load_reviews(spark, data_dir))
 
 
 def add_review_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Left-join review count and frequency on ``id = listing_id``."""
     out = review_ops.add_review_metrics(load_clean(spark, data_dir), load_reviews(spark, data_dir))
     return _per_row(out, "id", "scrape_id", *enrich.REVIEW_COLUMNS)
 
@@ -255,39 +278,48 @@ def add_review_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neighborhood_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per neighbourhood: mean, exact median, sample std and count of price, and listing count."""
     return neighborhoods.neighborhood_stats(load_clean(spark, data_dir))
 
 
 def neighborhood_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbourhoods by mean price, highest first; ties share their average rank."""
     return neighborhoods.neighborhood_rank(load_clean(spark, data_dir))
 
 
 def add_neighborhood_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach the neighbourhood statistics, rank and relative price to every row."""
     out = neighborhoods.add_neighborhood_rankings(load_clean(spark, data_dir))
     return _per_row(out, "id", "scrape_id", "neighbourhood", "price", *neighborhoods.NEIGHBORHOOD_COLUMNS)
 
 
 def price_vs_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's price against its neighbourhood's mean price, in percent."""
     return neighborhoods.price_vs_neighborhood(load_clean(spark, data_dir))
 
 
 def neighborhood_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary per neighbourhood of uncleaned listings, most expensive first."""
     return neighborhoods.neighborhood_summary(load_listings(spark, data_dir))
 
 
 def top_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``top_n`` neighbourhoods by mean price with statistics and overall rank."""
     return neighborhoods.top_neighborhoods(load_enriched(spark, data_dir), 10)
 
 
 def top_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the neighbourhood with the highest mean price (``N/A`` when empty)."""
     return neighborhoods.top_neighborhood(load_enriched(spark, data_dir))
 
 
 def neighborhood_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per neighbourhood: mean summer and winter occupancy and the summer premium."""
     return neighborhoods.neighborhood_seasonality(load_enriched(spark, data_dir))
 
 
 def revenue_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per neighbourhood and room type: listings, mean occupancy, total and mean revenue potential."""
     return neighborhoods.revenue_by_neighborhood(load_enriched(spark, data_dir))
 
 
@@ -295,6 +327,7 @@ def revenue_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean listings with price, occupancy, review and neighbourhood features."""
     return load_enriched(spark, data_dir)
 
 
@@ -302,62 +335,77 @@ def enrich_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: listing rows, exact distinct hosts, mean, median, min and max price."""
     return market.market_totals(load_enriched(spark, data_dir))
 
 
 def average_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: unweighted mean of the listings' occupancy rates."""
     return market.average_occupancy(load_enriched(spark, data_dir))
 
 
 def seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: mean summer and winter occupancy and the summer premium in percent."""
     return market.seasonality(load_enriched(spark, data_dir))
 
 
 def price_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: mean, median, std, min, max, percentiles and bias-corrected shape of price."""
     return market.price_statistics(load_enriched(spark, data_dir))
 
 
 def price_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room type: mean and median price and the number of prices."""
     return market.price_by_room_type(load_enriched(spark, data_dir))
 
 
 def market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw room type: rows and share of all rows with a room type."""
     return market.market_share(load_listings(spark, data_dir))
 
 
 def room_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw room type: listings, mean and median price, mean reviews and market share."""
     return market.room_type_summary(load_listings(spark, data_dir))
 
 
 def dominant_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the most frequent room type; ties go to the first name; ``N/A`` when empty."""
     return market.dominant_room_type(load_enriched(spark, data_dir))
 
 
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of ten headline values about the market."""
     return market.market_overview(load_enriched(spark, data_dir, OVERVIEW_COLUMNS, True))
 
 
 def host_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host: distinct listings, listing rows and share of all rows, largest hosts first."""
     return market.host_concentration(load_enriched(spark, data_dir, ("host_id", "id"), True))
 
 
 def monthly_calendar_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar month: nights, booked share and mean calendar price."""
     return occupancy.monthly_calendar_trend(load_calendar(spark, data_dir))
 
 
 def weekday_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of the week (1 = Monday ... 7 = Sunday): nights, mean calendar price and premium."""
     return occupancy.weekday_price_premium(load_calendar(spark, data_dir))
 
 
 def neighborhood_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per neighbourhood and calendar month: nights, booked share and mean calendar price."""
     return occupancy.neighborhood_price_trend(load_listings(spark, data_dir), load_calendar(spark, data_dir))
 
 
 def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows ``(section, metric, value)`` of the market report, all text."""
     return report.market_report(load_enriched(spark, data_dir, OVERVIEW_COLUMNS, True))
 
 
 def estimate_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue estimates per row at an assumed occupancy (70 percent by default)."""
     return market.estimate_revenue(load_enriched(spark, data_dir), 0.7)
 
 
@@ -365,34 +413,42 @@ def estimate_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-form correlation matrix: one row per ordered feature pair, diagonal included."""
     return correlation.correlation_matrix(load_enriched(spark, data_dir))
 
 
 def price_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features whose correlation with price exceeds the threshold in size, strongest first."""
     return correlation.price_factors(load_enriched(spark, data_dir))
 
 
 def percentile_of_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentile rank of each row's price among all non-NULL prices."""
     return positioning.percentile_of_score(load_enriched(spark, data_dir, ("id", "scrape_id", "price"), True))
 
 
 def position_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market position label of each row from its price percentile."""
     return positioning.position_label(load_enriched(spark, data_dir, ("id", "scrape_id", "price"), True))
 
 
 def price_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pricing advice for each row against the median of all prices."""
     return positioning.price_recommendation(load_enriched(spark, data_dir, ("id", "scrape_id", "price"), True))
 
 
 def comparables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per probe: comparables in its neighbourhood, with a matching room type, and either."""
     return positioning.comparables(load_enriched(spark, data_dir, positioning.PROBE_KEYS, True))
 
 
 def competitive_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score probe prices against their comparable listings."""
     return positioning.competitive_position(load_enriched(spark, data_dir, positioning.PROBE_KEYS, True))
 
 
 def price_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the model on all priced rows and predict a price for every row."""
     return prediction.price_prediction(load_enriched(spark, data_dir, MODEL_COLUMNS, True))
 
 
@@ -400,14 +456,17 @@ def price_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of approximate price percentiles p25, p50, p75, p90 and p95."""
     return approx.approx_price_percentiles(load_enriched(spark, data_dir))
 
 
 def approx_neighborhood_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per neighbourhood: rows and approximate median price."""
     return approx.approx_neighborhood_medians(load_enriched(spark, data_dir))
 
 
 def approx_distinct_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct hosts per neighbourhood, plus a whole-market row with a NULL name."""
     return approx.approx_distinct_hosts(load_enriched(spark, data_dir))
 
 
@@ -415,38 +474,47 @@ def approx_distinct_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of prices up to ``max_price`` with the capped mean and median on every row."""
     return charts.price_histogram(load_enriched(spark, data_dir, ("price",), True))
 
 
 def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel density of capped prices, on the histogram's count scale."""
     return charts.density_curve(load_enriched(spark, data_dir, ("price",), True))
 
 
 def neighborhood_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``top_n`` neighbourhoods by mean price; ``bar`` 1 is the highest."""
     return charts.neighborhood_price_bars(load_enriched(spark, data_dir), 15)
 
 
 def room_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room type: rows and percentage of all rows, no price cap."""
     return market.room_type_distribution(load_enriched(spark, data_dir))
 
 
 def room_type_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box plot statistics per room type over prices up to ``max_price``."""
     return charts.room_type_box_stats(load_enriched(spark, data_dir, ("room_type", "price"), True))
 
 
 def price_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location and price of every row priced at most ``max_price``."""
     return charts.price_map_points(load_enriched(spark, data_dir))
 
 
 def availability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of ``availability_365`` over all rows, uncapped."""
     return charts.availability_histogram(load_enriched(spark, data_dir, ("availability_365",), True))
 
 
 def reviews_vs_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count against price by room type, for capped prices and review counts."""
     return charts.reviews_vs_price(load_enriched(spark, data_dir))
 
 
 def price_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per price tier present, with the tier's position in tier order."""
     return charts.price_category_counts(load_enriched(spark, data_dir))
 
 
@@ -454,26 +522,32 @@ def price_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing row paired with each of its calendar rows; both prices kept."""
     return workbook.listing_days(load_listings(spark, data_dir), load_calendar(spark, data_dir))
 
 
 def avg_price_by_zipcode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean listing price per zipcode over listing-nights, highest first."""
     return workbook.avg_price_by_zipcode(load_listings(spark, data_dir), load_calendar(spark, data_dir))
 
 
 def zipcode_price_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean listing price over listing-nights for allowed zipcodes, codes as five-digit text."""
     return workbook.zipcode_price_map(load_listings(spark, data_dir), load_calendar(spark, data_dir))
 
 
 def weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of calendar prices per week over listing-nights, for weeks starting in range."""
     return workbook.weekly_revenue(load_listings(spark, data_dir), load_calendar(spark, data_dir))
 
 
 def avg_price_by_bedrooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean listing price per bedroom count over listing-nights; missing and 0 left out."""
     return workbook.avg_price_by_bedrooms(load_listings(spark, data_dir), load_calendar(spark, data_dir))
 
 
 def listings_by_bedrooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct listings per bedroom count in range, among listings with calendar rows."""
     return workbook.listings_by_bedrooms(load_listings(spark, data_dir), load_calendar(spark, data_dir))
 
 
@@ -493,6 +567,7 @@ def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the parsed raw tables, uncleaned, and report rows stored per table."""
     return store.ingest_all(
         load_listings(spark, data_dir),
         load_calendar(spark, data_dir),
@@ -502,6 +577,7 @@ def ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_market_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich listings, then store the enriched table, the market overview and the top neighbourhoods."""
     return market_run.run_market_analysis(
         load_listings(spark, data_dir),
         load_calendar(spark, data_dir),
@@ -511,12 +587,14 @@ def run_market_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every sheet as a table named like the sheet, replacing old contents."""
     return dashboard.dashboard_refresh(
         load_listings(spark, data_dir), load_calendar(spark, data_dir), store_dir(spark, data_dir)
     )
 
 
 def export_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each chart dataset as its own table and return ``(name, row_count, location)``."""
     enriched = load_enriched(spark, data_dir, export.CHART_COLUMNS)
     return export.export_chart_data(enriched, store_dir(spark, data_dir) + "/charts")
 
@@ -535,12 +613,14 @@ def _stream_work(spark: SparkSession, data_dir: str, name: str, *tables: str) ->
 
 
 def calendar_stream_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep per-listing occupancy and calendar price current as calendar files arrive."""
     return streams.calendar_occupancy_stream(
         spark, data_dir, _stream_work(spark, data_dir, "calendar_occupancy", "calendar"), "calendar.parquet"
     )
 
 
 def weekly_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running sum of calendar price per week over listing-nights, late rows folded in."""
     return streams.weekly_revenue_stream(
         spark,
         data_dir,
@@ -551,6 +631,7 @@ def weekly_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_stream_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep per-listing review activity current as review files arrive."""
     return streams.review_activity_stream(
         spark, data_dir, _stream_work(spark, data_dir, "review_activity", "reviews"), "reviews.parquet"
     )
