@@ -27,32 +27,60 @@ def _result(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, WRITE_RESULT)
 
 
-def replace_table(df: DataFrame, path: str) -> int:
-    """Overwrite the Parquet table at ``path`` with ``df``; returns the rows written.
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> int:
+    """Overwrite the table at ``path`` with ``df``; returns the rows written.
 
     An empty input replaces the table with an empty one of the same schema.
+    ``fmt`` and ``options`` pick any Spark data source (``orc``, ``json``, or
+    ``jdbc`` with ``url`` and ``dbtable`` options, where ``path`` is unused).
     """
     obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt)
+    writer = writer.options(**(options or {}))
+    if fmt == "jdbc":
+        writer.save()
+    else:
+        writer.save(path)
     return int(obs.get["rows"])
 
 
-def write_table(df: DataFrame, store: str, name: str) -> DataFrame:
+def _target(store: str, name: str, fmt: str, options: dict | None) -> tuple[str, dict]:
+    opts = dict(options or {})
+    if fmt == "jdbc":
+        opts.setdefault("dbtable", name)
+    return table_path(store, name), opts
+
+
+def write_table(
+    df: DataFrame, store: str, name: str, fmt: str = "parquet", options: dict | None = None
+) -> DataFrame:
     """Replace stored table ``name`` with ``df`` and report ``(table_name, row_count)``.
 
     With no input rows the stored table is left untouched and the count is 0.
+    The emptiness check reads at most one row.
     """
     spark = df.sparkSession
     if df.isEmpty():
         return _result(spark, [(name, 0)])
-    return _result(spark, [(name, replace_table(df, table_path(store, name)))])
+    path, opts = _target(store, name, fmt, options)
+    return _result(spark, [(name, replace_table(df, path, fmt, opts))])
 
 
-def read_table(spark: SparkSession, store: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession,
+    store: str,
+    name: str,
+    schema: T.StructType | None = None,
+    fmt: str = "parquet",
+    options: dict | None = None,
+) -> DataFrame:
     """Every row of stored table ``name``; a missing table gives an empty one with ``schema``."""
+    path, opts = _target(store, name, fmt, options)
     try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(table_path(store, name))
+        reader = spark.read.format(fmt).options(**opts)
+        if schema is not None and fmt != "jdbc":
+            reader = reader.schema(schema)
+        return reader.load() if fmt == "jdbc" else reader.load(path)
     except AnalysisException as exc:
         if _is_missing(exc) and schema is not None:
             return spark.createDataFrame([], schema)

@@ -133,3 +133,11 @@ def test_upsert_keeps_newest_scrape(spark, scratch):
     current_listings.upsert_listing_scrapes(df.filter("scrape_id = 30"), table)
     got = {r["id"]: r["price"] for r in current_listings.upsert_listing_scrapes(df, table).collect()}
     assert got == {1: 130.0, 2: 80.0}
+
+
+def test_tables_in_another_format(spark, data_root, scratch):
+    listings, _, _ = _sample(spark, data_root)
+    out = store.write_table(listings, scratch, "listings", fmt="orc").collect()[0]
+    back = store.read_table(spark, scratch, "listings", schemas.LISTINGS, fmt="orc")
+    assert out["row_count"] == back.count() == listings.count()
+    assert sorted(back.collect()) == sorted(listings.collect())
