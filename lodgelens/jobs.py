@@ -399,6 +399,17 @@ def neighborhood_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.neighborhood_price_trend(load_listings(spark, data_dir), load_calendar(spark, data_dir))
 
 
+def superhost_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Superhosts against other hosts: listing rows, mean and median price, occupancy and rating."""
+    columns = ("host_is_superhost", "price", "occupancy_rate", "review_scores_rating")
+    return market.superhost_comparison(load_enriched(spark, data_dir, columns))
+
+
+def monthly_review_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of review date: reviews, distinct reviewers and listings reviewed."""
+    return review_ops.monthly_review_volume(load_reviews(spark, data_dir))
+
+
 def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows ``(section, metric, value)`` of the market report, all text."""
     return report.market_report(load_enriched(spark, data_dir, OVERVIEW_COLUMNS, True))

@@ -273,3 +273,33 @@ HOST_CONCENTRATION_SQL = """
 SELECT host_id, count(DISTINCT id) AS listing_count, count(*) AS listing_rows,
        count(*) * 100.0 / (SELECT count(*) FROM enriched_listings) AS market_share
 FROM enriched_listings WHERE host_id IS NOT NULL GROUP BY host_id"""
+
+
+def superhost_comparison(df: DataFrame) -> DataFrame:
+    """Superhosts against other hosts: listing rows, mean and median price, occupancy and rating.
+
+    Rows are grouped by the raw ``host_is_superhost`` flag (``t``/``f``);
+    rows without a flag are left out.  The mean rating skips ratings of 0,
+    which is how cleaning stores a missing rating.  One hash aggregate with
+    two groups.
+    """
+    rating = F.col("review_scores_rating") if "review_scores_rating" in df.columns else F.lit(None).cast("double")
+    occ = F.col("occupancy_rate") if "occupancy_rate" in df.columns else F.lit(None).cast("double")
+    return (
+        df.filter(F.col("host_is_superhost").isin("t", "f"))
+        .groupBy((F.col("host_is_superhost") == "t").alias("is_superhost"))
+        .agg(
+            F.count(F.lit(1)).alias("listing_count"),
+            F.avg("price").alias("avg_price"),
+            F.percentile(F.col("price"), F.lit(0.5)).alias("median_price"),
+            F.avg(occ).alias("avg_occupancy"),
+            F.avg(F.when(rating > 0, rating)).alias("avg_rating"),
+        )
+    )
+
+
+SUPERHOST_COMPARISON_SQL = """
+SELECT host_is_superhost = 't' AS is_superhost, count(*) AS listing_count, avg(price) AS avg_price,
+       quantile_cont(price, 0.5) AS median_price, avg(occupancy_rate) AS avg_occupancy,
+       avg(CASE WHEN review_scores_rating > 0 THEN review_scores_rating END) AS avg_rating
+FROM enriched_listings WHERE host_is_superhost IN ('t', 'f') GROUP BY 1"""

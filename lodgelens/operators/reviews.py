@@ -53,3 +53,29 @@ def add_review_metrics(listings: DataFrame, reviews: DataFrame | None) -> DataFr
 REVIEW_ACTIVITY_SQL = (
     "SELECT listing_id, review_count, first_review, last_review, months_active, review_frequency FROM review_activity"
 )
+
+
+def monthly_review_volume(reviews: DataFrame) -> DataFrame:
+    """Per month of review date: reviews, distinct reviewers and listings reviewed.
+
+    The demand trend seen through guest reviews.  Reviews without a date are
+    left out.  Distinct counts are pre-aggregated per month and key, so a
+    frequent traveller or a heavily reviewed listing does not concentrate in
+    one task.
+    """
+    dated = reviews.filter(F.col("date").isNotNull()).withColumn("month", F.trunc("date", "month"))
+    return (
+        dated.groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.countDistinct("reviewer_id").alias("reviewers"),
+            F.countDistinct("listing_id").alias("listings"),
+        )
+        .orderBy("month")
+    )
+
+
+MONTHLY_REVIEW_VOLUME_SQL = """
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS reviews,
+       count(DISTINCT reviewer_id) AS reviewers, count(DISTINCT listing_id) AS listings
+FROM reviews WHERE date IS NOT NULL GROUP BY 1"""

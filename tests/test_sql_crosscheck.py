@@ -74,6 +74,8 @@ OVER_VIEWS = {
     "revenue_by_neighborhood": neighborhoods.REVENUE_BY_NEIGHBORHOOD_SQL,
     "market_totals": market.MARKET_TOTALS_SQL,
     "host_concentration": market.HOST_CONCENTRATION_SQL,
+    "superhost_comparison": market.SUPERHOST_COMPARISON_SQL,
+    "monthly_review_volume": reviews.MONTHLY_REVIEW_VOLUME_SQL,
     "monthly_calendar_trend": occupancy.MONTHLY_CALENDAR_TREND_SQL,
     "weekday_price_premium": occupancy.WEEKDAY_PRICE_PREMIUM_SQL,
     "neighborhood_price_trend": occupancy.NEIGHBORHOOD_PRICE_TREND_SQL,
