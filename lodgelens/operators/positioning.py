@@ -206,6 +206,29 @@ def comparables(df: DataFrame, probes: DataFrame | None = None) -> DataFrame:
     return _comparable_counts(cells, probes, _matches(cells, probes))
 
 
+#: Width, in ranks, of the buckets of the range join that picks median candidates.
+RANK_BUCKET = 1024
+
+
+def _join_on_keys(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``cols`` treating NULL as equal to NULL (a probe may have no neighbourhood)."""
+    renamed = right.select(
+        *[F.col(c).alias(f"_key_{c}") for c in cols], *[F.col(c) for c in right.columns if c not in cols]
+    )
+    cond = None
+    for c in cols:
+        term = F.col(c).eqNullSafe(F.col(f"_key_{c}"))
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_key_{c}" for c in cols])
+
+
+def _rank_buckets(low, high):
+    """Bucket numbers covering the 0-based rank range ``[low, high]``."""
+    return F.explode(
+        F.sequence(F.floor(low / F.lit(RANK_BUCKET)).cast("long"), F.floor(high / F.lit(RANK_BUCKET)).cast("long"))
+    )
+
+
 def competitive_position(df: DataFrame, probes: DataFrame | None = None) -> DataFrame:
     """Score probe prices against their comparable listings.
 
@@ -214,72 +237,127 @@ def competitive_position(df: DataFrame, probes: DataFrame | None = None) -> Data
     position label and pricing advice.  A probe without comparables gets
     count 0 and an ``error`` text.
 
-    Comparable prices per probe key ``(neighbourhood, room type)`` are summed
-    from three weighted equi-joins: the key's neighbourhood (+), every
-    matching room type across the market (+), and matching room types inside
-    the key's neighbourhood (-).  The work grows with keys times distinct
-    prices, never with probes times listings.
+    The comparable prices of a probe key ``(neighbourhood, pattern)`` are a
+    *shared* part, the prices of every matching room type across the market
+    (one distribution per pattern), plus a *local* part, the key's
+    neighbourhood rows whose room type does not match.  Counts, sums and
+    percentile ranks add up from the two parts.  The exact median needs
+    order statistics of the union: with ``m`` local prices, the answer can
+    only be a local price or a shared price whose rank lies within ``m`` of
+    the target rank, so a range join on cumulative ranks (bucketed into
+    equi-join keys) picks just those shared prices.  No key is ever paired
+    with the whole market.
     """
     cells = _cells(df)
     probes = probes if probes is not None else cells.select(*PROBE_KEYS)
     matches = _matches(cells, probes)
     counts = _comparable_counts(cells, probes, matches)
     keys = _probe_keys(probes)
+    key = ["neighbourhood", "pattern"]
     priced = cells.filter(F.col("price").isNotNull())
-    by_nb = priced.groupBy("neighbourhood", "price").agg(F.sum("n").alias("n"))
+
     by_rt = priced.groupBy("room_type", "price").agg(F.sum("n").alias("n"))
-    by_pattern = matches.join(by_rt, "room_type").groupBy("pattern", "price").agg(F.sum("n").alias("n"))
-    same_nb = keys.join(by_nb, "neighbourhood").select("neighbourhood", "pattern", "price", "n")
-    any_nb = keys.join(by_pattern, "pattern").select("neighbourhood", "pattern", "price", "n")
-    overlap = (
-        keys.join(matches, "pattern")
-        .join(priced, ["neighbourhood", "room_type"])
-        .select("neighbourhood", "pattern", "price", (-F.col("n")).alias("n"))
+    shared = matches.join(by_rt, "room_type").groupBy("pattern", "price").agg(F.sum("n").alias("n"))
+    local = (
+        keys.join(priced, "neighbourhood")
+        .join(matches, ["pattern", "room_type"], "left_anti")
+        .groupBy(*key, "price")
+        .agg(F.sum("n").alias("n"))
+    )
+
+    # Totals per key: priced comparables, their sum, and the local size.
+    shared_tot = shared.groupBy("pattern").agg(F.sum("n").alias("g_n"), F.sum(F.col("price") * F.col("n")).alias("g_s"))
+    local_tot = local.groupBy(*key).agg(F.sum("n").alias("l_n"), F.sum(F.col("price") * F.col("n")).alias("l_s"))
+    g_n, l_n = F.coalesce(F.col("g_n"), F.lit(0)), F.coalesce(F.col("l_n"), F.lit(0))
+    totals = (
+        _join_on_keys(keys.join(shared_tot, "pattern", "left"), local_tot, key, "left")
+        .select(
+            *key,
+            (g_n + l_n).alias("priced"),
+            l_n.alias("m"),
+            F.try_divide(F.coalesce(F.col("g_s"), F.lit(0.0)) + F.coalesce(F.col("l_s"), F.lit(0.0)), g_n + l_n).alias(
+                "market_avg"
+            ),
+        )
+        .withColumn("pos", (F.col("priced") - 1).cast("double") / F.lit(2.0))
+        .withColumn("r1", F.floor("pos").cast("long"))
+        .withColumn("r2", F.ceil("pos").cast("long"))
+    )
+
+    # Shared prices with their 0-based rank range [lo, hi) within the pattern.
+    by_pattern = Window.partitionBy("pattern").orderBy("price").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shared_ranked = shared.withColumn("hi", F.sum("n").over(by_pattern)).withColumn("lo", F.col("hi") - F.col("n"))
+    shared_b = shared_ranked.select("pattern", "price", "n", "lo", "hi", _rank_buckets(F.col("lo"), F.col("hi") - 1).alias("b"))
+    wanted = totals.filter(F.col("priced") > 0).select(
+        *key, "r1", "r2", "m", _rank_buckets(F.greatest(F.col("r1") - F.col("m"), F.lit(0)), F.col("r2")).alias("b")
     )
-    probe_prices = probes.filter(F.col("price").isNotNull()).select(
-        "neighbourhood", F.col("room_type").alias("pattern"), "price", F.lit(0).cast("bigint").alias("n")
+    near = (
+        wanted.join(shared_b, ["pattern", "b"])
+        .filter((F.col("lo") <= F.col("r2")) & (F.col("hi") > F.col("r1") - F.col("m")))
+        .select(*key, "price", "n", "lo")
+        .distinct()
     )
-    weighted = (
-        same_nb.unionByName(any_nb)
-        .unionByName(overlap)
-        .unionByName(probe_prices)
-        .groupBy("neighbourhood", "pattern", "price")
+    base = near.groupBy(*key).agg(F.min("lo").alias("base"))
+    candidates = (
+        near.select(*key, "price", "n")
+        .unionByName(local.select(*key, "price", "n"))
+        .groupBy(*key, "price")
         .agg(F.sum("n").alias("n"))
     )
-    per_key = (
-        weighted.filter(F.col("n") > 0)
-        .groupBy("neighbourhood", "pattern")
-        .agg(
-            F.sum("n").alias("priced"),
-            (F.sum(F.col("price") * F.col("n")) / F.sum("n")).alias("market_avg"),
-            F.percentile(F.col("price"), F.lit(0.5), F.col("n")).alias("market_median"),
-        )
+    by_key = Window.partitionBy(*key).orderBy("price").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (
+        _join_on_keys(_join_on_keys(candidates, base, key, "left"), totals.select(*key, "r1", "r2", "pos"), key)
+        .withColumn("at_or_below", F.coalesce(F.col("base"), F.lit(0)) + F.sum("n").over(by_key))
     )
-    running = (
-        Window.partitionBy("neighbourhood", "pattern")
-        .orderBy("price")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    medians = ranked.groupBy(*key).agg(
+        F.min(F.when(F.col("at_or_below") > F.col("r1"), F.col("price"))).alias("v1"),
+        F.min(F.when(F.col("at_or_below") > F.col("r2"), F.col("price"))).alias("v2"),
+        F.first("pos").alias("pos"),
+        F.first("r1").alias("r1"),
+    ).select(*key, (F.col("v1") + (F.col("v2") - F.col("v1")) * (F.col("pos") - F.col("r1"))).alias("market_median"))
+
+    # Counts at or below each probe price, from both parts.
+    probe_prices = probes.filter(F.col("price").isNotNull()).select("neighbourhood", F.col("room_type").alias("pattern"), "price")
+    zero = F.lit(0).cast("bigint").alias("n")
+    shared_at = (
+        shared.unionByName(probe_prices.select("pattern", "price", zero))
+        .groupBy("pattern", "price")
+        .agg(F.sum("n").alias("n"))
+        .select("pattern", "price", F.col("n").alias("g_at"), F.sum("n").over(by_pattern).alias("g_le"))
     )
-    cumulative = weighted.select("neighbourhood", "pattern", "price", "n", F.sum("n").over(running).alias("le"))
+    local_at = (
+        local.unionByName(probe_prices.select(*key, "price", zero))
+        .groupBy(*key, "price")
+        .agg(F.sum("n").alias("n"))
+        .select(*key, "price", F.col("n").alias("l_at"), F.sum("n").over(by_key).alias("l_le"))
+    )
+
     c = counts.alias("c")
-    k = per_key.alias("k")
-    r = cumulative.alias("r")
-    joined = c.join(
-        k,
-        (F.col("c.neighbourhood") == F.col("k.neighbourhood")) & (F.col("c.room_type") == F.col("k.pattern")),
-        "left",
-    ).join(
-        r,
-        (F.col("c.neighbourhood") == F.col("r.neighbourhood"))
-        & (F.col("c.room_type") == F.col("r.pattern"))
-        & (F.col("c.price") == F.col("r.price")),
-        "left",
+
+    def same(alias: str, *pairs: tuple[str, str]):
+        cond = None
+        for mine, theirs in pairs:
+            term = F.col(f"c.{mine}").eqNullSafe(F.col(f"{alias}.{theirs}"))
+            cond = term if cond is None else cond & term
+        return cond
+
+    joined = (
+        c.join(totals.alias("k"), same("k", ("neighbourhood", "neighbourhood"), ("room_type", "pattern")), "left")
+        .join(medians.alias("d"), same("d", ("neighbourhood", "neighbourhood"), ("room_type", "pattern")), "left")
+        .join(shared_at.alias("g"), same("g", ("room_type", "pattern"), ("price", "price")), "left")
+        .join(
+            local_at.alias("l"),
+            same("l", ("neighbourhood", "neighbourhood"), ("room_type", "pattern"), ("price", "price")),
+            "left",
+        )
     )
     price = F.col("c.price")
     has = F.col("c.comparable_count") > 0
-    pct = percentile_rank(F.col("r.le") - F.col("r.n"), F.col("r.le"), F.col("k.priced"))
+    le = F.coalesce(F.col("g.g_le"), F.lit(0)) + F.coalesce(F.col("l.l_le"), F.lit(0))
+    at = F.coalesce(F.col("g.g_at"), F.lit(0)) + F.coalesce(F.col("l.l_at"), F.lit(0))
+    pct = F.when(price.isNotNull(), percentile_rank(le - at, le, F.col("k.priced")))
     avg = F.col("k.market_avg")
-    median = F.col("k.market_median")
+    median = F.col("d.market_median")
 
     def only(x):
         return F.when(has, x)

@@ -217,3 +217,42 @@ def test_percentile_ranks_across_many_partitions(spark):
         lt = sum(v < r["price"] for v in values)
         le = sum(v <= r["price"] for v in values)
         assert r["price_percentile"] == pytest.approx((lt + le + (1 if le > lt else 0)) * 50 / len(values))
+
+
+@pytest.mark.parametrize("bucket", [1, 3, 1024])
+def test_competitive_position_matches_brute_force(spark, monkeypatch, bucket):
+    import random
+    import re
+
+    import numpy as np
+
+    monkeypatch.setattr(positioning, "RANK_BUCKET", bucket)
+    rng = random.Random(11)
+    hoods = ["n1", "n2", "n3", None]
+    types = ["Entire Home", "entire home/apt", "Private Room", "Shared Room", None]
+    rows = [
+        (i, rng.choice(hoods), rng.choice(types), rng.choice([None] + [float(rng.randint(20, 60)) for _ in range(9)]))
+        for i in range(300)
+    ]
+    df = spark.createDataFrame(rows, "id bigint, neighbourhood string, room_type string, price double")
+    probes_rows = [("n1", "entire", 40.0), ("n2", "Room", 33.0), ("n9", "shared", 25.0), ("n3", "nothing", 50.0),
+                   ("n1", None, 45.0), (None, "Private", 30.0), ("n2", "Entire Home", None)]
+    probes = spark.createDataFrame(probes_rows, "neighbourhood string, room_type string, price double")
+    got = {(r["neighbourhood"], r["room_type"], r["price"]): r for r in positioning.competitive_position(df, probes).collect()}
+    for nb, pattern, p in probes_rows:
+        comp = [r for r in rows if (nb is not None and r[1] == nb)
+                or (pattern is not None and r[2] is not None and re.search(pattern, r[2], re.IGNORECASE))]
+        prices = [r[3] for r in comp if r[3] is not None]
+        g = got[(nb, pattern, p)]
+        assert g["comparable_count"] == len(comp)
+        if not comp:
+            assert g["error"] == "No comparable listings found" and g["market_median"] is None
+            continue
+        assert g["market_avg"] == pytest.approx(sum(prices) / len(prices))
+        assert g["market_median"] == pytest.approx(float(np.percentile(prices, 50)))
+        if p is None:
+            assert g["price_percentile"] is None
+        else:
+            lt = sum(x < p for x in prices)
+            le = sum(x <= p for x in prices)
+            assert g["price_percentile"] == pytest.approx((lt + le + (1 if le > lt else 0)) * 50 / len(prices))
