@@ -28,6 +28,7 @@ from lodgelens.operators import (
     prediction,
     price,
     reviews as review_ops,
+    scrapes,
     workbook,
 )
 from lodgelens.plans import current_listings, dashboard, enrich, export, market_run, report
@@ -410,6 +411,11 @@ def monthly_review_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_ops.monthly_review_volume(load_reviews(spark, data_dir))
 
 
+def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing scraped more than once: first and latest price and the change between them."""
+    return scrapes.price_changes(load_listings(spark, data_dir))
+
+
 def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows ``(section, metric, value)`` of the market report, all text."""
     return report.market_report(load_enriched(spark, data_dir, OVERVIEW_COLUMNS, True))

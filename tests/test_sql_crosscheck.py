@@ -113,6 +113,7 @@ OVER_VIEWS = {
     "avg_price_by_bedrooms": workbook.AVG_PRICE_BY_BEDROOMS_SQL,
     "listings_by_bedrooms": workbook.LISTINGS_BY_BEDROOMS_SQL,
     "upsert_listing_scrapes": scrapes.LATEST_SCRAPES_SQL,
+    "price_changes": scrapes.PRICE_CHANGES_SQL,
     "run_market_analysis": market_run.RUN_MARKET_ANALYSIS_SQL,
     "dashboard_refresh": dashboard.DASHBOARD_REFRESH_SQL,
 }
