@@ -111,10 +111,10 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
     texts have no ids.  Texts are not normalised.  A literal U+2581 is spelled in bytes, so
     that decoding gives back every text exactly.  Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_pieces(model))
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(read_pieces(model)))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = shared.value
+        pieces = Pieces(*shared.value)
         words = re.compile(" *[^ ]+| +" if pieces.words_apart else "(?s).+").findall
 
         class Ids(dict):
