@@ -2,6 +2,7 @@
 
     python -m lodgelens top_neighborhoods /data/market
     python -m lodgelens enrich_listings /data/market --output /data/out/enriched --format parquet
+    python -m lodgelens score_price /data/market --price 120 --neighbourhood "Old Quay" --room-type private
     python -m lodgelens --list
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from functools import partial
 
 from lodgelens import jobs
 
@@ -35,8 +37,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--rows", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--price", type=float, help="score_price: the candidate nightly price")
+    parser.add_argument("--neighbourhood", help="score_price: where the listing is")
+    parser.add_argument("--room-type", help="score_price: pattern for comparable room types")
     args = parser.parse_args(argv)
     registry = available_jobs()
+    if args.price is not None:
+        registry["score_price"] = partial(
+            jobs.score_price, price=args.price, neighbourhood=args.neighbourhood, room_type=args.room_type)
     if args.list:
         print("\n".join(sorted(registry)))
         return 0

@@ -4,7 +4,9 @@ Each job takes a session and the folder of the three Parquet tables
 (``listings.parquet``, ``calendar.parquet``, ``reviews.parquet``) and returns
 a DataFrame.  Jobs that store tables or keep stream state use folders under
 the session's shared checkpoint folder (``spark.checkpoint.dir``), keyed by
-the input folder so that separate datasets never share state.
+the input folder's path: new data in the same folder continues the same
+tables and streams, and separate folders never share state.  A folder may
+hold CSV files (``listings.csv`` and so on) instead of Parquet.
 """
 
 from __future__ import annotations
@@ -45,19 +47,26 @@ def table_file(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Path and format of table ``name``: Parquet, or CSV where only that is there."""
+    path = table_file(data_dir, name)
+    csv = path.removesuffix("parquet") + "csv"
+    return (csv, "csv") if not store.path_exists(spark, path) and store.path_exists(spark, csv) else (path, "parquet")
+
+
 def load_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed raw listings of the folder."""
-    return readers.read_listings(spark, table_file(data_dir, "listings"))
+    return readers.read_listings(spark, *table_source(spark, data_dir, "listings"))
 
 
 def load_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed raw calendar of the folder."""
-    return readers.read_calendar(spark, table_file(data_dir, "calendar"))
+    return readers.read_calendar(spark, *table_source(spark, data_dir, "calendar"))
 
 
 def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw reviews of the folder."""
-    return readers.read_reviews(spark, table_file(data_dir, "reviews"))
+    return readers.read_reviews(spark, *table_source(spark, data_dir, "reviews"))
 
 
 def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,23 +106,14 @@ OVERVIEW_COLUMNS = (
 MODEL_COLUMNS = ("id", "scrape_id", "price", *prediction.NUMERIC_PREDICTORS, *prediction.CATEGORICAL_PREDICTORS)
 
 
-def _source_tag(spark: SparkSession, data_dir: str, *tables: str) -> str:
-    """Short digest of the input folder and its files' sizes and times."""
-    parts = [data_dir.rstrip("/")]
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for t in tables:
-        p = jvm.org.apache.hadoop.fs.Path(table_file(data_dir, t))
-        fs = p.getFileSystem(conf)
-        if fs.exists(p):
-            st = fs.getFileStatus(p)
-            parts.append(f"{t}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
+def _dataset(data_dir: str) -> str:
+    """Short name of an input folder that stays the same as its data grows."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
 def store_dir(spark: SparkSession, data_dir: str) -> str:
     """Store folder for tables written from the given data folder."""
-    return work_dir(spark, "store", _source_tag(spark, data_dir, "listings", "calendar", "reviews"))
+    return work_dir(spark, "store", _dataset(data_dir))
 
 
 def _per_row(df: DataFrame, *columns: str) -> DataFrame:
@@ -141,12 +141,12 @@ def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presence of each required listing column."""
-    return readers.validate_listings(load_listings(spark, data_dir))
+    return readers.validate_listings(readers.as_stored(spark, *table_source(spark, data_dir, "listings")))
 
 
 def parse_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and parsed listing price and cleaning fee."""
-    raw = readers.read_listings_raw(spark, table_file(data_dir, "listings"))
+    raw = readers.read_listings_raw(spark, *table_source(spark, data_dir, "listings"))
     money = parsing.parse_money
     return raw.select(
         "id",
@@ -160,7 +160,7 @@ def parse_money(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and parsed calendar availability flag."""
-    raw = readers.read_calendar_raw(spark, table_file(data_dir, "calendar"))
+    raw = readers.read_calendar_raw(spark, *table_source(spark, data_dir, "calendar"))
     flag = parsing.parse_flag
     return raw.select("listing_id", "date", F.col("available").alias("available_text"), flag("available").alias("available"))
 
@@ -431,7 +431,7 @@ def estimate_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form correlation matrix: one row per ordered feature pair, diagonal included."""
-    return correlation.correlation_matrix(load_enriched(spark, data_dir))
+    return correlation.correlation_matrix(load_enriched(spark, data_dir, correlation.ENRICHED_FEATURES, True))
 
 
 def price_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,7 +461,13 @@ def comparables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def competitive_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score probe prices against their comparable listings."""
-    return positioning.competitive_position(load_enriched(spark, data_dir, positioning.PROBE_KEYS, True))
+    return positioning.competitive_position(load_enriched(spark, data_dir, positioning.PROBE_KEYS))
+
+
+def score_price(spark: SparkSession, data_dir: str, price: float, neighbourhood: str | None, room_type: str | None) -> DataFrame:
+    """Position of one candidate price among the comparable listings of the folder."""
+    probe = spark.createDataFrame([(neighbourhood, room_type, price)], "neighbourhood string, room_type string, price double")
+    return positioning.competitive_position(load_enriched(spark, data_dir, positioning.PROBE_KEYS), probe)
 
 
 def price_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -568,6 +574,11 @@ def listings_by_bedrooms(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbook.listings_by_bedrooms(load_listings(spark, data_dir), load_calendar(spark, data_dir))
 
 
+def listing_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean of guests' scores per listing, to date and against the month before."""
+    return review_ops.listing_rating_trend(load_reviews(spark, data_dir), spark.read.parquet(table_file(data_dir, "review_scores")))
+
+
 # ---------------------------------------------------------------- stored tables and end-to-end runs
 
 
@@ -585,8 +596,9 @@ def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the parsed raw tables, uncleaned, and report rows stored per table."""
+    complete = readers.has_required_columns(readers.as_stored(spark, *table_source(spark, data_dir, "listings")))
     return store.ingest_all(
-        load_listings(spark, data_dir),
+        load_listings(spark, data_dir) if complete else None,
         load_calendar(spark, data_dir),
         load_reviews(spark, data_dir),
         store_dir(spark, data_dir),
@@ -625,30 +637,29 @@ def upsert_listing_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
-def _stream_work(spark: SparkSession, data_dir: str, name: str, *tables: str) -> str:
-    return work_dir(spark, "streams", name, _source_tag(spark, data_dir, *tables))
+def _stream_work(spark: SparkSession, data_dir: str, name: str, table: str) -> str:
+    """Folder of the stream's progress; a new one when files that it has read were replaced since."""
+    return streams.progress_folder(spark, _stream_source(data_dir, table), work_dir(spark, "streams", name, _dataset(data_dir)))
+
+
+def _stream_source(data_dir: str, name: str) -> str:
+    """Pattern that matches the table whether it is one file or a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
 def calendar_stream_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep per-listing occupancy and calendar price current as calendar files arrive."""
-    return streams.calendar_occupancy_stream(
-        spark, data_dir, _stream_work(spark, data_dir, "calendar_occupancy", "calendar"), "calendar.parquet"
-    )
+    work = _stream_work(spark, data_dir, "calendar_occupancy", "calendar")
+    return streams.calendar_occupancy_stream(spark, _stream_source(data_dir, "calendar"), work)
 
 
 def weekly_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sum of calendar price per week over listing-nights, late rows folded in."""
-    return streams.weekly_revenue_stream(
-        spark,
-        data_dir,
-        load_listings(spark, data_dir),
-        _stream_work(spark, data_dir, "weekly_revenue", "calendar", "listings"),
-        "calendar.parquet",
-    )
+    listings, work = load_listings(spark, data_dir), _stream_work(spark, data_dir, "weekly_revenue", "calendar")
+    return streams.weekly_revenue_stream(spark, _stream_source(data_dir, "calendar"), listings, work)
 
 
 def review_stream_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep per-listing review activity current as review files arrive."""
-    return streams.review_activity_stream(
-        spark, data_dir, _stream_work(spark, data_dir, "review_activity", "reviews"), "reviews.parquet"
-    )
+    work = _stream_work(spark, data_dir, "review_activity", "reviews")
+    return streams.review_activity_stream(spark, _stream_source(data_dir, "reviews"), work)

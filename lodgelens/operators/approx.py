@@ -7,7 +7,7 @@ about ``1 / accuracy``) and always returns an input value; HyperLogLog++
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.operators.market import PRICE_PERCENTILES
@@ -18,11 +18,22 @@ PERCENTILE_ACCURACY = 10000
 DISTINCT_RSD = 0.01
 
 
+def _sketched(fraction: float, accuracy: int) -> Column:
+    """Approximate percentile whose rank stays close to the wanted one among tied values.
+
+    The sketch answers with the first value at or above the rank.  When the
+    value a hundredth earlier differs but the one a hundredth later does not,
+    the wanted rank lies at the very start of a run of ties, and the earlier
+    value is the closer one.
+    """
+    around = [max(fraction - 0.01, 0.0), fraction, min(fraction + 0.01, 1.0)]
+    q = F.percentile_approx("price", around, accuracy)
+    return F.when(q[1] == q[2], q[0]).otherwise(q[1])
+
+
 def approx_price_percentiles(df: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
     """One row of approximate price percentiles p25, p50, p75, p90 and p95."""
-    fractions = [p / 100.0 for p in PRICE_PERCENTILES]
-    sketch = df.agg(F.percentile_approx("price", fractions, accuracy).alias("q"))
-    return sketch.select(*[F.col("q")[i].alias(f"p{p}") for i, p in enumerate(PRICE_PERCENTILES)])
+    return df.agg(*[_sketched(p / 100.0, accuracy).alias(f"p{p}") for p in PRICE_PERCENTILES])
 
 
 def approx_neighborhood_medians(df: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
@@ -32,7 +43,7 @@ def approx_neighborhood_medians(df: DataFrame, accuracy: int = PERCENTILE_ACCURA
         .groupBy("neighbourhood")
         .agg(
             F.count(F.lit(1)).alias("listing_count"),
-            F.percentile_approx("price", 0.5, accuracy).alias("approx_median_price"),
+            _sketched(0.5, accuracy).alias("approx_median_price"),
         )
     )
 

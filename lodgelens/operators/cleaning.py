@@ -85,7 +85,8 @@ def remove_outliers(df: DataFrame, column: str = "price", n_std: float = 3.0) ->
 
     Mean and deviation come from one scalar subquery over all non-NULL values.
     Rows with a NULL value are dropped, and when the deviation is undefined (a
-    single value) no row is kept.
+    single value) no row is kept.  Where all values are equal every one is
+    kept, although the mean may be rounded off them.
     """
     value = F.col(column)
     stats = df.select(F.struct(F.avg(value).alias("m"), F.stddev_samp(value).alias("s")).alias("st")).scalar()
@@ -94,7 +95,7 @@ def remove_outliers(df: DataFrame, column: str = "price", n_std: float = 3.0) ->
     m, s = F.col("_outlier_stats.m"), F.col("_outlier_stats.s")
     low = m - F.lit(n_std) * s
     high = m + F.lit(n_std) * s
-    return with_stats.filter(value.isNotNull() & (value >= low) & (value <= high)).drop("_outlier_stats")
+    return with_stats.filter(value.isNotNull() & ((s == 0) | ((value >= low) & (value <= high)))).drop("_outlier_stats")
 
 
 # DuckDB statements of the same cleaning, used by the test suite as cross-checks.

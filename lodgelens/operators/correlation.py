@@ -1,14 +1,14 @@
 """Pairwise Pearson correlation between numeric listing columns.
 
-Each feature pair uses only the rows where both values are present.  Rather
-than one very wide aggregate, every row is unpivoted into one entry per pair
-and a single hash aggregate keyed by the pair computes co-moments with
-partial aggregation (a fixed number of groups, so no skew).  The
-co-moment aggregates are numerically stable and never divide by zero.
+Each feature pair uses only the rows where both values are present.  The
+co-moments of the pairs are plain aggregates, computed for some dozens of
+pairs at a time; they are numerically stable and never divide by zero.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,37 +28,33 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+#: Pairs whose moments one aggregation computes; more make its generated code too long to compile.
+PAIRS_AT_A_TIME = 60
+
+
 def _pairwise(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """Correlation of each listed column pair over rows where both are present.
+    """``(feature_a, feature_b, corr)`` of each column pair over rows where both are present.
 
-    Rows are unpivoted into ``(pair, x, y)`` entries with the ``stack``
-    generator, entries with a missing value are dropped, and one hash
-    aggregate keyed by the pair number computes the co-moments.
+    The moments of up to ``PAIRS_AT_A_TIME`` pairs are plain aggregates of one
+    pass over the rows, which are never multiplied.
     """
-    args = ", ".join(
-        f"{k}, CAST({_quoted(a)} AS DOUBLE), CAST({_quoted(b)} AS DOUBLE)" for k, (a, b) in enumerate(pairs, 1)
-    )
-    long = df.selectExpr(f"stack({len(pairs)}, {args}) AS (pair, x, y)").filter(
-        F.col("x").isNotNull() & F.col("y").isNotNull()
-    )
-    moments = long.groupBy("pair").agg(
-        F.regr_count("y", "x").alias("n"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-        F.regr_sxy("y", "x").alias("sxy"),
-    )
-    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
-    corr = F.when(defined, F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
-    name_a = F.array(*[F.lit(a) for a, _ in pairs])
-    name_b = F.array(*[F.lit(b) for _, b in pairs])
-    # Every pair gets a row, also when no row has both values; both sides
-    # hold one row per pair.
-    frame = df.sparkSession.range(1, len(pairs) + 1).select(F.col("id").cast("int").alias("pair"))
-    return frame.join(F.broadcast(moments), "pair", "left").select(
-        F.element_at(name_a, F.col("pair")).alias("feature_a"),
-        F.element_at(name_b, F.col("pair")).alias("feature_b"),
-        corr.alias("corr"),
-    )
+    schema = "feature_a string, feature_b string, corr double"
+    parts = []
+    for start in range(0, len(pairs), PAIRS_AT_A_TIME):
+        some = pairs[start : start + PAIRS_AT_A_TIME]
+        moments = []
+        for k, (a, b) in enumerate(some):
+            x, y = (F.col(_quoted(c)).cast("double") for c in (a, b))
+            moments += [f(y, x).alias(f"{name}{k}") for name, f in (
+                ("n", F.regr_count), ("sxx", F.regr_sxx), ("syy", F.regr_syy), ("sxy", F.regr_sxy))]
+        row = df.agg(*moments)
+        cells = []
+        for k, (a, b) in enumerate(some):
+            n, sxx, syy, sxy = (F.col(f"{name}{k}") for name in ("n", "sxx", "syy", "sxy"))
+            corr = F.when((n >= 2) & (sxx > 0) & (syy > 0), F.try_divide(sxy, F.sqrt(sxx * syy)))
+            cells.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), corr.alias("corr")))
+        parts.append(row.select(F.inline(F.array(*cells))))
+    return reduce(DataFrame.unionByName, parts) if parts else df.sparkSession.createDataFrame([], schema)
 
 
 def correlation_matrix(df: DataFrame, features: list[str] | None = None) -> DataFrame:

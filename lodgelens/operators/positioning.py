@@ -8,13 +8,11 @@ force a nested-loop join of probes against listings.  Instead:
 * patterns are matched against the *distinct* room types only (a small
   categorical), giving a pattern-to-room-type table;
 * listing rows are reduced to counts per ``(neighbourhood, room_type, price)``;
-* a probe's comparable prices are then "same neighbourhood" plus "matching
-  room type anywhere" minus "matching room type in the same neighbourhood",
-  three equi-joins whose weighted rows are summed per price.
+* a probe's comparable prices are a distribution that all probes of a pattern
+  share, plus the other listings of its neighbourhood.
 
-Counts, means, exact medians (``percentile`` with a frequency) and percentile
-ranks all come from those weighted rows; no probe is ever paired with
-individual listing rows.
+Counts, means, exact medians and percentile ranks all come from those weighted
+rows; no probe is ever paired with individual listing rows or with all prices.
 """
 
 from __future__ import annotations
@@ -24,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.formatting import whole_number_text
 from lodgelens.operators.cleaning import row_keys
+from lodgelens.session import ensure_checkpoint_dir
 
 #: Market position labels by price percentile: upper bounds (inclusive) and labels.
 POSITION_LABELS = (
@@ -229,14 +228,7 @@ def _rank_buckets(low, high):
     )
 
 
-#: Largest number of (probe key, price) rows the direct method may create; beyond it
-#: the rank-window method runs, whose work does not grow with keys times prices.
-FANOUT_LIMIT = 5_000_000
-
-
-def competitive_position(
-    df: DataFrame, probes: DataFrame | None = None, method: str = "auto", fanout_limit: int = FANOUT_LIMIT
-) -> DataFrame:
+def competitive_position(df: DataFrame, probes: DataFrame | None = None) -> DataFrame:
     """Score probe prices against their comparable listings.
 
     Per probe: comparable count, mean and median comparable price, the
@@ -244,118 +236,17 @@ def competitive_position(
     position label and pricing advice.  A probe without comparables gets
     count 0 and an ``error`` text.
 
-    Two exact methods.  ``"fanout"`` sums, per probe key ``(neighbourhood,
-    pattern)``, weighted price rows from three equi-joins (the neighbourhood,
-    every matching room type across the market, minus matching room types
-    inside the neighbourhood); its work grows with keys times distinct
-    prices, which is cheapest for one market.  ``"window"`` splits the
-    comparables into a shared part per pattern and a small local part per
-    key, and finds exact medians with a range join on cumulative ranks, so
-    no key is paired with the whole market.  ``"auto"`` measures the fan-out
-    first (one small aggregate) and takes the direct method only below
-    ``fanout_limit`` rows.
+    Listings are counted per neighbourhood, room type and price once, and the
+    counts are checkpointed, since every part of the plan starts from them.
     """
-    cells = _cells(df)
+    ensure_checkpoint_dir(df.sparkSession)
+    cells = _cells(df).checkpoint()
     probes = probes if probes is not None else cells.select(*PROBE_KEYS)
-    matches = _matches(cells, probes)
-    if method == "auto":
-        method = "fanout" if _fanout_rows(cells, probes, matches) <= fanout_limit else "window"
-    if method == "fanout":
-        return _position_by_fanout(cells, probes, matches)
-    if method == "window":
-        return _position_by_rank_window(cells, probes, matches)
-    raise ValueError("method must be 'auto', 'fanout' or 'window'")
-
-
-def _fanout_rows(cells: DataFrame, probes: DataFrame, matches: DataFrame) -> int:
-    """Rows the direct method would create: per key, distinct prices of its matching room types."""
-    prices = (
-        matches.join(cells.filter(F.col("price").isNotNull()).select("room_type", "price").distinct(), "room_type")
-        .groupBy("pattern")
-        .agg(F.countDistinct("price").alias("prices"))
-    )
-    total = _probe_keys(probes).join(prices, "pattern").agg(F.sum("prices")).first()[0]
-    return int(total or 0)
-
-
-def _position_by_fanout(cells: DataFrame, probes: DataFrame, matches: DataFrame) -> DataFrame:
-    """Direct method: weighted price rows per probe key and price."""
-    counts = _comparable_counts(cells, probes, matches)
-    keys = _probe_keys(probes)
-    priced = cells.filter(F.col("price").isNotNull())
-    by_nb = priced.groupBy("neighbourhood", "price").agg(F.sum("n").alias("n"))
-    by_rt = priced.groupBy("room_type", "price").agg(F.sum("n").alias("n"))
-    by_pattern = matches.join(by_rt, "room_type").groupBy("pattern", "price").agg(F.sum("n").alias("n"))
-    same_nb = keys.join(by_nb, "neighbourhood").select("neighbourhood", "pattern", "price", "n")
-    any_nb = keys.join(by_pattern, "pattern").select("neighbourhood", "pattern", "price", "n")
-    overlap = (
-        keys.join(matches, "pattern")
-        .join(priced, ["neighbourhood", "room_type"])
-        .select("neighbourhood", "pattern", "price", (-F.col("n")).alias("n"))
-    )
-    probe_prices = probes.filter(F.col("price").isNotNull()).select(
-        "neighbourhood", F.col("room_type").alias("pattern"), "price", F.lit(0).cast("bigint").alias("n")
-    )
-    weighted = (
-        same_nb.unionByName(any_nb)
-        .unionByName(overlap)
-        .unionByName(probe_prices)
-        .groupBy("neighbourhood", "pattern", "price")
-        .agg(F.sum("n").alias("n"))
-    )
-    per_key = (
-        weighted.filter(F.col("n") > 0)
-        .groupBy("neighbourhood", "pattern")
-        .agg(
-            F.sum("n").alias("priced"),
-            (F.sum(F.col("price") * F.col("n")) / F.sum("n")).alias("market_avg"),
-            F.percentile(F.col("price"), F.lit(0.5), F.col("n")).alias("market_median"),
-        )
-    )
-    running = (
-        Window.partitionBy("neighbourhood", "pattern")
-        .orderBy("price")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    cumulative = weighted.select("neighbourhood", "pattern", "price", "n", F.sum("n").over(running).alias("le"))
-    c = counts.alias("c")
-    k = per_key.alias("k")
-    r = cumulative.alias("r")
-    same_key = F.col("c.neighbourhood").eqNullSafe(F.col("k.neighbourhood")) & F.col("c.room_type").eqNullSafe(
-        F.col("k.pattern")
-    )
-    same_price = (
-        F.col("c.neighbourhood").eqNullSafe(F.col("r.neighbourhood"))
-        & F.col("c.room_type").eqNullSafe(F.col("r.pattern"))
-        & (F.col("c.price") == F.col("r.price"))
-    )
-    joined = c.join(k, same_key, "left").join(r, same_price, "left")
-    price = F.col("c.price")
-    has = F.col("c.comparable_count") > 0
-    pct = percentile_rank(F.col("r.le") - F.col("r.n"), F.col("r.le"), F.col("k.priced"))
-    avg = F.col("k.market_avg")
-    median = F.col("k.market_median")
-
-    def only(x):
-        return F.when(has, x)
-
-    return joined.select(
-        F.col("c.neighbourhood").alias("neighbourhood"),
-        F.col("c.room_type").alias("room_type"),
-        price.alias("price"),
-        F.col("c.comparable_count").alias("comparable_count"),
-        only(avg).alias("market_avg"),
-        only(median).alias("market_median"),
-        only(pct).alias("price_percentile"),
-        only(F.try_divide(price - avg, avg) * F.lit(100.0)).alias("price_vs_average"),
-        only(position_label_column(pct)).alias("position"),
-        only(recommendation_column(price, median)).alias("recommendation"),
-        F.when(~has, F.lit(NO_COMPARABLES)).alias("error"),
-    )
+    return _position_by_rank_window(cells, probes, _matches(cells, probes))
 
 
 def _position_by_rank_window(cells: DataFrame, probes: DataFrame, matches: DataFrame) -> DataFrame:
-    """Rank-window method: shared and local parts, medians from candidate ranks only."""
+    """Split comparables into a part shared by a pattern and a local one; exact medians from candidate ranks only."""
     counts = _comparable_counts(cells, probes, matches)
     keys = _probe_keys(probes)
     key = ["neighbourhood", "pattern"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Days counted as one month of review activity.
@@ -47,6 +47,27 @@ def add_review_metrics(listings: DataFrame, reviews: DataFrame | None) -> DataFr
     return joined.select(*[listings[c] for c in listings.columns], "review_count", "review_frequency")
 
 
+def listing_rating_trend(reviews: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per listing and month with scored reviews: their number and mean, the mean to date and the change.
+
+    Copies of a review or a score count once; reviews without a date or a
+    score are left out.  ``score_change`` is NULL in a listing's first month.
+    """
+    scored = (
+        reviews.filter("date IS NOT NULL").select("id", "listing_id", "date").dropDuplicates(["id"])
+        .join(scores.filter("score IS NOT NULL").dropDuplicates(["review_id"]), F.col("id") == F.col("review_id"))
+    )
+    months = scored.groupBy("listing_id", F.trunc("date", "month").alias("month")).agg(
+        F.count("*").alias("scored_reviews"), F.sum("score").alias("total"))
+    by_month = Window.partitionBy("listing_id").orderBy("month")
+    mean = F.col("total") / F.col("scored_reviews")
+    return months.select(
+        "listing_id", "month", "scored_reviews", mean.alias("avg_score"),
+        (F.sum("total").over(by_month) / F.sum("scored_reviews").over(by_month)).alias("avg_score_to_date"),
+        (mean - F.lag(mean).over(by_month)).alias("score_change"),
+    )
+
+
 # DuckDB statement over the views of ``lodgelens.plans.enrich.with_views``,
 # used by the test suite to cross-check the Spark operator.
 
@@ -79,3 +100,15 @@ MONTHLY_REVIEW_VOLUME_SQL = """
 SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS reviews,
        count(DISTINCT reviewer_id) AS reviewers, count(DISTINCT listing_id) AS listings
 FROM reviews WHERE date IS NOT NULL GROUP BY 1"""
+
+LISTING_RATING_TREND_SQL = """
+WITH months AS (
+    SELECT r.listing_id, CAST(date_trunc('month', r.date) AS DATE) AS month, count(*) AS scored_reviews, sum(s.score) AS total
+    FROM (SELECT DISTINCT id, listing_id, date FROM reviews WHERE date IS NOT NULL) r
+    JOIN (SELECT DISTINCT review_id, score FROM review_scores WHERE score IS NOT NULL) s ON s.review_id = r.id
+    GROUP BY 1, 2
+)
+SELECT listing_id, month, scored_reviews, total / scored_reviews AS avg_score,
+       sum(total) OVER w / sum(scored_reviews) OVER w AS avg_score_to_date,
+       total / scored_reviews - lag(total / scored_reviews) OVER w AS score_change
+FROM months WINDOW w AS (PARTITION BY listing_id ORDER BY month)"""

@@ -10,7 +10,7 @@ same tables are read with multi-line quoted fields and common null tokens.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,32 +29,50 @@ def _is_missing(exc: AnalysisException) -> bool:
     return (condition() if condition else None) == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(exc)
 
 
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """CSV columns by header name; null tokens are missing in every type, absent columns are NULL.
+
+    Only tables with free text can hold line breaks inside quotes; the others
+    are read line by line, so that Spark can split large files.
+    """
+    free_text = bool({"comments", "description"} & set(schema.names))
+    text = spark.read.options(header=True, multiLine=free_text, escape='"', mode="FAILFAST").csv(path)
+    present = set(text.columns)
+
+    def typed(field: T.StructField) -> Column:
+        if field.name not in present:
+            return F.lit(None).cast(field.dataType).alias(field.name)
+        value = F.col(f"`{field.name}`")
+        value = F.when(~value.isin(*CSV_NULL_TOKENS), value)
+        if isinstance(field.dataType, T.LongType):
+            value = value.cast("decimal(38,6)")  # exporters write whole numbers with gaps as 98101.0
+        return value.cast(field.dataType).alias(field.name)
+
+    return text.select(*map(typed, schema.fields))
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
     """Read ``path`` with ``schema``; an absent path gives an empty typed table."""
     try:
-        if fmt == "parquet":
-            df = spark.read.schema(schema).parquet(path)
-        elif fmt == "csv":
-            df = (
-                spark.read.schema(schema)
-                .option("header", True)
-                .option("multiLine", True)
-                .option("escape", '"')
-                .option("nullValue", "")
-                .option("mode", "FAILFAST")
-                .csv(path)
-            )
-            text = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
-            df = df.withColumns({c: F.when(~F.col(c).isin(*CSV_NULL_TOKENS), F.col(c)) for c in text})
-        else:
-            df = spark.read.format(fmt).schema(schema).load(path)
-        return df
+        if fmt == "csv":
+            return _read_csv(spark, path, schema)
+        return spark.read.format(fmt).schema(schema).load(path)
     except AnalysisException as exc:
         if _is_missing(exc):
             return spark.createDataFrame([], schema)
         raise
 
 
+def as_stored(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The table with the columns that its files have; none for an absent path."""
+    try:
+        return spark.read.format(fmt).option("header", True).load(path)
+    except AnalysisException as exc:
+        if _is_missing(exc):
+            return spark.createDataFrame([], T.StructType([]))
+        raise
+
+
 def read_listings_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Listings exactly as stored, price still money text."""
     return _read(spark, path, schemas.LISTINGS_RAW, fmt)

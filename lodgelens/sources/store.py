@@ -121,6 +121,12 @@ def hadoop_fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    root, fs = hadoop_fs(spark, path)
+    return bool(fs.exists(root))
+
+
 def table_versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
     """Versions under a versioned table folder: ``(number, finished)`` in order."""
     root, fs = hadoop_fs(spark, path)

@@ -11,6 +11,9 @@ There is no watermark: rows that arrive late (out of date order, at the end
 of the file) are folded into their listing or week like any other row, and
 the state kept is one row per key.  Progress (source offsets and state) is
 saved in the checkpoint folder, so a restart resumes where it stopped.
+
+With ``available_now=False`` the jobs return the running query instead of a
+result; ``latest_per_key`` reads the result meanwhile.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from lodgelens import schemas
 from lodgelens.operators.reviews import months_active
@@ -35,7 +39,7 @@ def stream_table(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A streaming read of the Parquet files in ``folder`` matching ``file_glob``."""
+    """A streaming read of the Parquet files in ``folder`` (a path or pattern) matching ``file_glob``."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -81,6 +85,30 @@ def _finished_children(spark: SparkSession, folder: str, prefix: str) -> list[in
     return sorted(out)
 
 
+def progress_folder(spark: SparkSession, source: str, work: str) -> str:
+    """Where the stream over ``source`` (a path or pattern) keeps its progress, under ``work``.
+
+    Files that were added are read on top of what the stream has.  When a file
+    it has read was replaced, its rows are counted already and cannot be taken
+    back, so the stream starts over in a new folder.
+    """
+    root, fs = hadoop_fs(spark, source)
+    found = {}
+    for match in fs.globStatus(root) or []:
+        files = fs.listFiles(match.getPath(), True)
+        while files.hasNext():
+            file = files.next()
+            found[file.getPath().toString()] = f"{file.getLen()} {file.getModificationTime()}"
+    runs = _finished_children(spark, work, "files=")
+    run = runs[-1] if runs else 0
+    seen = dict(spark.read.parquet(f"{work}/files={run}").collect()) if runs else {}
+    if any(found.get(path, stamp) != stamp for path, stamp in seen.items()):
+        run, seen = run + 1, {}
+    if found.items() - seen.items():
+        spark.createDataFrame([*(seen | found).items()], "path string, stamp string").write.mode("overwrite").parquet(f"{work}/files={run}")
+    return f"{work}/run={run}"
+
+
 def latest_per_key(
     spark: SparkSession, output: str, keys: list[str], schema: T.StructType, compact_every: int = 50
 ) -> DataFrame:
@@ -95,7 +123,8 @@ def latest_per_key(
     log_schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     snapshots_dir = output.rstrip("/") + "_snapshots"
 
-    def current() -> tuple[DataFrame, int]:
+    def current() -> tuple[DataFrame, int, int]:
+        """The merged rows, how many batches they took beyond the snapshot, and the last of these."""
         snaps = _finished_children(spark, snapshots_dir, "upto=")
         upto = snaps[-1] if snaps else -1
         batches = [b for b in _finished_children(spark, output, "batch_id=") if b > upto]
@@ -106,19 +135,18 @@ def latest_per_key(
             paths = [f"{output.rstrip('/')}/batch_id={b}" for b in batches]
             parts.append(spark.read.schema(log_schema).option("basePath", output).parquet(*paths))
         if not parts:
-            return spark.createDataFrame([], log_schema), 0
+            return spark.createDataFrame([], log_schema), 0, upto
         log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         newest = F.max_by(F.struct(*fields, "batch_id"), F.col("batch_id"))
         merged = log.groupBy(*keys).agg(newest.alias("r")).select(
             *keys, *[F.col("r")[f].alias(f) for f in fields], F.col("r")["batch_id"].alias("batch_id")
         )
-        return merged, len(batches)
+        return merged, len(batches), max([upto, *batches])
 
-    merged, pending = current()
+    merged, pending, last = current()
     if pending > compact_every:
-        last = _finished_children(spark, output, "batch_id=")[-1]
         merged.write.mode("overwrite").parquet(f"{snapshots_dir}/upto={last}")
-        merged, _ = current()
+        merged, _, _ = current()
     return merged.select(*keys, *fields)
 
 
@@ -141,7 +169,7 @@ def calendar_occupancy_stream(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Keep per-listing occupancy and calendar price current as calendar files arrive.
 
     Returns the current result: one row per listing with ``occupancy_rate``,
@@ -157,7 +185,9 @@ def calendar_occupancy_stream(
         F.count(F.lit(1)).alias("calendar_days"),
     )
     output = f"{work.rstrip('/')}/output"
-    run_update_stream(agg, output, f"{work.rstrip('/')}/checkpoint", available_now)
+    query = run_update_stream(agg, output, f"{work.rstrip('/')}/checkpoint", available_now)
+    if not available_now:
+        return query
     state = latest_per_key(spark, output, ["listing_id"], _OCCUPANCY_STATE)
     return state.select(
         "listing_id",
@@ -179,7 +209,7 @@ def weekly_revenue_stream(
     week_range=WEEK_RANGE,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Running sum of calendar price per week over listing-nights, late rows folded in.
 
     Calendar rows stream in and meet the static listings (one row per id with
@@ -196,7 +226,9 @@ def weekly_revenue_stream(
     joined = cal.join(copies, cal["listing_id"] == copies["id"], "inner")
     agg = joined.groupBy("week_start").agg(F.sum(F.col("price") * F.col("copies")).alias("revenue"))
     output = f"{work.rstrip('/')}/output"
-    run_update_stream(agg, output, f"{work.rstrip('/')}/checkpoint", available_now)
+    query = run_update_stream(agg, output, f"{work.rstrip('/')}/checkpoint", available_now)
+    if not available_now:
+        return query
     return latest_per_key(spark, output, ["week_start"], _WEEK_STATE).orderBy("week_start")
 
 
@@ -217,7 +249,7 @@ def review_activity_stream(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Keep per-listing review activity current as review files arrive."""
     reviews = stream_table(spark, source, schemas.REVIEWS, file_glob, max_files_per_trigger)
     agg = reviews.groupBy("listing_id").agg(
@@ -226,7 +258,9 @@ def review_activity_stream(
         F.max("date").alias("last_review"),
     )
     output = f"{work.rstrip('/')}/output"
-    run_update_stream(agg, output, f"{work.rstrip('/')}/checkpoint", available_now)
+    query = run_update_stream(agg, output, f"{work.rstrip('/')}/checkpoint", available_now)
+    if not available_now:
+        return query
     state = latest_per_key(spark, output, ["listing_id"], _REVIEW_STATE)
     return state.withColumn("months_active", months_active()).withColumn(
         "review_frequency", F.col("review_count") / F.col("months_active")

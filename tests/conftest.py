@@ -32,7 +32,8 @@ def scratch(tmp_path) -> str:
     return str(tmp_path)
 
 
-# A small made-up market for the tests: five listings, ten calendar nights and five reviews.
+# An invented harbour town for the tests: two listings in each of three
+# neighbourhoods, summer nights for one listing, winter nights for another.
 
 LISTING_COLUMNS = (
     "id bigint, name string, host_id bigint, host_name string, neighbourhood string, latitude double, "
@@ -40,26 +41,24 @@ LISTING_COLUMNS = (
     "availability_365 bigint"
 )
 LISTING_ROWS = [
-    (1, "Cozy Studio", 101, "Alice", "Capitol Hill", 47.6253, -122.3222, "Entire home/apt", 150.0, 2, 45, 200),
-    (2, "Downtown Loft", 102, "Bob", "Downtown", 47.6062, -122.3321, "Private room", 75.0, 1, 120, 300),
-    (3, "Family Home", 103, "Charlie", "Ballard", 47.6677, -122.3854, "Entire home/apt", 200.0, 3, 30, 150),
-    (4, "Beach House", 104, "Diana", "West Seattle", 47.5660, -122.3868, "Entire home/apt", 300.0, 2, 15, 100),
-    (5, "Urban Apt", 105, "Eve", "Capitol Hill", 47.6200, -122.3190, "Private room", 85.0, 1, 200, 350),
+    (1, "Loft over the bakery", 11, "Ada", "Mill Lane", 10.1, 20.1, "Entire home/apt", 80.0, 2, 10, 73),
+    (2, "Attic nook", 11, "Ada", "Mill Lane", 10.1, 20.2, "Private room", 40.0, 1, 30, 146),
+    (3, "Boat cabin", 12, "Bo", "Old Quay", 10.2, 20.3, "Entire home/apt", 120.0, 3, 20, 219),
+    (4, "Pilot's room", 13, "Cy", "Old Quay", 10.2, 20.4, "Private room", 60.0, 1, 0, 365),
+    (5, "Walled garden", 14, "Di", "Harbour Row", 10.3, 20.5, "Entire home/apt", 200.0, 2, 40, 0),
+    (6, "Bunk by the stairs", 15, "Eli", "Harbour Row", 10.3, 20.6, "Shared room", 100.0, 5, 5, 292),
 ]
 
 
 def _calendar_rows():
-    flags = [True, False, True, True, False, True, True, True, False, True]
-    start = dt.date(2024, 1, 1)
-    return [
-        (1 if i < 5 else 2, start + dt.timedelta(days=i), flags[i], 150.0 if i < 5 else 75.0) for i in range(10)
-    ]
+    summer = [(1, dt.date(2023, 7, 1 + i), i == 0, 80.0) for i in range(4)]
+    winter = [(3, dt.date(2023, 1, 10 + i), i != 0, 120.0) for i in range(4)]
+    return summer + winter
 
 
 def _review_rows():
-    start = dt.date(2024, 1, 7)
-    ids = [1, 1, 2, 2, 3]
-    return [(ids[i], 1001 + i, start + dt.timedelta(weeks=i), 201 + i, f"guest{i}", "ok") for i in range(5)]
+    days = [(1, dt.date(2022, 5, 1)), (1, dt.date(2022, 5, 20)), (1, dt.date(2022, 6, 30)), (5, dt.date(2022, 8, 8))]
+    return [(listing, 900 + i, day, 70 + i, f"visitor {i}", "fine") for i, (listing, day) in enumerate(days)]
 
 
 @pytest.fixture

@@ -219,10 +219,8 @@ def test_percentile_ranks_across_many_partitions(spark):
         assert r["price_percentile"] == pytest.approx((lt + le + (1 if le > lt else 0)) * 50 / len(values))
 
 
-@pytest.mark.parametrize(
-    "method,bucket", [("window", 1), ("window", 3), ("window", 1024), ("fanout", 1024), ("auto", 1024)]
-)
-def test_competitive_position_matches_brute_force(spark, monkeypatch, method, bucket):
+@pytest.mark.parametrize("bucket", [1, 3, 1024])
+def test_competitive_position_matches_brute_force(spark, monkeypatch, bucket):
     import random
     import re
 
@@ -240,7 +238,7 @@ def test_competitive_position_matches_brute_force(spark, monkeypatch, method, bu
     probes_rows = [("n1", "entire", 40.0), ("n2", "Room", 33.0), ("n9", "shared", 25.0), ("n3", "nothing", 50.0),
                    ("n1", None, 45.0), (None, "Private", 30.0), ("n2", "Entire Home", None)]
     probes = spark.createDataFrame(probes_rows, "neighbourhood string, room_type string, price double")
-    result = positioning.competitive_position(df, probes, method=method)
+    result = positioning.competitive_position(df, probes)
     got = {(r["neighbourhood"], r["room_type"], r["price"]): r for r in result.collect()}
     for nb, pattern, p in probes_rows:
         comp = [r for r in rows if (nb is not None and r[1] == nb)

@@ -1,4 +1,4 @@
-"""Operator results on the five-listing fixture, against values worked out by hand."""
+"""Operator results on the small test market, against values worked out by hand."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgelens.operators import cleaning, correlation, market, neighborhoods, positioning
+from lodgelens.operators.reviews import listing_rating_trend
 from lodgelens.plans.enrich import enrich_listings
 from lodgelens.plans.report import market_report
 
@@ -21,41 +22,30 @@ def approx(x, rel=1e-6):
 
 
 def test_enriched_fixture_values(listings, calendar, reviews):
-    out = enrich_listings(listings, calendar, reviews)
     got = by_id(
-        out,
-        "price_category",
+        enrich_listings(listings, calendar, reviews),
+        "price_category", "log_price", "occupancy_rate", "summer_occupancy", "winter_occupancy",
+        "monthly_revenue_potential", "review_count", "review_frequency", "neighborhood_rank", "price_vs_neighborhood",
         "price_zscore",
-        "log_price",
-        "occupancy_rate",
-        "monthly_revenue_potential",
-        "review_count",
-        "review_frequency",
-        "neighborhood_rank",
-        "price_vs_neighborhood",
     )
+    third, half = 100 / 3, math.sqrt(0.5)
     expected = {
-        1: ("Mid-Range", 0.7071068, 5.0172798, 0.4, 1800.0, 2, 2.0, 3.0, 27.6595745),
-        2: ("Budget", 0.0, 4.3307333, 0.2, 450.0, 2, 2.0, 4.0, 0.0),
-        3: ("Premium", 0.0, 5.3033049, None, None, 1, 1.0, 2.0, 0.0),
-        4: ("Luxury", 0.0, 5.7071103, None, None, None, None, 1.0, 0.0),
-        5: ("Budget", -0.7071068, 4.4543473, None, None, None, None, 3.0, -27.6595745),
+        1: ("Mid-Range", math.log(81), 0.75, 0.75, None, 1800.0, 3, 1.5, 3.0, third, half),
+        2: ("Budget", math.log(41), None, None, None, None, None, None, 3.0, -third, -half),
+        3: ("Luxury", math.log(121), 0.25, None, 0.25, 900.0, None, None, 2.0, third, half),
+        4: ("Budget", math.log(61), None, None, None, None, None, None, 2.0, -third, -half),
+        5: ("Luxury", math.log(201), None, None, None, None, 1, 1.0, 1.0, third, half),
+        6: ("Premium", math.log(101), None, None, None, None, None, None, 1.0, -third, -half),
     }
     assert set(got) == set(expected)
     for k, row in expected.items():
-        for g, e in zip(got[k], row):
-            if isinstance(e, float):
-                assert g == approx(e), (k, got[k])
-            else:
-                assert g == e, (k, got[k])
-    seasons = out.select("summer_occupancy", "winter_occupancy", "occupancy_rate").collect()
-    assert all(r["summer_occupancy"] is None for r in seasons)
-    assert all(r["winter_occupancy"] == r["occupancy_rate"] for r in seasons)
+        for g, e in zip(got[k], row, strict=True):
+            assert g == (approx(e) if isinstance(e, float) else e), (k, got[k])
 
 
 def test_enriched_keeps_row_count_and_column_order(listings, calendar, reviews):
     out = enrich_listings(listings, calendar, reviews)
-    assert out.count() == 5
+    assert out.count() == 6
     tail = out.columns[len(listings.columns):]
     assert tail == [
         "price_per_person", "price_category", "price_zscore", "log_price",
@@ -68,13 +58,13 @@ def test_enriched_keeps_row_count_and_column_order(listings, calendar, reviews):
 
 def test_market_overview_raw_fixture(listings):
     row = market.market_overview(listings).collect()[0]
-    assert row["total_listings"] == 5 and row["total_hosts"] == 5
-    assert row["avg_price"] == approx(162.0)
-    assert row["median_price"] == approx(150.0)
-    assert (row["min_price"], row["max_price"]) == (75.0, 300.0)
-    assert row["top_neighborhood"] == "West Seattle"
+    assert row["total_listings"] == 6 and row["total_hosts"] == 5
+    assert row["avg_price"] == approx(100.0)
+    assert row["median_price"] == approx(90.0)
+    assert (row["min_price"], row["max_price"]) == (40.0, 200.0)
+    assert row["top_neighborhood"] == "Harbour Row"
     assert row["dominant_room_type"] == "Entire home/apt" == row["most_common_room_type"]
-    assert row["avg_occupancy"] == approx(0.397260, rel=1e-5)
+    assert row["avg_occupancy"] == approx(0.5)  # 1095 of 2190 nights are open
     assert row["seasonal_premium"] == 0.0
 
 
@@ -87,63 +77,61 @@ def test_market_overview_empty_input(listings):
 
 def test_price_statistics_fixture(listings):
     row = market.price_statistics(listings).collect()[0]
-    assert row["std"] == approx(92.371532)
-    assert [row[f"p{p}"] for p in (25, 50, 75, 90, 95)] == [approx(v) for v in (85, 150, 200, 260, 280)]
-    assert row["skewness"] == approx(0.827973)
-    assert row["kurtosis"] == approx(-0.149721, rel=1e-5)
+    assert row["std"] == approx(math.sqrt(3200))
+    assert [row[f"p{p}"] for p in (25, 50, 75, 90, 95)] == [approx(v) for v in (65, 90, 115, 160, 180)]
+    assert row["skewness"] == approx(0.3 * 720_000 / 3200**1.5)
+    assert row["kurtosis"] == approx(0.7 * 115_840_000 / 3200**2 - 6.25)
 
 
 def test_top_neighborhoods_fixture(listings):
     rows = neighborhoods.top_neighborhoods(listings, 10).collect()
-    assert [r["neighbourhood"] for r in rows] == ["West Seattle", "Ballard", "Capitol Hill", "Downtown"]
-    capitol = rows[2]
-    assert capitol["avg_price"] == approx(117.5) and capitol["listing_count"] == 2
-    assert capitol["price_std"] == approx(45.961941) and capitol["total_reviews"] == 245
-    assert [r["rank"] for r in rows] == [1.0, 2.0, 3.0, 4.0]
-    assert rows[0]["price_std"] is None and rows[0]["avg_occupancy"] is None
+    assert [r["neighbourhood"] for r in rows] == ["Harbour Row", "Old Quay", "Mill Lane"]
+    assert [r["avg_price"] for r in rows] == [150.0, 90.0, 60.0]
+    assert [r["total_reviews"] for r in rows] == [45, 20, 40]
+    assert rows[0]["price_std"] == approx(math.sqrt(5000)) and rows[0]["listing_count"] == 2
+    assert [r["rank"] for r in rows] == [1.0, 2.0, 3.0]
+    assert rows[0]["avg_occupancy"] is None
 
 
 def test_room_type_summary_fixture(listings):
-    got = {r["room_type"]: r for r in market.room_type_summary(listings).collect()}
-    e = got["Entire home/apt"]
-    assert (e["count"], e["avg_price"], e["median_price"], e["avg_reviews"], e["market_share"]) == (
-        3, approx(216.666667), 200.0, 30.0, approx(60.0))
-    p = got["Private room"]
-    assert (p["count"], p["avg_price"], p["median_price"], p["avg_reviews"], p["market_share"]) == (
-        2, 80.0, 80.0, 160.0, approx(40.0))
+    got = {r["room_type"]: (r["count"], r["avg_price"], r["median_price"], r["avg_reviews"], r["market_share"])
+           for r in market.room_type_summary(listings).collect()}
+    assert got == {
+        "Entire home/apt": (3, approx(400 / 3), 120.0, approx(70 / 3), approx(50.0)),
+        "Private room": (2, 50.0, 50.0, 15.0, approx(100 / 3)),
+        "Shared room": (1, 100.0, 100.0, 5.0, approx(100 / 6)),
+    }
 
 
 def test_price_factors_fixture(listings):
     rows = correlation.price_factors(listings).collect()
-    assert [(r["factor"], round(r["correlation"], 6)) for r in rows] == [
-        ("availability_365", -0.938418),
-        ("number_of_reviews", -0.810749),
-        ("minimum_nights", 0.653438),
-    ]
+    assert [r["factor"] for r in rows] == ["number_of_reviews", "availability_365", "minimum_nights"]
+    expected = (2400 / math.sqrt(1187.5 * 16_000), -20_440 / math.sqrt(93_257.5 * 16_000), 120 / math.sqrt(34 / 3 * 16_000))
+    assert [r["correlation"] for r in rows] == [approx(e) for e in expected]
 
 
 def test_competitive_position_probes(spark, listings):
     probes = spark.createDataFrame(
-        [("Capitol Hill", "Entire Home", 160.0), ("NonExistent", "Unknown", 100.0)],
+        [("Mill Lane", "entire HOME", 90.0), ("Nowhere", "Castle", 100.0)],
         "neighbourhood string, room_type string, price double",
     )
     rows = {r["neighbourhood"]: r for r in positioning.competitive_position(listings, probes).collect()}
-    hit = rows["Capitol Hill"]
+    hit = rows["Mill Lane"]  # comparable prices: 40, 80, 120 and 200
     assert hit["comparable_count"] == 4
-    assert hit["market_avg"] == approx(183.75) and hit["market_median"] == approx(175.0)
+    assert hit["market_avg"] == approx(110.0) and hit["market_median"] == approx(100.0)
     assert hit["price_percentile"] == approx(50.0)
-    assert hit["price_vs_average"] == approx(-12.925170)
+    assert hit["price_vs_average"] == approx(-200 / 11)
     assert hit["position"] == "Below Average"
     assert hit["recommendation"] == "Price is competitive within market range"
     assert hit["error"] is None
-    miss = rows["NonExistent"]
+    miss = rows["Nowhere"]
     assert miss["comparable_count"] == 0 and miss["error"] == "No comparable listings found"
     assert miss["market_avg"] is None and miss["position"] is None and miss["recommendation"] is None
 
 
 def test_comparables_counts(spark, listings):
     probes = spark.createDataFrame(
-        [("Capitol Hill", "Entire Home", 160.0)], "neighbourhood string, room_type string, price double"
+        [("Mill Lane", "entire HOME", 90.0)], "neighbourhood string, room_type string, price double"
     )
     row = positioning.comparables(listings, probes).collect()[0]
     assert (row["same_neighbourhood"], row["pattern_match"], row["comparable_count"]) == (2, 3, 4)
@@ -153,25 +141,42 @@ def test_estimate_revenue_fixture(listings):
     row = market.estimate_revenue(listings.filter("id = 1"), 0.7).collect()[0]
     assert row["occupancy_rate"] == approx(70.0)
     assert [row[c] for c in ("daily_revenue", "weekly_revenue", "monthly_revenue", "annual_revenue")] == [
-        approx(105.0), approx(735.0), approx(3150.0), approx(38325.0)]
+        approx(56.0), approx(392.0), approx(1680.0), approx(20440.0)]
 
 
 def test_remove_outliers_fixture(listings):
     spiked = listings.withColumn("price", F.when(F.col("id") == 1, 10000.0).otherwise(F.col("price")))
+    assert cleaning.remove_outliers(spiked, n_std=2.5).count() == 6
     assert cleaning.remove_outliers(spiked, n_std=2.0).count() == 5
-    assert cleaning.remove_outliers(spiked, n_std=1.5).count() == 4
+
+
+def test_remove_outliers_keeps_equal_prices(spark):
+    same = spark.range(28).selectExpr("id", "CAST(89.99 AS DOUBLE) AS price")
+    assert cleaning.remove_outliers(same).count() == 28
 
 
 def test_market_report_fixture(listings, calendar, reviews):
-    rows = market_report(enrich_listings(listings, calendar, reviews)).collect()
-    got = {(r["section"], r["metric"]): r["value"] for r in rows}
+    enriched = enrich_listings(listings, calendar, reviews)
+    got = {(r["section"], r["metric"]): r["value"] for r in market_report(enriched).collect()}
     assert len(got) == 10
-    assert got[("MARKET OVERVIEW", "Total Listings")] == "5"
-    assert got[("MARKET OVERVIEW", "Average Price")] == "$162.00"
-    assert got[("KEY INSIGHTS", "Top Neighborhood")] == "West Seattle"
-    assert got[("KEY INSIGHTS", "Avg Occupancy Rate")] == "30.0%"
-    assert got[("KEY INSIGHTS", "Seasonal Premium")] == "nan%"
-    assert got[("PRICE RANGE", "Maximum")] == "$300.00"
+    assert got[("MARKET OVERVIEW", "Total Listings")] == "6"
+    assert got[("MARKET OVERVIEW", "Average Price")] == "$100.00"
+    assert got[("KEY INSIGHTS", "Top Neighborhood")] == "Harbour Row"
+    assert got[("KEY INSIGHTS", "Avg Occupancy Rate")] == "50.0%"
+    assert got[("KEY INSIGHTS", "Seasonal Premium")] == "200.0%"
+    assert got[("PRICE RANGE", "Maximum")] == "$200.00"
+    empty = {r["metric"]: r["value"] for r in market_report(enriched.limit(0)).collect()}
+    assert empty["Average Price"] == "$nan" and empty["Avg Occupancy Rate"] == "nan%"
+
+
+def test_rating_trend(spark):
+    reviews = spark.createDataFrame(
+        [(7, 1, "2020-01-05"), (7, 2, "2020-01-20"), (7, 2, "2020-01-20"), (7, 3, "2020-03-01"), (7, 4, None), (8, 5, "2020-01-01")],
+        "listing_id bigint, id bigint, day string").selectExpr("listing_id", "id", "CAST(day AS DATE) AS date")
+    scores = spark.createDataFrame([(1, 5), (2, 2), (2, 2), (3, 4), (4, 1), (5, None), (9, 3)], "review_id bigint, score bigint")
+    rows = listing_rating_trend(reviews, scores).orderBy("month").collect()
+    assert [(r["listing_id"], str(r["month"]), *r[2:]) for r in rows] == [
+        (7, "2020-01-01", 2, 3.5, 3.5, None), (7, "2020-03-01", 1, 4.0, approx(11 / 3), 0.5)]
 
 
 def test_neighborhood_rank_average_ties(spark):

@@ -106,7 +106,7 @@ def test_export_continues_past_a_failing_dataset(spark, listings, calendar, revi
     datasets = (("broken", lambda df: df.select("no_such_column")),) + export.CHART_DATASETS
     rows = {r["name"]: r["row_count"] for r in export.export_chart_data(enriched, scratch, datasets).collect()}
     assert "broken" not in rows
-    assert len(rows) == 9 and rows["price_distribution"] == 50 and rows["neighborhood_prices"] == 4
+    assert len(rows) == 9 and rows["price_distribution"] == 50 and rows["neighborhood_prices"] == 3
 
 
 def test_upsert_is_order_and_batch_independent(spark, data_root, scratch):
