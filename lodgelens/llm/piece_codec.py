@@ -156,7 +156,9 @@ def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array([decode(ids or (), shared.value) for ids in batch.column("piece_ids").to_pylist()], pa.string())
+            column = batch.column("piece_ids")
+            ids, ends = column.values.to_numpy(), column.offsets.to_numpy()
+            texts = pa.array([decode(ids[a:b].tolist(), shared.value) for a, b in zip(ends, ends[1:])], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(decoded, T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))
