@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain
 from math import log
 from typing import NamedTuple
 
@@ -31,12 +30,12 @@ REMEMBERED_WORDS = 300_000
 class Pieces(NamedTuple):
     """A vocabulary: scores by piece, texts by id and the ids of single bytes."""
 
-    known: dict[str, tuple[int, float]]  # beginnings of pieces that are no pieces have the id -1
-    texts: list[str | int]  # a number for a byte, "" for control ids
+    known: dict[str, tuple[int, float]]  # mere beginnings of pieces score minus infinity
+    texts: list[bytes]  # empty for control ids
     byte_ids: list[int]
     longest: int
     unknown: float
-    words_apart: bool  # no piece reaches over the start of a word
+    words_apart: bool  # no piece reaches over the start of a word or a line break
 
 
 def read_pieces(model: str) -> Pieces:
@@ -58,50 +57,46 @@ def read_pieces(model: str) -> Pieces:
     for i, score in scores.items():
         known[names[i]] = (i, score)
         for end in range(1, len(names[i])):
-            known.setdefault(names[i][:end], (-1, 0.0))
-    texts = [int(names[i][3:5], 16) if file.is_byte(i) else "" if special[i] else names[i].replace(SPACE, " ") for i in ids]
+            known.setdefault(names[i][:end], (-1, float("-inf")))
+    texts = [bytes([int(names[i][3:5], 16)]) if file.is_byte(i) else b"" if special[i] else names[i].replace(SPACE, " ").encode() for i in ids]
     byte_ids = [i for i in ids if file.is_byte(i)] or [file.unk_id()] * 256
     return Pieces(known, texts, byte_ids, max(map(len, known)), min(scores.values()) - UNKNOWN_PENALTY,
-                  not any(SPACE in name.lstrip(SPACE) for name in names))
+                  not any(SPACE in name.lstrip(SPACE) or "\n" in name for name in names))
 
 
 def encode_stream(text: str, pieces: Pieces) -> Iterator[int]:
     """Ids of the most probable split of ``text``; of equal ones, that with the longer last piece."""
-    known, longest = pieces.known, pieces.longest
-    score: dict[int, float] = {0: 0.0}
-    back: dict[int, tuple[int, int]] = {}
+    known, unknown, size, low = pieces.known.get, pieces.unknown, len(text), float("-inf")
+    score: dict[int, float] = {0: 0.0}  # of the best path to each boundary still ahead
+    back: dict[int, tuple[int, int]] = {}  # where its last piece starts, and the piece; -1 for an unknown character
     done = 0
-
-    def settle(boundary: int) -> list[int]:
-        """Ids from the last settled boundary to this one."""
-        ids: list[int] = []
-        while boundary > done:
-            start, piece = back[boundary]
-            ids += [piece] if piece >= 0 else [pieces.byte_ids[b] for b in reversed(text[start:boundary].encode())]
-            boundary = start
-        return ids[::-1]
-
-    for start in range(len(text)):
-        here = score.pop(start)
-        for end in range(start + 1, min(len(text), start + longest) + 1):
-            piece, gain = known.get(text[start:end], (None, 0.0))
-            if end == start + 1 and (piece is None or piece < 0 or text[start] == "\0"):
-                if end not in score or here + pieces.unknown > score[end]:
-                    score[end], back[end] = here + pieces.unknown, (start, -1)
-            elif piece is not None and piece >= 0 and (end not in score or here + gain > score[end]):
-                score[end], back[end] = here + gain, (start, piece)
-            if piece is None:
-                break
-        if len(score) == 1 or start - done >= 4 * longest:
+    for start in range(size):
+        here, end = score.pop(start), start + 1
+        found = known(text[start])
+        if (found is None or found[1] == low) and here + unknown > score.get(end, low):
+            score[end], back[end] = here + unknown, (start, -1)
+        while found is not None:
+            total = here + found[1]
+            if total > score.get(end, low):
+                score[end], back[end] = total, (start, found[0])
+            end += 1
+            found = known(text[start:end]) if end <= size else None
+        if len(score) == 1 or start - done >= 4 * pieces.longest:
             ends = set(score)
             while len(ends) > 1:
-                ends.add(back[last][0] if (last := max(ends)) > done else done)
+                last = max(ends)
                 ends.discard(last)
-            boundary = ends.pop()
-            if boundary > done:
-                yield from settle(boundary)
-                back = {end: step for end, step in back.items() if end > boundary}
-                done = boundary
+                ends.add(back[last][0] if last > done else done)
+            boundary = meet = ends.pop()
+            if meet > done:
+                ids: list[int] = []
+                while boundary > done:
+                    begin, piece = back[boundary]
+                    ids += [piece] if piece >= 0 else [pieces.byte_ids[b] for b in reversed(text[begin:boundary].encode())]
+                    boundary = begin
+                yield from reversed(ids)
+                back = {e: step for e, step in back.items() if e > meet} if len(score) > 1 else {}
+                done = meet
 
 
 def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -115,23 +110,26 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(*shared.value)
-        words = re.compile(" *[^ ]+| +" if pieces.words_apart else "(?s).+").findall
+        words = re.compile(" *[^ \n]+|\n| +" if pieces.words_apart else "(?s).+").findall
+
+        literal = [pieces.byte_ids[b] for b in SPACE.encode()]
 
         class Ids(dict):
-            def __missing__(self, word: str) -> list[int]:
+            """Ids of each word as packed 32-bit numbers, found once while remembered."""
+
+            def __missing__(self, word: str) -> bytes:
                 if len(self) >= REMEMBERED_WORDS:
                     self.clear()
-                spelled = [encode_stream(part.replace(" ", SPACE), pieces) for part in word.split(SPACE)]
-                literal = [pieces.byte_ids[b] for b in SPACE.encode()]
-                ids = list(spelled[0])
-                for part in spelled[1:]:
-                    ids += [*literal, *part]
-                self[word] = ids
-                return ids
+                first, *rest = word.split(SPACE)
+                found = list(encode_stream(first.replace(" ", SPACE), pieces))
+                for part in rest:
+                    found += [*literal, *encode_stream(part.replace(" ", SPACE), pieces)]
+                self[word] = packed = np.array(found, np.int32).tobytes()
+                return packed
 
         ids = Ids()
         for batch in batches:
-            found = [np.fromiter(chain.from_iterable(map(ids.__getitem__, words(" " + text))), np.int32) if text else np.empty(0, np.int32)
+            found = [np.frombuffer(b"".join(map(ids.__getitem__, words(" " + text))) if text else b"", np.int32)
                      for text in batch.column("text").to_pylist()]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found) if found else np.empty(0, np.int32)))
@@ -141,13 +139,9 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
     return rows.mapInArrow(encoded, f"id {dict(rows.dtypes)['id']}, text string, piece_ids array<int>")
 
 
-def decode(ids: list[int], texts: list[str | int]) -> str:
+def decode(ids: list[int], texts: list[bytes]) -> str:
     """The text of a list of ids, without the blank before it."""
-    parts = [texts[i] for i in ids]
-    if any(isinstance(p, int) for p in parts):
-        parts = [bytes([p]) if isinstance(p, int) else p.encode() for p in parts]
-        return b"".join(parts).decode("utf-8", "replace").removeprefix(" ")
-    return "".join(parts).removeprefix(" ")
+    return b"".join(map(texts.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
 def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
