@@ -9,13 +9,17 @@ held.
 from __future__ import annotations
 
 import re
+import string
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from math import log
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,19 +27,41 @@ from pyspark.sql import types as T
 SPACE = "▁"  # stands for a blank inside pieces
 #: How much worse than the worst piece an unknown character is.
 UNKNOWN_PENALTY = 10.0
-#: Distinct words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 300_000
+#: Distinct words whose ids a Python worker remembers; the half used last outlives a clean-up.
+REMEMBERED_WORDS = 240_000
 
 
 class Pieces(NamedTuple):
-    """A vocabulary: scores by piece, texts by id and the ids of single bytes."""
+    """A vocabulary: a tree of its pieces, texts by id and the ids of single bytes."""
 
-    known: dict[str, tuple[int, float]]  # mere beginnings of pieces score minus infinity
+    tree: dict[str, list[Any]]  # by character: id (-1 where no piece ends), score, and the tree of longer pieces
     texts: list[bytes]  # empty for control ids
     byte_ids: list[int]
     longest: int
     unknown: float
-    words_apart: bool  # no piece reaches over the start of a word or a line break
+    words: str  # pattern of text parts that no piece reaches across
+
+
+def _tree(scores: dict[str, tuple[int, float]]) -> dict[str, list[Any]]:
+    root: dict[str, list[Any]] = {}
+    for name, found in scores.items():
+        branch = root
+        for letter in name[:-1]:
+            branch = branch.setdefault(letter, [-1, 0.0, {}])[2]
+        branch.setdefault(name[-1], [-1, 0.0, {}])[:2] = found
+    return root
+
+
+def _word_pattern(names: list[str]) -> str:
+    """Words with the blanks before them, and punctuation apart from letters as far as the pieces allow."""
+    if any(SPACE in name.lstrip(SPACE) or "\n" in name for name in names):
+        return "(?s).+"
+    marks, more = set(), set(string.punctuation)
+    while more:  # whatever shares a piece with a mark counts as a mark
+        marks |= more
+        more = {letter for name in names if not marks.isdisjoint(name) for letter in name} - marks - {SPACE}
+    mark = re.escape("".join(sorted(marks)))
+    return f" *[^{mark} \n]+| *[{mark}]+|\n| +"
 
 
 def read_pieces(model: str) -> Pieces:
@@ -53,35 +79,31 @@ def read_pieces(model: str) -> Pieces:
     if all(s == int(s) for s in scores.values()):
         whole = log(len(scores)) + 0.5772
         scores = {i: -log(1 - s) - log(whole) for i, s in scores.items()}
-    known: dict[str, tuple[int, float]] = {}
-    for i, score in scores.items():
-        known[names[i]] = (i, score)
-        for end in range(1, len(names[i])):
-            known.setdefault(names[i][:end], (-1, float("-inf")))
+    known = {names[i]: (i, score) for i, score in scores.items()}
     texts = [bytes([int(names[i][3:5], 16)]) if file.is_byte(i) else b"" if special[i] else names[i].replace(SPACE, " ").encode() for i in ids]
     byte_ids = [i for i in ids if file.is_byte(i)] or [file.unk_id()] * 256
-    return Pieces(known, texts, byte_ids, max(map(len, known)), min(scores.values()) - UNKNOWN_PENALTY,
-                  not any(SPACE in name.lstrip(SPACE) or "\n" in name for name in names))
+    return Pieces(_tree(known), texts, byte_ids, max(map(len, known)), min(scores.values()) - UNKNOWN_PENALTY, _word_pattern(list(known)))
 
 
 def encode_stream(text: str, pieces: Pieces) -> Iterator[int]:
     """Ids of the most probable split of ``text``; of equal ones, that with the longer last piece."""
-    known, unknown, size, low = pieces.known.get, pieces.unknown, len(text), float("-inf")
+    tree, unknown, size, window = pieces.tree, pieces.unknown, len(text), 4 * pieces.longest
     score: dict[int, float] = {0: 0.0}  # of the best path to each boundary still ahead
     back: dict[int, tuple[int, int]] = {}  # where its last piece starts, and the piece; -1 for an unknown character
     done = 0
     for start in range(size):
-        here, end = score.pop(start), start + 1
-        found = known(text[start])
-        if (found is None or found[1] == low) and here + unknown > score.get(end, low):
-            score[end], back[end] = here + unknown, (start, -1)
-        while found is not None:
-            total = here + found[1]
-            if total > score.get(end, low):
-                score[end], back[end] = total, (start, found[0])
+        here, end, branch = score.pop(start), start, tree
+        for letter in text[start : start + pieces.longest]:
+            if letter not in branch:
+                break
+            piece, gain, branch = branch[letter]
             end += 1
-            found = known(text[start:end]) if end <= size else None
-        if len(score) == 1 or start - done >= 4 * pieces.longest:
+            if piece >= 0 and (end not in score or here + gain > score[end]):
+                score[end], back[end] = here + gain, (start, piece)
+        end = start + 1
+        if (text[start] not in tree or tree[text[start]][0] < 0) and (end not in score or here + unknown > score[end]):
+            score[end], back[end] = here + unknown, (start, -1)
+        if end == size or end - done >= window:
             ends = set(score)
             while len(ends) > 1:
                 last = max(ends)
@@ -95,10 +117,40 @@ def encode_stream(text: str, pieces: Pieces) -> Iterator[int]:
                     ids += [piece] if piece >= 0 else [pieces.byte_ids[b] for b in reversed(text[begin:boundary].encode())]
                     boundary = begin
                 yield from reversed(ids)
-                back = {e: step for e, step in back.items() if e > meet} if len(score) > 1 else {}
+                back = {e: step for e, step in back.items() if e > meet}
                 done = meet
 
 
+class _WordIds(dict):
+    """Ids of each word as packed 32-bit numbers, found once while remembered."""
+
+    def __init__(self, pieces: Pieces) -> None:
+        self.pieces = pieces
+        self.words = re.compile(pieces.words).findall
+        self.literal = [pieces.byte_ids[b] for b in SPACE.encode()]
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED_WORDS // 2:
+            self.older = dict(self)
+            self.clear()
+        self[word] = packed = self.older.get(word) or self._search(word)
+        return packed
+
+    def _search(self, word: str) -> bytes:
+        first, *rest = word.split(SPACE)
+        found = array("i", encode_stream(first.replace(" ", SPACE), self.pieces))
+        for part in rest:
+            found.extend([*self.literal, *encode_stream(part.replace(" ", SPACE), self.pieces)])
+        return found.tobytes()
+
+
+@lru_cache(maxsize=1)
+def _word_ids(shared: Broadcast) -> _WordIds:
+    """The words that this Python worker remembers, from one task to the next."""
+    return _WordIds(Pieces(*shared.value))
+
+
 def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, text, piece_ids)`` for every row.
 
@@ -109,27 +161,9 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
     shared = docs.sparkSession.sparkContext.broadcast(tuple(read_pieces(model)))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(*shared.value)
-        words = re.compile(" *[^ \n]+|\n| +" if pieces.words_apart else "(?s).+").findall
-
-        literal = [pieces.byte_ids[b] for b in SPACE.encode()]
-
-        class Ids(dict):
-            """Ids of each word as packed 32-bit numbers, found once while remembered."""
-
-            def __missing__(self, word: str) -> bytes:
-                if len(self) >= REMEMBERED_WORDS:
-                    self.clear()
-                first, *rest = word.split(SPACE)
-                found = list(encode_stream(first.replace(" ", SPACE), pieces))
-                for part in rest:
-                    found += [*literal, *encode_stream(part.replace(" ", SPACE), pieces)]
-                self[word] = packed = np.array(found, np.int32).tobytes()
-                return packed
-
-        ids = Ids()
+        ids = _word_ids(shared)
         for batch in batches:
-            found = [np.frombuffer(b"".join(map(ids.__getitem__, words(" " + text))) if text else b"", np.int32)
+            found = [np.frombuffer(b"".join(map(ids.__getitem__, ids.words(" " + text))) if text else b"", np.int32)
                      for text in batch.column("text").to_pylist()]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found) if found else np.empty(0, np.int32)))
