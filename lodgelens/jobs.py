@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from lodgelens import schemas
 from lodgelens.functions import parsing
 from lodgelens.operators import (
+    amenities,
     approx,
     charts,
     cleaning,
     correlation,
+    gaps,
     market,
     neighborhoods,
     occupancy,
@@ -33,7 +35,7 @@ from lodgelens.operators import (
     scrapes,
     workbook,
 )
-from lodgelens.plans import current_listings, dashboard, enrich, export, market_run, report
+from lodgelens.plans import current_listings, dashboard, enrich, export, market_run, report, vetting
 from lodgelens.session import ensure_checkpoint_dir, work_dir
 from lodgelens.sources import readers, store
 from lodgelens.streaming import aggregates as streams
@@ -416,6 +418,16 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return scrapes.price_changes(load_listings(spark, data_dir))
 
 
+def amenity_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per amenity: listings with it, their mean price and its premium among like listings."""
+    return amenities.amenity_price_premium(load_clean(spark, data_dir))
+
+
+def stranded_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps of open nights shorter than the listing's minimum stay, with the revenue at stake."""
+    return gaps.stranded_nights(load_listings(spark, data_dir), load_calendar(spark, data_dir))
+
+
 def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows ``(section, metric, value)`` of the market report, all text."""
     return report.market_report(load_enriched(spark, data_dir, OVERVIEW_COLUMNS, True))
@@ -605,6 +617,16 @@ def ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vet_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the raw tables into accepted and quarantined rows and report how many rows break which rule."""
+    return vetting.vet_market_data(
+        readers.read_listings_raw(spark, *table_source(spark, data_dir, "listings")),
+        readers.read_calendar_raw(spark, *table_source(spark, data_dir, "calendar")),
+        load_reviews(spark, data_dir),
+        store_dir(spark, data_dir),
+    )
+
+
 def run_market_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich listings, then store the enriched table, the market overview and the top neighbourhoods."""
     return market_run.run_market_analysis(

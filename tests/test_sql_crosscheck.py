@@ -12,9 +12,11 @@ import pytest
 
 from lodgelens import jobs
 from lodgelens.operators import (
+    amenities,
     charts,
     cleaning,
     correlation,
+    gaps,
     market,
     neighborhoods,
     occupancy,
@@ -24,7 +26,7 @@ from lodgelens.operators import (
     scrapes,
     workbook,
 )
-from lodgelens.plans import dashboard, enrich, market_run, report
+from lodgelens.plans import dashboard, enrich, market_run, report, vetting
 from lodgelens.plans.enrich import with_views
 from lodgelens.sources import readers, store
 from tests.frames import assert_same_rows, duckdb_connection
@@ -49,10 +51,13 @@ COMPLETE = {
     "add_neighborhood_rankings": enrich.ADD_NEIGHBORHOOD_RANKINGS_SQL,
     "write_table": store.WRITE_TABLE_SQL,
     "read_table": readers.READ_LISTINGS_SQL,
+    "vet_market_data": vetting.VET_MARKET_DATA_SQL,
     "ingest_all": store.INGEST_ALL_SQL,
 }
 
 OVER_VIEWS = {
+    "amenity_price_premium": amenities.AMENITY_PRICE_PREMIUM_SQL,
+    "stranded_nights": gaps.STRANDED_NIGHTS_SQL,
     "price_per_person": price.PRICE_PER_PERSON_SQL,
     "log_price": price.LOG_PRICE_SQL,
     "price_category": price.PRICE_CATEGORY_SQL,
