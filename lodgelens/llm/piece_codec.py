@@ -29,6 +29,8 @@ SPACE = "▁"  # stands for a blank inside pieces
 UNKNOWN_PENALTY = 10.0
 #: Distinct words whose ids a Python worker remembers; the half used last outlives a clean-up.
 REMEMBERED_WORDS = 240_000
+#: Rows that a Python worker encodes at a time.
+BATCH_ROWS = 500
 
 
 class Pieces(NamedTuple):
@@ -151,6 +153,17 @@ def _word_ids(shared: Broadcast) -> _WordIds:
     return _WordIds(Pieces(*shared.value))
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    """``(id, text, piece_ids)``, in batches of ``BATCH_ROWS`` at most."""
+    ids = _word_ids(shared)
+    for batch in (whole.slice(i, BATCH_ROWS) for whole in batches for i in range(0, len(whole), BATCH_ROWS)):
+        found = [np.frombuffer(b"".join(map(ids.__getitem__, ids.words(" " + text))) if text else b"", np.int32)
+                 for text in batch.column("text").to_pylist()]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text"), lists], names=["id", "text", "piece_ids"])
+
+
 def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, text, piece_ids)`` for every row.
 
@@ -159,18 +172,8 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
     that decoding gives back every text exactly.  Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(read_pieces(model)))
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = _word_ids(shared)
-        for batch in batches:
-            found = [np.frombuffer(b"".join(map(ids.__getitem__, ids.words(" " + text))) if text else b"", np.int32)
-                     for text in batch.column("text").to_pylist()]
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found) if found else np.empty(0, np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text"), lists], names=["id", "text", "piece_ids"])
-
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(encoded, f"id {dict(rows.dtypes)['id']}, text string, piece_ids array<int>")
+    return rows.mapInArrow(lambda batches: _encoded(batches, shared), f"id {dict(rows.dtypes)['id']}, text string, piece_ids array<int>")
 
 
 def decode(ids: list[int], texts: list[bytes]) -> str:
@@ -178,15 +181,38 @@ def decode(ids: list[int], texts: list[bytes]) -> str:
     return b"".join(map(texts.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
+def _decoded(column: pa.ListArray, texts: list[bytes]) -> list[str]:
+    """The texts of an Arrow column of ids."""
+    ids, ends = column.values.to_numpy(), column.offsets.to_numpy()
+    return [decode(ids[a:b].tolist(), texts) for a, b in zip(ends, ends[1:])]
+
+
 def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
     """``encoded`` with the column ``decoded``: the text of ``piece_ids``, empty for none."""
     shared = encoded.sparkSession.sparkContext.broadcast(read_pieces(model).texts)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column("piece_ids")
-            ids, ends = column.values.to_numpy(), column.offsets.to_numpy()
-            texts = pa.array([decode(ids[a:b].tolist(), shared.value) for a, b in zip(ends, ends[1:])], pa.string())
+            texts = pa.array(_decoded(batch.column("piece_ids"), shared.value), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(decoded, T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))
+
+
+def encode_and_verify(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id, piece_ids, exact)``: ids as ``encode_documents`` gives them, and whether they decode to the text.
+
+    Each batch is decoded where it was encoded, so a task needs one Python
+    worker and no text travels back to Spark.  A NULL text counts as empty.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(read_pieces(model)))
+
+    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _encoded(batches, shared):
+            decoded = _decoded(batch.column("piece_ids"), _word_ids(shared).pieces.texts)
+            exact = [a == (b or "") for a, b in zip(decoded, batch.column("text").to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("piece_ids"), pa.array(exact, pa.bool_())], names=["id", "piece_ids", "exact"])
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(verified, f"id {dict(rows.dtypes)['id']}, piece_ids array<int>, exact boolean")

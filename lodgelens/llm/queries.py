@@ -96,10 +96,8 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_pieces(docs: DataFrame) -> DataFrame:
     """Ids of the documents' texts, decoded again as a check."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    both = piece_codec.decode_documents(piece_codec.encode_documents(docs, model), model)
-    exact = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return both.select(F.col("id").alias("doc_id"), F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", exact.alias("exact"))
+    encoded = piece_codec.encode_and_verify(docs, tokenizer_file("piece_bpe_32k.model"))
+    return encoded.select(F.col("id").alias("doc_id"), F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "exact")
 
 
 def byte_pair_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,8 @@ def test_pieces_decode_to_the_text(texts):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     both = piece_codec.decode_documents(piece_codec.encode_documents(texts, model), model)
     assert {r["id"]: r["decoded"] for r in both.collect()} == {i: t or "" for i, t in enumerate(TEXTS)}
+    checked = piece_codec.encode_and_verify(texts, model).collect()
+    assert {r["id"]: (r["piece_ids"], r["exact"]) for r in checked} == {r["id"]: (r["piece_ids"], True) for r in both.collect()}
 
 
 def unigram_model(path):
