@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.llm.shrinkage import beta_prior
-from lodgelens.llm.tables import let, rows_with_ids, stored
+from lodgelens.llm.tables import let, stored
 
 #: Words are runs of anything but ASCII white space.
 SPACE = r"[\x20\x09-\x0D]"
@@ -114,7 +114,11 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
 
 
-def keep_sound_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """The documents that pass, with all their columns."""
-    judged = stored(apply_quality_rules(docs, id_col, text_col, host_col).filter("kept").select("id").distinct(), "sound")
-    return rows_with_ids(docs, id_col, judged)
+def keep_sound_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:
+    """The documents that pass, with all their columns; each row is judged by itself.
+
+    Whole rows are stored with their measures, so that only the short table of
+    hosts is joined and no text is shuffled.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), F.col(host_col).alias("host"))
+    return apply_quality_rules(rows, "row", "text", "host").filter("kept").select("id.*")

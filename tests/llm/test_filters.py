@@ -49,6 +49,8 @@ def test_a_bad_host_loses_its_sound_documents(spark):
     assert judged.count() == len(rows)
     assert got == {("bad", False): False, ("bad", True): False, ("good", False): True, ("good", True): False, (None, False): True}
     assert host_rules.keep_sound_documents(documents(spark, rows)).count() == 199 + 3
+    mixed = documents(spark, [(1, "too short", "s", "en"), (1, sound, "s", "en")]).withColumn("kept", F.lit("clash"))
+    assert [tuple(r) for r in host_rules.keep_sound_documents(mixed).collect()] == [(1, sound, "s", "en", "clash")]
 
 
 def test_empty_tables(spark):
@@ -67,6 +69,9 @@ def test_quality_on_held_out_labels(spark, data_root):
     right = held_out.agg(F.avg((F.col("kept") == (labels["quality"] == 1)).cast("double"))).first()[0]
     assert right > 0.95
     assert judged.count() == docs.count()
+    kept = site_quality.keep_good_documents(docs, labels.filter("doc_id % 2 = 0"))
+    assert kept.columns == docs.columns
+    assert sorted(r[0] for r in kept.select("doc_id").collect()) == sorted(r[0] for r in judged.filter("kept").select("id").collect())
 
 
 def test_without_both_labels_everything_stays(spark):
