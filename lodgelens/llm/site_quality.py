@@ -8,15 +8,14 @@ together decide.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lodgelens.llm.shrinkage import beta_prior
-from lodgelens.llm.tables import rows_with_ids, stored, utf8
+from lodgelens.llm.tables import stored, utf8
 
 #: Labelled documents that the model is fitted on at most; an even sample by hash of the id.
 TRAINING_DOCUMENTS = 20_000
@@ -40,10 +39,9 @@ def style(text: bytes | None) -> list[float]:
     ]
 
 
-def _styles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        styles = pa.array([style(text) for text in utf8(batch.column("text"))], pa.list_(pa.float32()))
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "site", "section")), styles], names=["id", "site", "section", "style"])
+@F.arrow_udf(T.ArrayType(T.FloatType()))
+def _style(texts: pa.Array) -> pa.Array:
+    return pa.array([style(text) for text in utf8(texts)], pa.list_(pa.float32()))
 
 
 def fit_logistic(x: np.ndarray, good: np.ndarray, penalty: float = 1.0) -> np.ndarray:
@@ -76,50 +74,72 @@ def _evidence(styled: DataFrame, labels: DataFrame, id_col: str, label_col: str)
     return F.greatest(F.lit(-MOST_EVIDENCE), F.least(F.lit(MOST_EVIDENCE), odds))
 
 
-def classify_quality(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
-    section_col: str = "lang", label_col: str = "quality",
-) -> DataFrame:
-    """``(id, site, section, evidence, site_rate, section_rate, quality, kept)`` for every document.
+def _odds(p: Column) -> Column:
+    return F.greatest(F.lit(-MOST_PRIOR), F.least(F.lit(MOST_PRIOR), F.log(p / (1 - p))))
 
-    ``labels`` holds ids and 0/1 labels of some documents; at most
-    ``TRAINING_DOCUMENTS`` of them fit the model.  ``quality`` is the posterior
-    probability of a good document and ``kept`` marks those at 0.5 or more.
-    Documents without site or section share those of the others without one.  Without
-    labels of both kinds every document is kept.  NULL texts count as empty;
-    other columns are ignored.
-    """
-    def odds(p: Column) -> Column:
-        return F.greatest(F.lit(-MOST_PRIOR), F.least(F.lit(MOST_PRIOR), F.log(p / (1 - p))))
 
+def _site_rates(scored: DataFrame) -> DataFrame:
+    """``(_site, _section, site_rate, section_rate)``: shares of good documents, shrunk level by level."""
     def share(rate: Column, prior: Column, weight: Column) -> Column:
         return (rate * F.col("n") + prior * weight) / (F.col("n") + weight)
 
-    rows = docs.select(
-        F.col(id_col).alias("id"), F.col(site_col).cast("string").alias("site"),
-        F.col(section_col).cast("string").alias("section"), F.col(text_col).alias("text"))
-    kind = dict(rows.dtypes)["id"]
-    styled = stored(rows.mapInArrow(_styles, f"id {kind}, site string, section string, style array<float>"), "styles")
-    scored = stored(styled.withColumn("evidence", _evidence(styled, labels, id_col, label_col)).drop("style"), "evidence")
-
     chance = 1 / (1 + F.exp(-F.col("evidence")))
     sections = stored(scored.groupBy("site", "section").agg(F.count("*").alias("n"), F.sum(chance).alias("good")), "sections")
     sites = sections.groupBy("site").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     sites = sites.withColumn("_prior", beta_prior(sites, "n", "good"))
     sites = sites.select(F.col("site").alias("_site"), share(F.col("good") / F.col("n"), F.col("_prior.rate"), F.col("_prior.weight")).alias("site_rate"))
     sections = sections.withColumn("_prior", beta_prior(sections, "n", "good")).join(sites, F.col("site").eqNullSafe(F.col("_site")))
-    rates = stored(sections.select(
+    return stored(sections.select(
         F.col("site").alias("_site"), F.col("section").alias("_section"), "site_rate",
         share(F.col("good") / F.col("n"), F.col("site_rate"), F.col("_prior.weight")).alias("section_rate")), "rates")
+
+
+def _judged(scored: DataFrame, rates: DataFrame) -> DataFrame:
+    """``scored`` with the rates of its sites and sections, ``quality`` and ``kept``."""
     same = F.col("site").eqNullSafe(F.col("_site")) & F.col("section").eqNullSafe(F.col("_section"))
-    quality = 1 / (1 + F.exp(-F.col("evidence") - odds(F.col("section_rate"))))
+    quality = 1 / (1 + F.exp(-F.col("evidence") - _odds(F.col("section_rate"))))
     return (
         scored.join(rates, same, "left").drop("_site", "_section").withColumn("quality", quality)
         .withColumn("kept", (F.col("quality") >= 0.5) | (F.col("evidence") == 0))
     )
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", **columns: str) -> DataFrame:
-    """The documents classified as good, with all their columns."""
-    good = stored(classify_quality(docs, labels, id_col, **columns).filter("kept").select("id").distinct(), "good")
-    return rows_with_ids(docs, id_col, good)
+def _styled(docs: DataFrame, id_col: Column, text_col: str, site_col: str, section_col: str) -> DataFrame:
+    return docs.select(
+        id_col.alias("id"), F.col(site_col).cast("string").alias("site"), F.col(section_col).cast("string").alias("section"),
+        _style(F.col(text_col)).alias("style"))
+
+
+def classify_quality(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
+    section_col: str = "lang", label_col: str = "quality",
+) -> DataFrame:
+    """``(id, site, section, evidence, site_rate, section_rate, quality, kept)`` for every document.
+
+    ``labels`` holds ids and 0/1 labels of some documents; at most
+    ``TRAINING_DOCUMENTS`` of them fit the model.  ``quality`` is the posterior
+    probability of a good document and ``kept`` marks those at 0.5 or more.
+    Documents without site or section share those of the others without one.  Without
+    labels of both kinds every document is kept.  NULL texts count as empty;
+    other columns are ignored.
+    """
+    styled = stored(_styled(docs, F.col(id_col), text_col, site_col, section_col), "styles")
+    scored = stored(styled.withColumn("evidence", _evidence(styled, labels, id_col, label_col)).drop("style"), "evidence")
+    return _judged(scored, _site_rates(scored))
+
+
+def keep_good_documents(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
+    section_col: str = "lang", label_col: str = "quality",
+) -> DataFrame:
+    """The documents classified as good, with all their columns; each row is judged by itself.
+
+    The style of a text is cheap to measure, so a second pass measures it again
+    beside the whole row.  Only the short table of rates is joined, and no text
+    is shuffled.
+    """
+    styled = stored(_styled(docs, F.col(id_col), text_col, site_col, section_col), "styles")
+    evidence = _evidence(styled, labels, id_col, label_col)
+    rates = _site_rates(styled.withColumn("evidence", evidence))
+    rows = _styled(docs, F.struct("*"), text_col, site_col, section_col).withColumn("evidence", evidence)
+    return _judged(rows, rates).filter("kept").select("id.*")
