@@ -677,7 +677,7 @@ def calendar_stream_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sum of calendar price per week over listing-nights, late rows folded in."""
-    listings, work = load_listings(spark, data_dir), _stream_work(spark, data_dir, "weekly_revenue", "calendar")
+    listings, work = load_listings(spark, data_dir), _stream_work(spark, data_dir, "listing_weeks", "calendar")
     return streams.weekly_revenue_stream(spark, _stream_source(data_dir, "calendar"), listings, work)
 
 

@@ -13,7 +13,7 @@ the state kept is one row per key.  Progress (source offsets and state) is
 saved in the checkpoint folder, so a restart resumes where it stopped.
 
 With ``available_now=False`` the jobs return the running query instead of a
-result; ``latest_per_key`` reads the result meanwhile.
+result; ``latest_per_key`` reads the sums and counts so far meanwhile.
 """
 
 from __future__ import annotations
@@ -197,7 +197,13 @@ def calendar_occupancy_stream(
     )
 
 
-_WEEK_STATE = T.StructType([T.StructField("week_start", T.DateType()), T.StructField("revenue", T.DoubleType())])
+_WEEK_STATE = T.StructType(
+    [
+        T.StructField("listing_id", T.LongType()),
+        T.StructField("week_start", T.DateType()),
+        T.StructField("revenue", T.DoubleType()),
+    ]
+)
 
 
 def weekly_revenue_stream(
@@ -212,8 +218,10 @@ def weekly_revenue_stream(
 ) -> DataFrame | StreamingQuery:
     """Running sum of calendar price per week over listing-nights, late rows folded in.
 
-    Calendar rows stream in and meet the static listings (one row per id with
-    its number of stored rows, so a listing stored twice counts twice).
+    The stream keeps one sum per listing and week, whether the listing is known
+    or not.  These sums meet ``listings`` (one row per id with its number of
+    stored rows, so a listing stored twice counts twice) when the result is
+    read, so listings may be added, repeated or removed between runs.
     """
     first, last = week_range
     last_night = (dt.date.fromisoformat(last) + dt.timedelta(days=6)).isoformat()
@@ -222,14 +230,15 @@ def weekly_revenue_stream(
     cal = cal.withColumn("week_start", week_start()).filter(
         F.col("week_start").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
     )
-    copies = listings.groupBy("id").agg(F.count(F.lit(1)).alias("copies"))
-    joined = cal.join(copies, cal["listing_id"] == copies["id"], "inner")
-    agg = joined.groupBy("week_start").agg(F.sum(F.col("price") * F.col("copies")).alias("revenue"))
+    agg = cal.groupBy("listing_id", "week_start").agg(F.sum("price").alias("revenue"))
     output = f"{work.rstrip('/')}/output"
     query = run_update_stream(agg, output, f"{work.rstrip('/')}/checkpoint", available_now)
     if not available_now:
         return query
-    return latest_per_key(spark, output, ["week_start"], _WEEK_STATE).orderBy("week_start")
+    state = latest_per_key(spark, output, ["listing_id", "week_start"], _WEEK_STATE)
+    copies = listings.groupBy("id").agg(F.count(F.lit(1)).alias("copies"))
+    joined = state.join(copies, state["listing_id"] == copies["id"], "inner")
+    return joined.groupBy("week_start").agg(F.sum(F.col("revenue") * F.col("copies")).alias("revenue")).orderBy("week_start")
 
 
 _REVIEW_STATE = T.StructType(

@@ -63,6 +63,17 @@ def test_streams_equal_batch_and_take_late_files(spark, raw, scratch, parts):
             assert_same_rows(stream(spark, scratch).toPandas(), batch.toPandas(), rel=1e-9, abs_=1e-6)
 
 
+def test_weekly_revenue_stream_follows_the_listings(spark, raw, scratch):
+    table = f"{scratch}/listings.parquet"
+    raw["calendar"].write.parquet(f"{scratch}/calendar.parquet")
+    raw["listings"].filter("id % 2 = 0").write.parquet(table)
+    jobs.weekly_revenue_stream(spark, scratch).collect()
+    raw["listings"].filter("id % 3 > 0").write.mode("append").parquet(table)
+    spark.catalog.refreshByPath(table)
+    expected = jobs.weekly_revenue(spark, scratch).toPandas()
+    assert_same_rows(jobs.weekly_revenue_stream(spark, scratch).toPandas(), expected, rel=1e-9, abs_=1e-6)
+
+
 def test_stream_starts_over_when_its_files_are_replaced(spark, raw, scratch):
     table = f"{scratch}/reviews.parquet"
     raw["reviews"].coalesce(1).write.parquet(f"{scratch}/staged")
