@@ -17,12 +17,12 @@ from lodgelens import jobs
 
 
 def available_jobs() -> dict:
-    """Jobs of :mod:`lodgelens.jobs` that take ``(spark, data_dir)``."""
+    """Jobs of :mod:`lodgelens.jobs` that need ``(spark, data_dir)`` only."""
     out = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if fn.__module__ != jobs.__name__ or name.startswith(("_", "load_")):
             continue
-        params = list(inspect.signature(fn).parameters)
+        params = [p.name for p in inspect.signature(fn).parameters.values() if p.default is p.empty]
         if params == ["spark", "data_dir"] and name != "store_dir":
             out[name] = fn
     return out

@@ -659,9 +659,10 @@ def upsert_listing_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
-def _stream_work(spark: SparkSession, data_dir: str, name: str, table: str) -> str:
-    """Folder of the stream's progress; a new one when files that it has read were replaced since."""
-    return streams.progress_folder(spark, _stream_source(data_dir, table), work_dir(spark, "streams", name, _dataset(data_dir)))
+def _stream_work(spark: SparkSession, data_dir: str, name: str, table: str, keep_removed: bool) -> str:
+    """Folder of the stream's progress; a new one when files that it has read were replaced or removed since."""
+    work = work_dir(spark, "streams", name, _dataset(data_dir))
+    return streams.progress_folder(spark, _stream_source(data_dir, table), work, keep_removed)
 
 
 def _stream_source(data_dir: str, name: str) -> str:
@@ -669,19 +670,20 @@ def _stream_source(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
-def calendar_stream_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_stream_occupancy(spark: SparkSession, data_dir: str, keep_removed: bool = False) -> DataFrame:
     """Keep per-listing occupancy and calendar price current as calendar files arrive."""
-    work = _stream_work(spark, data_dir, "calendar_occupancy", "calendar")
+    work = _stream_work(spark, data_dir, "calendar_occupancy", "calendar", keep_removed)
     return streams.calendar_occupancy_stream(spark, _stream_source(data_dir, "calendar"), work)
 
 
-def weekly_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_revenue_stream(spark: SparkSession, data_dir: str, keep_removed: bool = False) -> DataFrame:
     """Running sum of calendar price per week over listing-nights, late rows folded in."""
-    listings, work = load_listings(spark, data_dir), _stream_work(spark, data_dir, "listing_weeks", "calendar")
+    listings = load_listings(spark, data_dir)
+    work = _stream_work(spark, data_dir, "listing_weeks", "calendar", keep_removed)
     return streams.weekly_revenue_stream(spark, _stream_source(data_dir, "calendar"), listings, work)
 
 
-def review_stream_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_stream_activity(spark: SparkSession, data_dir: str, keep_removed: bool = False) -> DataFrame:
     """Keep per-listing review activity current as review files arrive."""
-    work = _stream_work(spark, data_dir, "review_activity", "reviews")
+    work = _stream_work(spark, data_dir, "review_activity", "reviews", keep_removed)
     return streams.review_activity_stream(spark, _stream_source(data_dir, "reviews"), work)

@@ -85,24 +85,33 @@ def _finished_children(spark: SparkSession, folder: str, prefix: str) -> list[in
     return sorted(out)
 
 
-def progress_folder(spark: SparkSession, source: str, work: str) -> str:
+def _is_hidden(path: str) -> bool:
+    """Whether Spark's readers pass over the file: markers such as ``_SUCCESS`` and unfinished writes."""
+    return any(part.startswith((".", "_")) and "=" not in part for part in path.split("/"))
+
+
+def progress_folder(spark: SparkSession, source: str, work: str, keep_removed: bool = False) -> str:
     """Where the stream over ``source`` (a path or pattern) keeps its progress, under ``work``.
 
     Files that were added are read on top of what the stream has.  When a file
-    it has read was replaced, its rows are counted already and cannot be taken
-    back, so the stream starts over in a new folder.
+    it has read was replaced or removed, its rows are counted already and
+    cannot be taken back, so the stream starts over in a new folder.  With
+    ``keep_removed`` the rows of removed files stay counted, for tables whose
+    older files are archived elsewhere.
     """
     root, fs = hadoop_fs(spark, source)
     found = {}
     for match in fs.globStatus(root) or []:
-        files = fs.listFiles(match.getPath(), True)
+        top, files = match.getPath().toString(), fs.listFiles(match.getPath(), True)
         while files.hasNext():
             file = files.next()
-            found[file.getPath().toString()] = f"{file.getLen()} {file.getModificationTime()}"
+            path = file.getPath().toString()
+            if not _is_hidden(path.removeprefix(top)):
+                found[path] = f"{file.getLen()} {file.getModificationTime()}"
     runs = _finished_children(spark, work, "files=")
     run = runs[-1] if runs else 0
     seen = dict(spark.read.parquet(f"{work}/files={run}").collect()) if runs else {}
-    if any(found.get(path, stamp) != stamp for path, stamp in seen.items()):
+    if any(found.get(path, stamp if keep_removed else None) != stamp for path, stamp in seen.items()):
         run, seen = run + 1, {}
     if found.items() - seen.items():
         spark.createDataFrame([*(seen | found).items()], "path string, stamp string").write.mode("overwrite").parquet(f"{work}/files={run}")

@@ -10,7 +10,7 @@ from lodgelens.__main__ import available_jobs, main
 def test_lists_jobs(capsys):
     assert main(["--list"]) == 0
     names = capsys.readouterr().out.split()
-    assert "top_neighborhoods" in names and "store_dir" not in names
+    assert {"top_neighborhoods", "review_stream_activity"} <= set(names) and "store_dir" not in names
     assert set(names) == set(available_jobs())
 
 

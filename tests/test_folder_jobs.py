@@ -12,6 +12,7 @@ from lodgelens import jobs
 from lodgelens.__main__ import main
 from lodgelens.operators import occupancy, reviews as review_ops, workbook
 from lodgelens.sources import readers
+from lodgelens.streaming.aggregates import progress_folder
 from tests.frames import assert_same_rows
 
 TABLES = ("listings", "calendar", "reviews")
@@ -88,6 +89,28 @@ def test_stream_starts_over_when_its_files_are_replaced(spark, raw, scratch):
     assert jobs.review_stream_activity(spark, scratch).count() == expected
 
 
+@pytest.mark.parametrize("marker", ["true", "false"])
+def test_stream_starts_over_when_its_folder_is_overwritten(spark, raw, scratch, marker):
+    table = f"{scratch}/reviews.parquet"
+    option = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": marker}
+    for _ in range(2):
+        raw["reviews"].coalesce(1).write.options(**option).mode("overwrite").parquet(table)
+        counted = jobs.review_stream_activity(spark, scratch).agg({"review_count": "sum"}).first()[0]
+        assert counted == raw["reviews"].count()
+
+
+def test_stream_progress_with_added_and_removed_files(spark, scratch):
+    table, work = f"{scratch}/reviews.parquet", f"{scratch}/work"
+    spark.range(3).coalesce(1).write.parquet(table)
+    first = progress_folder(spark, table, work)
+    old = next(Path(table).glob("*.parquet"))
+    spark.range(3).coalesce(1).write.mode("append").parquet(table)
+    assert progress_folder(spark, table, work) == first
+    old.unlink()
+    assert progress_folder(spark, table, work, keep_removed=True) == first
+    assert progress_folder(spark, table, work) != first
+
+
 def test_csv_folder(spark, scratch):
     # Made-up rows for the test: columns out of order, null tokens in every type, a line break in quotes.
     files = {
