@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.llm import host_rules, mixing, near_text, queries, site_quality
-from lodgelens.llm.tables import stored
+from lodgelens.llm.tables import ROW_NUMBER, stored, with_row_key
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +30,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents of each source up to its target, some of them twice."""
-    mixed, _ = mixing.mix_sources(docs, "doc_id", queries.word_count(), F.array("source"))
-    return mixing.repeat_documents(docs, mixed)
+    docs, key = with_row_key(docs, "doc_id")
+    mixed, _ = mixing.mix_sources(docs, key, queries.word_count(), F.array("source"))
+    return mixing.repeat_documents(docs, mixed, key).drop(ROW_NUMBER)
 
 
 def piece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.llm.components import connected_components
-from lodgelens.llm.tables import rows_with_ids, stored, utf8
+from lodgelens.llm.tables import ROW_NUMBER, rows_with_ids, stored, utf8, with_row_key
 
 WORDS = 5
 PERCENT = 75
@@ -281,6 +281,10 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents, all columns included, less all but one of each near-duplicate group."""
-    kept = stored(group_near_duplicates(docs, id_col, text_col).filter("kept").select("id").distinct(), "kept")
-    return rows_with_ids(docs, id_col, kept)
+    """The documents, all columns included, less all but one of each near-duplicate group.
+
+    Each row is a document of its own, also where rows share an id or have none.
+    """
+    docs, key = with_row_key(docs, id_col)
+    kept = stored(group_near_duplicates(docs, key, text_col).filter("kept").select("id").distinct(), "kept")
+    return rows_with_ids(docs, key, kept).drop(ROW_NUMBER)

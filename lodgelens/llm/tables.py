@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from lodgelens.session import ensure_checkpoint_dir
 
+ROW_NUMBER = "_row_number"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
@@ -39,6 +41,18 @@ def rows_with_ids(table: DataFrame, key: str, ids: DataFrame, how: str = "left_s
     return table.join(wanted, table[key].eqNullSafe(wanted["_wanted"]), how)
 
 
+def with_row_key(table: DataFrame, key: str) -> tuple[DataFrame, str]:
+    """The rows and the name of a column that tells them apart.
+
+    That is ``key`` where its values are unique.  Where some repeat or are
+    missing, the rows are stored with a number each, in column ``ROW_NUMBER``.
+    """
+    rows = table.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_rows"))
+    if rows.filter("_key is null or _rows > 1").isEmpty():
+        return table, key
+    return stored(table.withColumn(ROW_NUMBER, F.monotonically_increasing_id()), "numbered"), ROW_NUMBER
+
+
 def utf8(column: pa.Array) -> list[bytes | None]:
     """The texts of an Arrow column as UTF-8 bytes."""
     return column.cast(pa.binary()).to_pylist()

@@ -100,3 +100,12 @@ def test_vector_links_match_brute_force(spark):
     reach = components(range(len(rows)), linked)
     assert got == {i: (sum(linked(i, j) for j in range(len(rows))), reach[i]) for i in range(len(rows))}
     assert near_vectors.group_near_vectors(df.limit(0)).count() == 0
+
+
+def test_each_row_is_kept_or_dropped_by_itself(spark):
+    # Made-up texts: three of forty words, and one that differs from the first in its last word.
+    one, two, three = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(1, one), (1, one), (1, two), (None, one + "x"), (None, two), (None, three)]
+    kept = near_text.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted(r.text[0] for r in kept.collect()) == ["a", "b", "c"]

@@ -7,6 +7,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lodgelens.llm import mixing, shuffle_shards
 
 
@@ -58,3 +59,8 @@ def test_overlapping_sources_meet_their_targets(spark):
     assert repeated.columns == docs.columns
     empty, _ = mixing.mix_sources(docs.limit(0), "doc_id", F.col("words"), F.col("topics"))
     assert empty.count() == 0
+
+
+def test_documents_without_id_are_mixed_one_by_one(spark):
+    docs = spark.range(40).selectExpr("cast(null as long) doc_id", "concat('one two three ', id) text", "'a' source")
+    assert corpus_pipeline.source_mixing(spark, docs, "").count() == 60
