@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from lodgelens.llm.tables import stored, utf8
 
-#: Longest word that a host name is searched for.
-WORD_CHARS = 20
+#: Longest word that a host name is searched for: the most characters between two dots.
+WORD_CHARS = 63
 #: Scores with more evidence for blocking than this, in log odds, block.
 BLOCK_ABOVE = 0.0
 Rule = tuple[str, str, str]

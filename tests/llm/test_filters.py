@@ -122,3 +122,11 @@ def test_longest_rule_wins_and_words_decide_the_rest(spark):
     assert [got[i]["verdict"] for i in range(4)] == ["block", "allow", "block", "allow"]
     assert got[14]["verdict"] == "block" and got[14]["rule"] is None
     assert len(got) == len(urls) and got[16]["host"] == ""
+
+
+def test_long_page_words_are_found_in_host_names(spark):
+    word = "internationalisierungen"
+    pages = spark.createDataFrame([(f"<p>{word} hotel</p>",)], "html string")
+    words = pages.mapInArrow(url_filter._page_words, "word string, n long")
+    split = url_filter.segment_names(spark.createDataFrame([(word + "hotel",)], "name string"), words)
+    assert split.first().words == [word, "hotel"]
