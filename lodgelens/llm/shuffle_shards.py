@@ -34,6 +34,20 @@ def _shuffled(seed: int) -> Callable[[pa.Table], pa.Table]:
     return shuffle
 
 
+def _number_copies(records: DataFrame) -> DataFrame:
+    """The same records; where some are equal in every column, ``_copy`` counts the further ones from 1.
+
+    Equal records are counted and spread out again, so they never gather in one
+    task.  ``_copy`` is NULL for the first, which leaves its hash as it is.
+    """
+    copies = records.groupBy(F.xxhash64(*(records[c] for c in records.columns)).alias("_hash")).agg(F.count("*").alias("_copies"))
+    if copies.filter("_copies > 1").isEmpty():
+        return records
+    counted = records.groupBy(*(records[c] for c in records.columns)).agg(F.count("*").alias("_copies"))
+    numbered = counted.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
+    return numbered.withColumn("_copy", F.nullif("_copy", F.lit(0))).drop("_copies")
+
+
 def shuffle_into_shards(
     records: DataFrame, text_col: str = "text", shards: int = 16, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
@@ -41,13 +55,14 @@ def shuffle_into_shards(
 
     Shard lengths differ by one record at most and slots count from 0 without
     gaps.  The same records and seed give the same result, however they are
-    partitioned.  Records that are equal in every column fall into one bucket;
-    any other repeats spread.  ``text_col`` is the column that makes up most of
-    a record; NULLs are fine in all columns, an empty table stays empty.
+    partitioned.  Records that are equal in every column spread over the
+    buckets like any others.  ``text_col`` is the column that makes up most of a
+    record; NULLs are fine in all columns, an empty table stays empty.
     """
     weight = F.coalesce(F.octet_length(text_col), F.lit(0)) + ROW_BYTES
     buckets = 1 + int(records.agg(F.sum(weight)).first()[0] or 0) // bucket_bytes
-    scattered = records.withColumn("_scatter", F.xxhash64(F.lit(seed), *(records[c] for c in records.columns)))
+    numbered = _number_copies(records)
+    scattered = numbered.withColumn("_scatter", F.xxhash64(F.lit(seed), *(numbered[c] for c in numbered.columns))).drop("_copy")
     scattered = scattered.withColumn("_bucket", F.pmod("_scatter", F.lit(buckets)))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     # One row for each ``bucket_bytes`` of input: small enough to send to every task.

@@ -64,3 +64,11 @@ def test_overlapping_sources_meet_their_targets(spark):
 def test_documents_without_id_are_mixed_one_by_one(spark):
     docs = spark.range(40).selectExpr("cast(null as long) doc_id", "concat('one two three ', id) text", "'a' source")
     assert corpus_pipeline.source_mixing(spark, docs, "").count() == 60
+
+
+def test_equal_records_spread_over_the_buckets(spark):
+    records = spark.range(2000).selectExpr("if(id < 1000, 'same', string(id)) text")
+    sharded = shuffle_shards.shuffle_into_shards(records, shards=1, bucket_bytes=4000)
+    slots = [r.slot for r in sharded.filter("text = 'same'").collect()]
+    assert len(set(slots)) == 1000 and max(slots) - min(slots) > 1800
+    assert sharded.count() == 2000
