@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from lodgelens.llm import (
     chat_format,
+    fill_middle,
     host_rules,
+    line_dedup,
     mixing,
     near_text,
     near_vectors,
     piece_codec,
+    prefix_trie,
     shuffle_shards,
     site_quality,
     token_counts,
@@ -113,3 +116,25 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is of good quality, given its style, source and language."""
     return site_quality.classify_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels")).withColumnRenamed("id", "doc_id")
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle form of each document, with digests of the output and of the text rebuilt from it."""
+    cut = fill_middle.fill_in_middle(_table(spark, folder, "documents"))
+    back = fill_middle.restored(F.col("output"), F.col("form"))
+    return cut.select(
+        F.col("id").alias("doc_id"), F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that each document loses because an earlier one has them, with a digest of what stays."""
+    docs = _table(spark, folder, "documents")
+    kept = line_dedup.drop_shared_lines(docs, line_dedup.shared_line_bitmaps(docs))
+    return kept.select(F.col("id").alias("doc_id"), "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def conversation_prefixes(conversations: DataFrame) -> DataFrame:
+    """Shared beginnings of conversations ``(conv_id, turns)``, with what reading them once saves."""
+    return prefix_trie.with_ends_digest(*prefix_trie.prefix_trie(conversations)).select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"), "ends_sha256")
