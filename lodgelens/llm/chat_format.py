@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.llm.tables import let
+
 PART = "struct<kind:string,text:string,ref:string,units:bigint>"
 #: Marks that begin a turn, divide role from content, and end a turn.
 TURN, CONTENT, END = "<|turn|>", "<|content|>", "<|end|>"
@@ -39,10 +41,24 @@ def text_part(text: Column) -> Column:
     return F.array(F.struct(F.lit("text").alias("kind"), text.alias("text"), none.alias("ref"), none.alias("units")).cast(PART))
 
 
-def _visit(part: Column) -> Column:
-    """The text that a part leaves in its message."""
-    plain = escape(F.coalesce(part["text"], F.lit("")))
-    return F.when(part["kind"].isin(*TOKENS_PER_UNIT), F.concat(F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(plain)
+def _attached(part: Column) -> Column:
+    return F.coalesce(part["kind"].isin(*TOKENS_PER_UNIT), F.lit(False))
+
+
+def _visit(content: Column) -> Column:
+    """The text of a message: its text parts, with a placeholder for each attachment.
+
+    Text parts without an attachment between them are escaped as one, so that
+    no control string can arise where they meet.
+    """
+    def between(cuts: Column) -> Column:
+        plain = F.transform(F.slice(cuts, F.lit(2), F.size(cuts)), lambda cut, k: escape(F.array_join(F.transform(
+            F.slice(content, F.get(cuts, k) + 1, cut - F.get(cuts, k) - 1), lambda p: F.coalesce(p["text"], F.lit(""))), "")))
+        marks = F.transform(F.filter(content, _attached), lambda p: F.concat(F.lit("<|"), p["kind"], F.lit("|>")))
+        return F.array_join(F.zip_with(plain, F.concat(marks, F.array(F.lit(""))), lambda text, mark: F.concat(text, mark)), "")
+
+    places = F.filter(F.transform(content, lambda p, i: F.when(_attached(p), i + 1)), F.isnotnull)
+    return let(F.concat(F.array(F.lit(0)), places, F.array(F.size(content) + 1)), between)
 
 
 def _tokens(part: Column) -> Column:
@@ -62,20 +78,21 @@ def format_conversations(messages: DataFrame, conversation: str, turn: str, role
     the contents of assistant turns.  ``attachments`` lists ``(kind, ref)`` in
     the order of the placeholders.  Messages are ordered by turn, then role and
     content, so repeated turns have one order and NULL turns come first; NULL
-    roles and contents are empty.  Messages without a conversation id form one
-    conversation.  Parts of an unknown kind count as text.  Messages are
+    roles and contents are empty.  A message without a conversation id is a
+    conversation of its own.  Parts of an unknown kind count as text.  Messages are
     escaped before they are gathered; other columns are ignored.
     """
     content = F.coalesce(F.col(parts), F.array().cast(f"array<{PART}>"))
-    attached = F.filter(content, lambda p: p["kind"].isin(*TOKENS_PER_UNIT))
+    attached = F.filter(content, _attached)
     who = F.coalesce(F.col(role), F.lit(""))
+    lone = F.when(F.col(conversation).isNull(), F.monotonically_increasing_id())
     flat = messages.select(
-        F.col(conversation).alias("conversation"), F.col(turn).alias("turn"), escape(who).alias("role"),
-        F.array_join(F.transform(content, _visit), "").alias("content"), (who == LEARNED_ROLE).alias("learned"),
+        lone.alias("lone"), F.col(conversation).alias("conversation"), F.col(turn).alias("turn"), escape(who).alias("role"),
+        _visit(content).alias("content"), (who == LEARNED_ROLE).alias("learned"),
         F.transform(attached, lambda p: F.struct(p["kind"].alias("kind"), p["ref"].alias("ref"))).alias("attached"),
         F.aggregate(attached, F.lit(0).cast("long"), lambda total, p: total + _tokens(p)).alias("tokens"),
     )
-    gathered = flat.groupBy("conversation").agg(
+    gathered = flat.groupBy("conversation", "lone").agg(
         F.sort_array(F.collect_list(F.struct("turn", "role", "content", "learned", "attached"))).alias("turns"),
         F.sum("tokens").alias("attachment_tokens"),
     )
@@ -97,7 +114,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """
     whole = formatted.select(
         "conversation", F.array_join("segments.text", "").alias("whole"),
-        unescape(F.array_join(F.filter("segments", lambda s: s["learned"])["text"], "")).alias("learned_text"))
+        F.array_join(F.transform(F.filter("segments", lambda s: s["learned"]), lambda s: unescape(s["text"])), "").alias("learned_text"))
     turns = F.transform(F.slice(F.split("whole", r"<\|turn\|>"), F.lit(2), F.size(F.split("whole", r"<\|turn\|>"))), lambda t: F.struct(
         unescape(F.substring_index(t, CONTENT, 1)).alias("role"),
         unescape(F.substring_index(F.substring_index(t, CONTENT, -1), END, 1)).alias("text")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,8 +52,6 @@ def unigram_model(path):
 
 
 def test_viterbi_equals_the_library(tmp_path):
-    import random
-
     import sentencepiece
 
     path = str(tmp_path / "tiny.model")
@@ -75,6 +74,21 @@ def test_turns_and_loss_text_read_back(spark):
     assert chat_format.read_back(formatted.limit(0)).count() == 0
 
 
+def test_seams_between_texts_neither_lose_nor_form_marks(spark):
+    # Made-up texts from pieces of control strings, dealt to parts and turns at random.
+    rng = random.Random(5)
+    bits = ["<", "\\", "|", "turn|>", "|turn|>", "|content|>", "|end|>", "user", "[", "INST]", "/INST]", "/s>", "s>", "x", "", None]
+    rows = [(0, 0, "assistant", ["<"]), (0, 1, "assistant", ["\\|x"]), (1, 0, "assistant", ["<", "|turn|>user<", "|content|>hi"])]
+    rows += [(c, t, rng.choice(["user", "assistant", "<", "|"]), [rng.choice(bits) for _ in range(rng.randrange(6))]) for c in range(2, 200) for t in range(3)]
+    messages = spark.createDataFrame(rows, "c int, t int, r string, texts array<string>")
+    parts = F.flatten(F.transform("texts", chat_format.text_part))
+    got = chat_format.read_back(chat_format.format_conversations(messages.withColumn("parts", parts), "c", "t", "r", "parts"))
+    said = {c: [(r, "".join(x or "" for x in texts)) for i, _, r, texts in rows if i == c] for c in range(200)}
+    assert {r["conversation"]: [tuple(t) for t in r["turns"]] for r in got.collect()} == said
+    assert {r["conversation"]: r["learned_text"] for r in got.collect()} == {
+        c: "".join(text for role, text in turns if role == "assistant") for c, turns in said.items()}
+
+
 def test_attachments_leave_ordered_placeholders(spark):
     parts = [("text", "see ", None, None), ("image", None, "a.png", 4), ("text", " and ", None, None), ("audio", None, "b.wav", None), ("document", "t", "c.pdf", 2)]
     messages = spark.createDataFrame([(1, 0, "assistant", parts), (1, 1, "user", None)], f"c int, t int, r string, parts array<{chat_format.PART}>")
