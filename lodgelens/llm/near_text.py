@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.llm.components import connected_components
-from lodgelens.llm.tables import ROW_NUMBER, rows_with_ids, stored, utf8, with_row_key
+from lodgelens.llm.tables import ROW_NUMBER, join_common_apart, rows_with_ids, stored, utf8, with_row_key
 
 WORDS = 5
 PERCENT = 75
@@ -248,8 +248,8 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.col("id").alias("rep"), "n_shingles", "bands").dropDuplicates(["rep", "n_shingles"])
 
     banded = classes.select("rep", F.posexplode("bands").alias("band", "registers"))
-    crowded = banded.groupBy("band", "registers").agg(F.min("rep").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    meetings = stored(banded.join(crowded, ["band", "registers"]).drop("n"), "meetings")
+    crowded = stored(banded.groupBy("band", "registers").agg(F.min("rep").alias("first"), F.count("*").alias("n")).filter("n > 1"), "crowded")
+    meetings = stored(join_common_apart(banded, crowded, ["band", "registers"], "n").drop("n"), "meetings")
     texts = stored(rows_with_ids(texts, "id", meetings.select("rep").distinct()), "texts")
 
     starred = meetings.filter("first != rep").select(F.col("first").alias("a"), F.col("rep").alias("b")).distinct()
@@ -286,5 +286,5 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Each row is a document of its own, also where rows share an id or have none.
     """
     docs, key = with_row_key(docs, id_col)
-    kept = stored(group_near_duplicates(docs, key, text_col).filter("kept").select("id").distinct(), "kept")
-    return rows_with_ids(docs, key, kept).drop(ROW_NUMBER)
+    copies = stored(group_near_duplicates(docs, key, text_col).filter("not kept").select("id"), "copies")
+    return rows_with_ids(docs, key, copies, "left_anti").drop(ROW_NUMBER)

@@ -76,10 +76,10 @@ def random_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a weighted mix of the sources takes from each document."""
-    mixed, sources = mixing.mix_sources(_table(spark, folder, "documents"), "doc_id", word_count(), F.array("source"))
+    mixed, sources = mixing.mix_sources(_table(spark, folder, "documents"), word_count(), F.array("source"))
     own = F.get("sources", F.lit(0))
-    return mixed.join(sources, own.eqNullSafe(F.col("source")), "left").select(
-        F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return mixed.join(F.broadcast(sources), own.eqNullSafe(F.col("source")), "left").select(
+        "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:

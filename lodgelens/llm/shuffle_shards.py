@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from pyspark.sql import Window
 
 BUCKET_BYTES = 32 * 2**20
+#: Beyond so many buckets they grow instead: the table of their starts goes to every task.
+MOST_BUCKETS = 1_000_000
 ROW_BYTES = 64
 
 
@@ -60,12 +62,12 @@ def shuffle_into_shards(
     record; NULLs are fine in all columns, an empty table stays empty.
     """
     weight = F.coalesce(F.octet_length(text_col), F.lit(0)) + ROW_BYTES
-    buckets = 1 + int(records.agg(F.sum(weight)).first()[0] or 0) // bucket_bytes
+    buckets = min(MOST_BUCKETS, 1 + int(records.agg(F.sum(weight)).first()[0] or 0) // bucket_bytes)
     numbered = _number_copies(records)
     scattered = numbered.withColumn("_scatter", F.xxhash64(F.lit(seed), *(numbered[c] for c in numbered.columns))).drop("_copy")
     scattered = scattered.withColumn("_bucket", F.pmod("_scatter", F.lit(buckets)))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # One row for each ``bucket_bytes`` of input: small enough to send to every task.
+    # ``MOST_BUCKETS`` rows at most.
     starts = scattered.groupBy("_bucket").count().select("_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
     fields = [f for f in scattered.schema if f.name != "_scatter"]
     schema = T.StructType([*fields, T.StructField("_place", T.LongType())])

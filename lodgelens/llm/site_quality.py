@@ -118,7 +118,8 @@ def classify_quality(
 
     ``labels`` holds ids and 0/1 labels of some documents; at most
     ``TRAINING_DOCUMENTS`` of them fit the model.  ``quality`` is the posterior
-    probability of a good document and ``kept`` marks those at 0.5 or more.
+    probability of a good document; ``kept`` marks those at 0.5 or more and
+    those whose own text says nothing either way.
     Documents without site or section share those of the others without one.  Without
     labels of both kinds every document is kept.  NULL texts count as empty;
     other columns are ignored.

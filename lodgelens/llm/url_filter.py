@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.llm.tables import stored, utf8
+from lodgelens.llm.tables import join_common_apart, stored, utf8
 
 #: Longest word that a host name is searched for: the most characters between two dots.
 WORD_CHARS = 63
@@ -98,12 +98,12 @@ def _token_scores(units: DataFrame) -> DataFrame:
     ``units`` has the tokens and how many allowed and blocked pages carry them.
     """
     tokens = units.select("unit", "n_allow", "n_block", F.explode("tokens").alias("token"))
-    counts = stored(tokens.groupBy("token").agg(F.sum("n_allow").alias("a"), F.sum("n_block").alias("b")), "tokens")
+    counts = stored(tokens.groupBy("token").agg(F.sum("n_allow").alias("a"), F.sum("n_block").alias("b"), F.count("*").alias("n")), "tokens")
     total = counts.agg(F.struct(F.sum("a").alias("a"), F.sum("b").alias("b"), F.count("*").alias("v"))).scalar()
     t = F.col("_total")
     weight = F.log((F.col("b") + 1) / (t["b"] + t["v"])) - F.log((F.col("a") + 1) / (t["a"] + t["v"]))
-    weights = counts.withColumn("_total", total).select("token", weight.alias("weight"))
-    return tokens.select("unit", "token").join(weights, "token").groupBy("unit").agg(F.sum("weight").alias("score"))
+    weights = counts.withColumn("_total", total).select("token", "n", weight.alias("weight"))
+    return join_common_apart(tokens.select("unit", "token"), weights, ["token"], "n").groupBy("unit").agg(F.sum("weight").alias("score"))
 
 
 def filter_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -145,6 +145,6 @@ def filter_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", ur
     score = F.coalesce("host_score", F.lit(0.0)) + F.coalesce("path_score", F.lit(0.0))
     return (
         judged.join(part("host ", "host_score", "host"), "host", "left").join(part("path ", "path_score", "shape"), "shape", "left")
-        .select("id", "host", "path", "rule", score.alias("score"),
-                F.coalesce("ruled", F.when(score > BLOCK_ABOVE, "block").otherwise("allow")).alias("verdict"))
+        .select("id", "host", "path", "rule", F.coalesce("ruled", F.when(score > BLOCK_ABOVE, "block").otherwise("allow")).alias("verdict"),
+                score.alias("score"))
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,23 +45,44 @@ def test_cheapest_flow_matches_all_choices():
     assert sum(flow) == -best[0] and sum(max(0, u - s) for u, s in zip(flow, supply)) == best[1]
 
 
+def test_choice_of_documents_closes_the_gap():
+    rng = np.random.default_rng(2)
+    for n in (0, 1, 5, 80):
+        sizes = rng.integers(1, 3000, n)
+        wanted = int(sizes.sum() // 2)
+        copies = mixing.best_choice(sizes, wanted)
+        missed = abs(int(sizes @ copies) - wanted)
+        assert set(copies) <= {0, 1, 2}
+        assert missed <= (0 if n in (0, 80) else sizes.min())
+
+
 def test_overlapping_sources_meet_their_targets(spark):
     kinds = [["a"], ["b"], ["a", "b"], [None], None]
-    rows = [(i, 1 + i % 9, kinds[i % 5]) for i in range(2000)] + [(5, 0, ["a"]), (None, 3, ["b"])]
-    docs = spark.createDataFrame(rows, "doc_id long, words long, topics array<string>")
-    mixed, sources = mixing.mix_sources(docs, "doc_id", F.col("words"), F.col("topics"))
+    rows = [(i, 1 + i % 9, kinds[i % 5], "clash") for i in range(2000)] + [(5, 0, ["a"], "clash"), (None, 3, ["b"], "clash")]
+    docs = spark.createDataFrame(rows, "doc_id long, words long, topics array<string>, copies string")
+    mixed, sources = mixing.mix_sources(docs, F.col("words"), F.col("topics"), ("doc_id",))
     out = mixed.collect()
     assert len(out) == len(rows) and max(r["copies"] for r in out) <= 2
     total = sum(r["size"] * r["copies"] for r in out)
-    assert total == pytest.approx(sum(r["target"] for r in sources.collect()), rel=0.01)
-    again, _ = mixing.mix_sources(docs.repartition(3), "doc_id", F.col("words"), F.col("topics"))
+    assert total == pytest.approx(sum(r["target"] for r in sources.collect()), abs=2)
+    again, _ = mixing.mix_sources(docs.repartition(3), F.col("words"), F.col("topics"), ("doc_id",))
     assert sorted(map(repr, out)) == sorted(map(repr, again.collect()))
-    repeated = mixing.repeat_documents(docs, mixed)
-    assert repeated.columns == docs.columns
-    empty, _ = mixing.mix_sources(docs.limit(0), "doc_id", F.col("words"), F.col("topics"))
+    repeated = mixing.repeat_documents(mixed)
+    assert repeated.columns == docs.columns and repeated.count() == sum(r["copies"] for r in out)
+    empty, _ = mixing.mix_sources(docs.limit(0), F.col("words"), F.col("topics"), ("doc_id",))
     assert empty.count() == 0
 
 
+@pytest.mark.parametrize("n", [60, 3000])
+def test_each_source_comes_within_a_hundredth_of_its_target(spark, n):
+    # Made-up sizes from one word to thousands; one source holds a third of all documents.
+    docs = spark.range(n).selectExpr("id doc_id", "cast(exp(rand(3) * 8) as long) + 1 words", "if(id % 3 = 0, 'hot', concat('s', id % 4)) source")
+    mixed, sources = mixing.mix_sources(docs, F.col("words"), F.array("source"), ("doc_id",))
+    taken = {r.source: r.taken for r in mixed.groupBy(F.col("sources")[0].alias("source")).agg(F.sum(F.col("size") * F.col("copies")).alias("taken")).collect()}
+    for r in sources.collect():
+        assert taken[r.source] == pytest.approx(r.target, rel=0.01)
+
+
 def test_documents_without_id_are_mixed_one_by_one(spark):
     docs = spark.range(40).selectExpr("cast(null as long) doc_id", "concat('one two three ', id) text", "'a' source")
     assert corpus_pipeline.source_mixing(spark, docs, "").count() == 60
