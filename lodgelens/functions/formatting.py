@@ -19,8 +19,8 @@ def thousands_text(x: Column, decimals: int = 0) -> Column:
 
 
 def money_text(x: Column) -> Column:
-    """``$`` then the amount with separators and two decimals, e.g. ``$1,234.50``; NULL prints as ``$nan``."""
-    return F.concat(F.lit("$"), thousands_text(x, 2))
+    """``$`` then the amount with separators and two decimals, e.g. ``$1,234.50``; NULL prints as ``nan``."""
+    return F.when(x.isNull(), F.lit(MISSING_TEXT)).otherwise(F.concat(F.lit("$"), thousands_text(x, 2)))
 
 
 def plain_decimal_text(x: Column, decimals: int) -> Column:

@@ -21,10 +21,14 @@ from lodgelens.functions import parsing
 from lodgelens.operators import (
     amenities,
     approx,
+    booked,
     charts,
     cleaning,
     correlation,
+    forecast,
     gaps,
+    guests,
+    local_markets,
     market,
     neighborhoods,
     occupancy,
@@ -33,9 +37,10 @@ from lodgelens.operators import (
     price,
     reviews as review_ops,
     scrapes,
+    spatial,
     workbook,
 )
-from lodgelens.plans import current_listings, dashboard, enrich, export, market_run, report, vetting
+from lodgelens.plans import csv_ingest, current_listings, dashboard, enrich, export, market_run, report, vetting
 from lodgelens.session import ensure_checkpoint_dir, work_dir
 from lodgelens.sources import readers, store
 from lodgelens.streaming import aggregates as streams
@@ -591,6 +596,37 @@ def listing_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_ops.listing_rating_trend(load_reviews(spark, data_dir), spark.read.parquet(table_file(data_dir, "review_scores")))
 
 
+def nearby_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's price against the ten nearest listings of its room type."""
+    return spatial.nearby_comparables(load_clean(spark, data_dir))
+
+
+def price_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map cells where prices are significantly high or low."""
+    return spatial.price_hot_spots(load_clean(spark, data_dir))
+
+
+def competitive_position_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts' candidate prices against comparable listings of the city or district they name."""
+    probes = spark.read.parquet(table_file(data_dir, "price_probes"))
+    return local_markets.competitive_position_by_city(load_clean(spark, data_dir), probes)
+
+
+def booked_price_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each listing likely earns on booked nights, and how good that estimate is."""
+    return booked.booked_price_estimate(load_calendar(spark, data_dir))
+
+
+def review_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly reviews to expect per neighbourhood, with last year's forecast beside what came."""
+    return forecast.review_demand_forecast(load_listings(spark, data_dir), load_reviews(spark, data_dir))
+
+
+def guest_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten listings that share most guests with each listing, beyond chance."""
+    return guests.guest_overlap(load_reviews(spark, data_dir))
+
+
 # ---------------------------------------------------------------- stored tables and end-to-end runs
 
 
@@ -617,6 +653,11 @@ def ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the folder's CSV files as typed tables, undeclared columns included, and profile every column."""
+    return csv_ingest.ingest_csv_files(spark, data_dir, store_dir(spark, data_dir))
+
+
 def vet_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw tables into accepted and quarantined rows and report how many rows break which rule."""
     return vetting.vet_market_data(

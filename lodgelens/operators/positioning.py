@@ -245,6 +245,17 @@ def competitive_position(df: DataFrame, probes: DataFrame | None = None) -> Data
     return _position_by_rank_window(cells, probes, _matches(cells, probes))
 
 
+def position_among(cells: DataFrame, probes: DataFrame, matches: DataFrame) -> DataFrame:
+    """As ``competitive_position``, from counted ``cells`` and ready ``matches`` of patterns and room types.
+
+    A NULL probe price leaves the percentile, the distance, the label and the
+    advice NULL.
+    """
+    ensure_checkpoint_dir(cells.sparkSession)
+    scored = _position_by_rank_window(cells.checkpoint(), probes, matches.checkpoint())
+    return scored.withColumn("recommendation", F.when(F.col("price").isNotNull(), F.col("recommendation")))
+
+
 def _position_by_rank_window(cells: DataFrame, probes: DataFrame, matches: DataFrame) -> DataFrame:
     """Split comparables into a part shared by a pattern and a local one; exact medians from candidate ranks only."""
     counts = _comparable_counts(cells, probes, matches)

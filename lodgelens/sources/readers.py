@@ -29,10 +29,11 @@ def _is_missing(exc: AnalysisException) -> bool:
     return (condition() if condition else None) == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(exc)
 
 
-def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType, keep_others: bool = False) -> DataFrame:
     """CSV columns by header name; null tokens are missing in every type, absent columns are NULL.
 
-    Only tables with free text can hold line breaks inside quotes; the others
+    With ``keep_others``, columns that ``schema`` doesn't declare follow the
+    declared ones, typed by ``_number_types``.  Only tables with free text can hold line breaks inside quotes; the others
     are read line by line, so that Spark can split large files.
     """
     free_text = bool({"comments", "description"} & set(schema.names))
@@ -48,7 +49,26 @@ def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
             value = value.cast("decimal(38,6)")  # exporters write whole numbers with gaps as 98101.0
         return value.cast(field.dataType).alias(field.name)
 
-    return text.select(*map(typed, schema.fields))
+    others = [f"`{c}`" for c in text.columns if keep_others and c not in schema.names]
+    filled = text.select(*(F.when(~F.col(c).isin(*CSV_NULL_TOKENS), F.col(c)).alias(c.strip("`")) for c in others))
+    kinds = _number_types(filled) if others else []
+    return text.select(*map(typed, schema.fields), *(typed(T.StructField(f.name, kind)) for f, kind in zip(filled.schema, kinds, strict=True)))
+
+
+def _number_types(text: DataFrame) -> list[T.DataType]:
+    """Type of each text column: whole number or number if all its values are, else text.  One pass for all columns."""
+    def share(c: str) -> Column:
+        number = F.expr(f"try_cast(`{c}` as double)")
+        whole = (number == F.floor(number)) & (F.abs(number) < 2**53)
+        return F.struct(F.count(f"`{c}`").alias("n"), F.count(number).alias("numbers"), F.count(F.when(whole, 1)).alias("whole"))
+
+    counts = text.agg(*(share(c).alias(f"c{i}") for i, c in enumerate(text.columns))).first()
+    return [T.StringType() if r.numbers < r.n or not r.n else T.LongType() if r.whole == r.n else T.DoubleType() for r in counts]
+
+
+def read_csv_file(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A CSV table with its declared columns typed by ``schema``, and all others it has."""
+    return _read_csv(spark, path, schema, keep_others=True)
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
@@ -99,12 +119,7 @@ def read_calendar_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> D
 
 def parse_calendar(raw: DataFrame) -> DataFrame:
     """Parse the calendar's availability flag and money-text price."""
-    return raw.select(
-        "listing_id",
-        "date",
-        parse_flag("available").alias("available"),
-        parse_money("price").alias("price"),
-    )
+    return raw.withColumns({"available": parse_flag("available"), "price": parse_money("price")})
 
 
 def read_calendar(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

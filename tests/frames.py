@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("listings", "calendar", "reviews", "review_scores")
+TABLES = ("listings", "calendar", "reviews", "review_scores", "price_probes")
 
 
 def duckdb_connection(data_dir: str) -> duckdb.DuckDBPyConnection:

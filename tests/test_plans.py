@@ -14,8 +14,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-JOBS = [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
-        if f.__module__ == jobs.__name__ and not n.startswith(("_", "load_", "table_file", "store_dir"))]
+def _is_job(function) -> bool:
+    """A job needs a session and a data folder, and nothing else."""
+    needed = [p.name for p in inspect.signature(function).parameters.values() if p.default is p.empty]
+    return function.__module__ == jobs.__name__ and needed == ["spark", "data_dir"]
+
+
+JOBS = [n for n, f in inspect.getmembers(jobs, inspect.isfunction) if _is_job(f) and not n.startswith(("_", "load_", "store_dir"))]
 PLANNED = sorted(set(JOBS) - {
     # these run actions (writes, streams, model fitting) before returning
     "write_table", "read_table", "ingest_all", "run_market_analysis", "dashboard_refresh", "export_chart_data",

@@ -13,10 +13,13 @@ import pytest
 from lodgelens import jobs
 from lodgelens.operators import (
     amenities,
+    booked,
     charts,
     cleaning,
     correlation,
     gaps,
+    guests,
+    local_markets,
     market,
     neighborhoods,
     occupancy,
@@ -24,6 +27,7 @@ from lodgelens.operators import (
     price,
     reviews,
     scrapes,
+    spatial,
     workbook,
 )
 from lodgelens.plans import dashboard, enrich, market_run, report, vetting
@@ -53,10 +57,15 @@ COMPLETE = {
     "read_table": readers.READ_LISTINGS_SQL,
     "vet_market_data": vetting.VET_MARKET_DATA_SQL,
     "ingest_all": store.INGEST_ALL_SQL,
+    "guest_overlap": guests.GUEST_OVERLAP_SQL,
 }
 
 OVER_VIEWS = {
     "amenity_price_premium": amenities.AMENITY_PRICE_PREMIUM_SQL,
+    "nearby_comparables": spatial.NEARBY_COMPARABLES_SQL,
+    "price_hot_spots": spatial.PRICE_HOT_SPOTS_SQL,
+    "competitive_position_by_city": local_markets.COMPETITIVE_POSITION_BY_CITY_SQL,
+    "booked_price_estimate": booked.BOOKED_PRICE_ESTIMATE_SQL,
     "stranded_nights": gaps.STRANDED_NIGHTS_SQL,
     "price_per_person": price.PRICE_PER_PERSON_SQL,
     "log_price": price.LOG_PRICE_SQL,
