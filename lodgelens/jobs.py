@@ -22,6 +22,8 @@ from lodgelens.operators import (
     amenities,
     approx,
     booked,
+    breaks,
+    bundles,
     charts,
     cleaning,
     correlation,
@@ -40,7 +42,7 @@ from lodgelens.operators import (
     spatial,
     workbook,
 )
-from lodgelens.plans import csv_ingest, current_listings, dashboard, enrich, export, market_run, report, vetting
+from lodgelens.plans import csv_ingest, current_listings, dashboard, drilldown, enrich, export, market_run, report, vetting
 from lodgelens.session import ensure_checkpoint_dir, work_dir
 from lodgelens.sources import readers, store
 from lodgelens.streaming import aggregates as streams
@@ -622,6 +624,17 @@ def review_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.review_demand_forecast(load_listings(spark, data_dir), load_reviews(spark, data_dir))
 
 
+def rating_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a listing's rating moved to a new lasting level."""
+    return breaks.rating_breaks(load_reviews(spark, data_dir), spark.read.parquet(table_file(data_dir, "review_scores")))
+
+
+def amenity_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amenities offered together, and whether a bundle fetches more than its best single amenity."""
+    ensure_checkpoint_dir(spark)
+    return bundles.amenity_bundles(load_clean(spark, data_dir))
+
+
 def guest_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten listings that share most guests with each listing, beyond chance."""
     return guests.guest_overlap(load_reviews(spark, data_dir))
@@ -658,6 +671,11 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_ingest.ingest_csv_files(spark, data_dir, store_dir(spark, data_dir))
 
 
+def market_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return every subtotal by place, room type and price tier."""
+    return drilldown.market_drilldown(load_enriched(spark, data_dir, drilldown.COLUMNS), store_dir(spark, data_dir))
+
+
 def vet_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw tables into accepted and quarantined rows and report how many rows break which rule."""
     return vetting.vet_market_data(
@@ -728,3 +746,10 @@ def review_stream_activity(spark: SparkSession, data_dir: str, keep_removed: boo
     """Keep per-listing review activity current as review files arrive."""
     work = _stream_work(spark, data_dir, "review_activity", "reviews", keep_removed)
     return streams.review_activity_stream(spark, _stream_source(data_dir, "reviews"), work)
+
+
+def scored_review_stream(spark: SparkSession, data_dir: str, keep_removed: bool = False) -> DataFrame:
+    """Reviews with their scores, joined as both arrive."""
+    both = f"{data_dir.rstrip('/')}/{{reviews,review_scores}}.parquet"
+    work = streams.progress_folder(spark, both, work_dir(spark, "streams", "scored_reviews", _dataset(data_dir)), keep_removed)
+    return streams.scored_review_stream(spark, _stream_source(data_dir, "reviews"), _stream_source(data_dir, "review_scores"), work)

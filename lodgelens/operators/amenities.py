@@ -30,12 +30,20 @@ def amenity_price_premium(listings: DataFrame) -> DataFrame:
         .groupBy("amenity", *group)
         .agg(F.count(F.lit(1)).alias("n_with"), F.sum("price").alias("s_with"))
     )
-    same_group = [having[c].eqNullSafe(totals[c]) for c in group]
-    joined = having.join(totals, same_group).select("amenity", "n_with", "s_with", "n", "s")
+    return premium_within_groups(having, totals, "amenity")
+
+
+def premium_within_groups(having: DataFrame, totals: DataFrame, offer: str) -> DataFrame:
+    """Rows, mean price and premium of each ``offer``, from sums per offer and group and over all rows of a group.
+
+    ``having`` has ``n_with`` and ``s_with``, ``totals`` has ``n`` and ``s``.
+    """
+    same_group = [having[c].eqNullSafe(totals[c]) for c in ("neighbourhood", "room_type")]
+    joined = having.join(totals, same_group).select(offer, "n_with", "s_with", "n", "s")
     matched = F.col("n") > F.col("n_with")
     difference = F.col("s_with") / F.col("n_with") - F.try_divide(F.col("s") - F.col("s_with"), F.col("n") - F.col("n_with"))
     matched_count = F.coalesce(F.sum(F.when(matched, F.col("n_with"))), F.lit(0))
-    return joined.groupBy("amenity").agg(
+    return joined.groupBy(offer).agg(
         F.sum("n_with").alias("listing_count"),
         (F.sum("s_with") / F.sum("n_with")).alias("avg_price"),
         matched_count.alias("matched_count"),

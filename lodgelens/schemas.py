@@ -84,6 +84,9 @@ REVIEWS = T.StructType(
     ]
 )
 
+#: Guests' scores of their reviewed stays.
+REVIEW_SCORES = T.StructType([T.StructField("review_id", _L), T.StructField("score", _L)])
+
 #: Columns every listings job needs; ingest refuses listings without them.
 REQUIRED_LISTING_COLUMNS = ("id", "name", "host_id", "neighbourhood", "latitude", "longitude", "room_type", "price")
 

@@ -283,3 +283,46 @@ def review_activity_stream(
     return state.withColumn("months_active", months_active()).withColumn(
         "review_frequency", F.col("review_count") / F.col("months_active")
     )
+
+
+_SCORED = T.StructType([
+    T.StructField("review_id", T.LongType()), T.StructField("listing_id", T.LongType()), T.StructField("date", T.DateType()),
+    T.StructField("reviewer_id", T.LongType()), T.StructField("score", T.LongType()),
+])
+
+
+def scored_review_stream(
+    spark: SparkSession,
+    reviews: str,
+    scores: str,
+    work: str,
+    file_glob: str = "*.parquet",
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> DataFrame | StreamingQuery:
+    """Join reviews and scores that arrive separately, each pair stored once.
+
+    Either side may come first, however much later the other follows: there is
+    no watermark, and the saved state keeps one narrow row for each review and
+    score, without comments.  Copies on either side count once.  Results are
+    appended to Parquet files together with the progress, so a restart neither
+    loses nor repeats a row.
+    """
+    left = stream_table(spark, reviews, schemas.REVIEWS, file_glob, max_files_per_trigger).select(
+        F.col("id").alias("review_id"), "listing_id", "date", "reviewer_id").dropDuplicates(["review_id"])
+    right = stream_table(spark, scores, schemas.REVIEW_SCORES, file_glob, max_files_per_trigger).filter(
+        "score is not null").dropDuplicates(["review_id"])
+    output, checkpoint = (f"{work.rstrip('/')}/{name}" for name in ("output", "checkpoint"))
+    writer = left.join(right, "review_id").writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    if not available_now:
+        return writer.start(output)
+    writer.trigger(availableNow=True).start(output).awaitTermination()
+    return spark.read.schema(_SCORED).parquet(output)
+
+
+# DuckDB statement over the raw tables, used by the test suite to cross-check
+# the stream's final result.
+
+SCORED_REVIEW_STREAM_SQL = """
+SELECT DISTINCT r.id AS review_id, r.listing_id, r.date, r.reviewer_id, s.score
+FROM reviews r JOIN review_scores s ON s.review_id = r.id WHERE s.score IS NOT NULL"""

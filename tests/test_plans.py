@@ -25,7 +25,7 @@ PLANNED = sorted(set(JOBS) - {
     # these run actions (writes, streams, model fitting) before returning
     "write_table", "read_table", "ingest_all", "run_market_analysis", "dashboard_refresh", "export_chart_data",
     "upsert_listing_scrapes", "calendar_stream_occupancy", "weekly_revenue_stream", "review_stream_activity",
-    "price_prediction",
+    "price_prediction", "amenity_bundles", "market_drilldown", "ingest_csv_files", "scored_review_stream",
 })
 
 

@@ -30,9 +30,10 @@ from lodgelens.operators import (
     spatial,
     workbook,
 )
-from lodgelens.plans import dashboard, enrich, market_run, report, vetting
+from lodgelens.plans import dashboard, drilldown, enrich, market_run, report, vetting
 from lodgelens.plans.enrich import with_views
 from lodgelens.sources import readers, store
+from lodgelens.streaming import aggregates
 from tests.frames import assert_same_rows, duckdb_connection
 
 COMPLETE = {
@@ -58,10 +59,12 @@ COMPLETE = {
     "vet_market_data": vetting.VET_MARKET_DATA_SQL,
     "ingest_all": store.INGEST_ALL_SQL,
     "guest_overlap": guests.GUEST_OVERLAP_SQL,
+    "scored_review_stream": aggregates.SCORED_REVIEW_STREAM_SQL,
 }
 
 OVER_VIEWS = {
     "amenity_price_premium": amenities.AMENITY_PRICE_PREMIUM_SQL,
+    "market_drilldown": drilldown.MARKET_DRILLDOWN_SQL,
     "nearby_comparables": spatial.NEARBY_COMPARABLES_SQL,
     "price_hot_spots": spatial.PRICE_HOT_SPOTS_SQL,
     "competitive_position_by_city": local_markets.COMPETITIVE_POSITION_BY_CITY_SQL,
