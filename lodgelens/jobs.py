@@ -455,7 +455,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features whose correlation with price exceeds the threshold in size, strongest first."""
-    return correlation.price_factors(load_enriched(spark, data_dir))
+    return correlation.price_factors(load_enriched(spark, data_dir, correlation.ENRICHED_FEATURES, True))
 
 
 def percentile_of_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,18 @@
 """Pairwise Pearson correlation between numeric listing columns.
 
-Each feature pair uses only the rows where both values are present.  Rather
-than one very wide aggregate, every row is unpivoted into one entry per pair
-and a single hash aggregate keyed by the pair computes co-moments with
-partial aggregation (a fixed number of groups, so no skew).  The
-co-moment aggregates are numerically stable and never divide by zero.
+Each feature pair uses only the rows where both values are present.  Every
+task multiplies its rows' feature matrix with itself and hands on one small row
+of sums per pair, so rows are never multiplied by the number of pairs.  Values
+are taken relative to their column's mean, which keeps the sums exact enough
+for large identifiers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,27 +32,41 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _pairwise(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """Correlation of each listed column pair over rows where both are present.
+_SUMS = ["n", "x", "y", "xx", "yy", "xy"]
 
-    Rows are unpivoted into ``(pair, x, y)`` entries with the ``stack``
-    generator, entries with a missing value are dropped, and one hash
-    aggregate keyed by the pair number computes the co-moments.
-    """
-    args = ", ".join(
-        f"{k}, CAST({_quoted(a)} AS DOUBLE), CAST({_quoted(b)} AS DOUBLE)" for k, (a, b) in enumerate(pairs, 1)
-    )
-    long = df.selectExpr(f"stack({len(pairs)}, {args}) AS (pair, x, y)").filter(
-        F.col("x").isNotNull() & F.col("y").isNotNull()
-    )
-    moments = long.groupBy("pair").agg(
-        F.regr_count("y", "x").alias("n"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-        F.regr_sxy("y", "x").alias("sxy"),
-    )
-    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
-    corr = F.when(defined, F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
+
+def _pair_sums(first: np.ndarray, second: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Function from feature rows to the sums of each column pair over the rows that have both."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(_SUMS), len(first)))
+        for batch in batches:
+            values = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns], axis=1)
+            there = (~np.isnan(values)).astype(float)
+            values = np.where(there > 0, values, 0.0)
+            alone, squares, both = values.T @ there, (values * values).T @ there, values.T @ values
+            total += [(there.T @ there)[first, second], alone[first, second], alone[second, first],
+                      squares[first, second], squares[second, first], both[first, second]]
+        pair = pa.array(np.arange(1, len(first) + 1), pa.int32())
+        yield pa.RecordBatch.from_arrays([pair, *map(pa.array, total)], names=["pair", *_SUMS])
+
+    return summed
+
+
+def _pairwise(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Correlation of each listed column pair over rows where both are present."""
+    columns = list(dict.fromkeys(c for pair in pairs for c in pair))
+    values = {f"c{i}": F.col(_quoted(c)).cast("double") for i, c in enumerate(columns)}
+    means = df.agg(F.struct(*(F.avg(value).alias(c) for c, value in values.items()))).scalar()
+    centred = df.withColumn("_means", means).select(*((value - F.col(f"_means.{c}")).alias(c) for c, value in values.items()))
+    first, second = (np.array([columns.index(pair[k]) for pair in pairs]) for k in (0, 1))
+    parts = centred.mapInArrow(_pair_sums(first, second), "pair int, " + ", ".join(f"{c} double" for c in _SUMS))
+    n, x, y, xx, yy, xy = map(F.col, _SUMS)
+    # Sums of squares that are nothing but rounding come from equal values.
+    sxx, syy = (F.when(square - F.try_divide(total * total, n) > 1e-12 * square, square - total * total / n) for total, square in ((x, xx), (y, yy)))
+    moments = parts.groupBy("pair").agg(*(F.sum(c).alias(c) for c in _SUMS))
+    corr = F.when(n >= 2, (xy - x * y / n) / F.sqrt(sxx * syy))
+    moments = moments.filter("n > 0").select("pair", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)).alias("corr"))
     name_a = F.array(*[F.lit(a) for a, _ in pairs])
     name_b = F.array(*[F.lit(b) for _, b in pairs])
     # Every pair gets a row, also when no row has both values; both sides
@@ -57,7 +75,7 @@ def _pairwise(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     return frame.join(F.broadcast(moments), "pair", "left").select(
         F.element_at(name_a, F.col("pair")).alias("feature_a"),
         F.element_at(name_b, F.col("pair")).alias("feature_b"),
-        corr.alias("corr"),
+        "corr",
     )
 
 

@@ -13,7 +13,8 @@ def market_report(enriched: DataFrame) -> DataFrame:
     """Rows ``(section, metric, value)`` of the market report, all text.
 
     Integers carry comma separators, money is ``$`` with two decimals,
-    percentages one decimal; rounding is half to even and NULL prints ``nan``.
+    percentages one decimal; rounding is half to even.  Where a statistic
+    is missing, ``nan`` stands for the number: ``$nan``, ``nan%``.
     """
     ov = market_overview(enriched)
     c = F.col
@@ -40,7 +41,7 @@ def market_report(enriched: DataFrame) -> DataFrame:
 
 
 def _money(x: str) -> str:
-    return f"CASE WHEN {x} IS NULL THEN 'nan' ELSE '$' || format('{{:,.2f}}', {x}) END"
+    return f"CASE WHEN {x} IS NULL THEN '$nan' ELSE '$' || format('{{:,.2f}}', {x}) END"
 
 
 def _decimal(x: str) -> str:
