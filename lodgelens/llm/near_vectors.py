@@ -24,8 +24,10 @@ from lodgelens.llm.tables import stored
 COSINE = 0.98
 #: Vectors that the centroids and codebooks are fitted on at most; an even sample by hash of the id.
 TRAINING_VECTORS = 10_000
-LISTS, SUBSPACES, CODES = 64, 8, 16
-#: Vectors of one list that a task compares at a time.
+SUBSPACES, CODES = 8, 16
+#: Inverted lists: one for so many distinct vectors, within these bounds.
+VECTORS_PER_LIST, FEWEST_LISTS, MOST_LISTS = 10_000, 64, 1024
+#: Vectors of one list, and queries to it, that a task compares at a time.
 BLOCK = 2000
 _SLACK = 1e-4  # for sums in single precision
 
@@ -43,8 +45,8 @@ def cluster(points: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 class Index:
     """Coarse centroids and one codebook per subspace, fitted on a bounded sample of unit vectors."""
 
-    def __init__(self, sample: np.ndarray) -> None:
-        self.centers = cluster(sample, LISTS)
+    def __init__(self, sample: np.ndarray, lists: int = FEWEST_LISTS) -> None:
+        self.centers = cluster(sample, lists)
         rest = sample - self.centers[self.distances(sample).argmin(1)]
         self.parts = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
         self.books = [cluster(rest[:, part], CODES) for part in self.parts]
@@ -160,7 +162,8 @@ def group_near_vectors(
     sample = classes.orderBy(F.xxhash64("id")).limit(TRAINING_VECTORS).select("unit").toPandas()["unit"]
     links, groups = "id long, n_links long, other long", None
     if len(sample):
-        index = Index(np.stack([np.frombuffer(v) for v in sample]))
+        lists = min(max(copies.count() // VECTORS_PER_LIST, FEWEST_LISTS), MOST_LISTS)
+        index = Index(np.stack([np.frombuffer(v) for v in sample]), lists)
         reach = (2 - 2 * cosine) ** 0.5
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,9 +178,12 @@ def group_near_vectors(
                     names=["id", "label", "copies", "unit", "place", "query"])
 
         placed = stored(classes.mapInArrow(place, "id long, label string, copies long, unit binary, place int, query boolean"), "placed")
-        blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-        cells = placed.join(placed.groupBy("label", "place").agg(F.count("*").alias("n")), ["label", "place"])
-        cells = cells.withColumn("mine", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        # Vectors and queries of a list are split apart, so a short list is copied for its many queries and not they for it.
+        sizes = placed.groupBy("label", "place").agg(F.count_if("query").alias("asked"), F.count_if(~F.col("query")).alias("held"))
+        asked, held = (F.ceil(F.col(c) / BLOCK).cast("int") for c in ("asked", "held"))
+        cells = placed.join(sizes.filter("held > 0"), ["label", "place"])
+        cells = cells.withColumn("mine", F.pmod(F.xxhash64("id"), F.when(F.col("query"), asked).otherwise(held)).cast("int")).withColumn(
+            "other", F.explode(F.sequence(F.lit(0), F.when(F.col("query"), held).otherwise(asked) - 1)))
         cells = cells.groupBy("label", "place", F.when(F.col("query"), F.col("mine")).otherwise(F.col("other")),
                               F.when(F.col("query"), F.col("other")).otherwise(F.col("mine")))
         found = stored(cells.applyInArrow(_compare(index, cosine), links), "vector-links")

@@ -109,3 +109,16 @@ def test_each_row_is_kept_or_dropped_by_itself(spark):
     kept = near_text.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
     assert kept.columns == ["doc_id", "text"]
     assert sorted(r.text[0] for r in kept.collect()) == ["a", "b", "c"]
+
+
+def test_split_vector_lists_lose_no_link(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    centers = rng.normal(size=(40, 8))
+    rows = [(i, (centers[i % 40] + rng.normal(size=8) * 0.05).tolist(), 1) for i in range(600)]
+    units = np.array([v / np.linalg.norm(v) for v in (np.array(r[1]) for r in rows)])
+    expected = {i: int(n) - 1 for i, n in enumerate((units @ units.T >= 0.98).sum(1))}
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    for block, per_list in ((7, 10_000), (50, 5)):
+        monkeypatch.setattr(near_vectors, "BLOCK", block)
+        monkeypatch.setattr(near_vectors, "VECTORS_PER_LIST", per_list)
+        assert {r.id: r.n_links for r in near_vectors.group_near_vectors(df).select("id", "n_links").collect()} == expected
