@@ -33,6 +33,7 @@ from lodgelens.operators import (
     local_markets,
     market,
     neighborhoods,
+    nightly,
     occupancy,
     positioning,
     prediction,
@@ -614,6 +615,11 @@ def competitive_position_by_city(spark: SparkSession, data_dir: str) -> DataFram
     return local_markets.competitive_position_by_city(load_clean(spark, data_dir), probes)
 
 
+def nightly_price_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advice on the price of each open night against comparable listings open on the same night."""
+    return nightly.nightly_price_advice(load_clean(spark, data_dir), load_calendar(spark, data_dir))
+
+
 def booked_price_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each listing likely earns on booked nights, and how good that estimate is."""
     return booked.booked_price_estimate(load_calendar(spark, data_dir))

@@ -22,6 +22,7 @@ from lodgelens.operators import (
     local_markets,
     market,
     neighborhoods,
+    nightly,
     occupancy,
     positioning,
     price,
@@ -68,6 +69,7 @@ OVER_VIEWS = {
     "nearby_comparables": spatial.NEARBY_COMPARABLES_SQL,
     "price_hot_spots": spatial.PRICE_HOT_SPOTS_SQL,
     "competitive_position_by_city": local_markets.COMPETITIVE_POSITION_BY_CITY_SQL,
+    "nightly_price_advice": nightly.NIGHTLY_PRICE_ADVICE_SQL,
     "booked_price_estimate": booked.BOOKED_PRICE_ESTIMATE_SQL,
     "stranded_nights": gaps.STRANDED_NIGHTS_SQL,
     "price_per_person": price.PRICE_PER_PERSON_SQL,
