@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.operators.positioning import _ADVICE_SQL, position_among, recommendation_column
+from lodgelens.operators.positioning import _ADVICE_SQL, market_medians, recommendation_column
 from lodgelens.operators.spatial import newest_rows
 from lodgelens.session import ensure_checkpoint_dir
 
@@ -41,13 +41,12 @@ def nightly_price_advice(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     kinds = [_on_date("neighbourhood"), _on_date("room_type")]
     cells = nights.groupBy("date", "neighbourhood", "room_type", "price").agg(F.count("*").alias("n")).select(*kinds, "price", "n")
     matches = cells.filter("room_type is not null").select(F.col("room_type").alias("pattern"), "room_type").distinct()
-    groups = nights.select(*kinds).distinct().withColumn("price", F.lit(None).cast("double"))
-    markets = position_among(cells, groups, matches).select(
-        F.col("neighbourhood").alias("_neighbourhood"), F.col("room_type").alias("_room_type"), "comparable_count", "market_median")
-    same = kinds[0].eqNullSafe(F.col("_neighbourhood")) & kinds[1].eqNullSafe(F.col("_room_type"))
+    groups = cells.select("neighbourhood", F.col("room_type").alias("pattern")).distinct()
+    markets = market_medians(cells, groups, matches).withColumnRenamed("neighbourhood", "_neighbourhood")
+    same = kinds[0].eqNullSafe(F.col("_neighbourhood")) & kinds[1].eqNullSafe(F.col("pattern"))
     median = F.coalesce("market_median", "price")
     return nights.join(markets, same).select(
-        "listing_id", "date", "price", F.greatest("comparable_count", F.lit(1)).cast("long").alias("comparable_count"),
+        "listing_id", "date", "price", F.greatest("priced", F.lit(1)).cast("long").alias("comparable_count"),
         median.alias("market_median"), recommendation_column(F.col("price"), median).alias("recommendation"))
 
 

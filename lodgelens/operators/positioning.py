@@ -205,8 +205,8 @@ def comparables(df: DataFrame, probes: DataFrame | None = None) -> DataFrame:
     return _comparable_counts(cells, probes, _matches(cells, probes))
 
 
-#: Width, in ranks, of the buckets of the range join that picks median candidates.
-RANK_BUCKET = 1024
+#: Buckets that the ranks of one pattern's prices are cut into, for the range join that picks median candidates.
+RANK_BUCKETS = 256
 
 
 def _join_on_keys(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
@@ -222,10 +222,8 @@ def _join_on_keys(left: DataFrame, right: DataFrame, cols: list[str], how: str =
 
 
 def _rank_buckets(low, high):
-    """Bucket numbers covering the 0-based rank range ``[low, high]``."""
-    return F.explode(
-        F.sequence(F.floor(low / F.lit(RANK_BUCKET)).cast("long"), F.floor(high / F.lit(RANK_BUCKET)).cast("long"))
-    )
+    """Bucket numbers covering the 0-based rank range ``[low, high]``, of buckets ``width`` ranks wide."""
+    return F.explode(F.sequence(F.floor(low / F.col("width")).cast("long"), F.floor(high / F.col("width")).cast("long")))
 
 
 def competitive_position(df: DataFrame, probes: DataFrame | None = None) -> DataFrame:
@@ -256,24 +254,50 @@ def position_among(cells: DataFrame, probes: DataFrame, matches: DataFrame) -> D
     return scored.withColumn("recommendation", F.when(F.col("price").isNotNull(), F.col("recommendation")))
 
 
-def _position_by_rank_window(cells: DataFrame, probes: DataFrame, matches: DataFrame) -> DataFrame:
-    """Split comparables into a part shared by a pattern and a local one; exact medians from candidate ranks only."""
-    counts = _comparable_counts(cells, probes, matches)
-    keys = _probe_keys(probes)
-    key = ["neighbourhood", "pattern"]
-    priced = cells.filter(F.col("price").isNotNull())
+#: Price steps per doubling of the price, within which counts are summed before whole steps are.
+STEPS_PER_DOUBLING = 8
 
+
+def _shared_and_local(cells: DataFrame, keys: DataFrame, matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Priced comparables that all probes of a pattern share, and those that only one neighbourhood adds."""
+    priced = cells.filter(F.col("price").isNotNull())
     by_rt = priced.groupBy("room_type", "price").agg(F.sum("n").alias("n"))
     shared = matches.join(by_rt, "room_type").groupBy("pattern", "price").agg(F.sum("n").alias("n"))
     local = (
         keys.join(priced, "neighbourhood")
         .join(matches, ["pattern", "room_type"], "left_anti")
-        .groupBy(*key, "price")
+        .groupBy("neighbourhood", "pattern", "price")
         .agg(F.sum("n").alias("n"))
     )
+    return shared, local
+
+
+def _running_counts(counts: DataFrame) -> DataFrame:
+    """``(pattern, price, n)`` with ``hi``, the pattern's count at or below the price.
+
+    Counts are summed within narrow steps of the price and then over whole
+    steps, so no task sorts all prices of a pattern.
+    """
+    step = F.floor(F.log2(F.greatest("price", F.lit(0.01))) * STEPS_PER_DOUBLING)
+    stepped = counts.withColumn("step", step)
+    earlier = Window.partitionBy("pattern").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    steps = stepped.groupBy("pattern", "step").agg(F.sum("n").alias("in_step")).select(
+        "pattern", "step", F.coalesce(F.sum("in_step").over(earlier), F.lit(0)).alias("before"))
+    inside = Window.partitionBy("pattern", "step").orderBy("price").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = stepped.withColumn("in_step", F.sum("n").over(inside))
+    return summed.join(steps, ["pattern", "step"]).select("pattern", "price", "n", (F.col("before") + F.col("in_step")).alias("hi"))
+
 
+def _centres(keys: DataFrame, shared: DataFrame, local: DataFrame, running: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per neighbourhood and pattern: count and mean of the comparables' prices, and their exact median.
+
+    ``running`` holds the shared prices' running counts.  Only prices whose
+    rank can be the middle one are looked at.
+    """
+    key = ["neighbourhood", "pattern"]
     # Totals per key: priced comparables, their sum, and the local size.
-    shared_tot = shared.groupBy("pattern").agg(F.sum("n").alias("g_n"), F.sum(F.col("price") * F.col("n")).alias("g_s"))
+    shared_tot = shared.groupBy("pattern").agg(
+        F.sum("n").alias("g_n"), F.sum(F.col("price") * F.col("n")).alias("g_s"), F.ceil(F.sum("n") / RANK_BUCKETS).alias("width"))
     local_tot = local.groupBy(*key).agg(F.sum("n").alias("l_n"), F.sum(F.col("price") * F.col("n")).alias("l_s"))
     g_n, l_n = F.coalesce(F.col("g_n"), F.lit(0)), F.coalesce(F.col("l_n"), F.lit(0))
     totals = (
@@ -282,6 +306,7 @@ def _position_by_rank_window(cells: DataFrame, probes: DataFrame, matches: DataF
             *key,
             (g_n + l_n).alias("priced"),
             l_n.alias("m"),
+            "width",
             F.try_divide(F.coalesce(F.col("g_s"), F.lit(0.0)) + F.coalesce(F.col("l_s"), F.lit(0.0)), g_n + l_n).alias(
                 "market_avg"
             ),
@@ -292,11 +317,10 @@ def _position_by_rank_window(cells: DataFrame, probes: DataFrame, matches: DataF
     )
 
     # Shared prices with their 0-based rank range [lo, hi) within the pattern.
-    by_pattern = Window.partitionBy("pattern").orderBy("price").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    shared_ranked = shared.withColumn("hi", F.sum("n").over(by_pattern)).withColumn("lo", F.col("hi") - F.col("n"))
-    shared_b = shared_ranked.select("pattern", "price", "n", "lo", "hi", _rank_buckets(F.col("lo"), F.col("hi") - 1).alias("b"))
-    wanted = totals.filter(F.col("priced") > 0).select(
-        *key, "r1", "r2", "m", _rank_buckets(F.greatest(F.col("r1") - F.col("m"), F.lit(0)), F.col("r2")).alias("b")
+    ranked = running.filter("n > 0").withColumn("lo", F.col("hi") - F.col("n")).join(shared_tot.select("pattern", "width"), "pattern")
+    shared_b = ranked.select("pattern", "price", "n", "lo", "hi", _rank_buckets(F.col("lo"), F.col("hi") - 1).alias("b"))
+    wanted = totals.filter("width > 0").select(
+        *key, "r1", "r2", "m", _rank_buckets(F.greatest(F.col("r1") - F.col("m"), F.lit(0)), F.least(F.col("r2"), F.col("priced") - F.col("m") - 1)).alias("b")
     )
     near = (
         wanted.join(shared_b, ["pattern", "b"])
@@ -323,15 +347,36 @@ def _position_by_rank_window(cells: DataFrame, probes: DataFrame, matches: DataF
         F.first("r1").alias("r1"),
     ).select(*key, (F.col("v1") + (F.col("v2") - F.col("v1")) * (F.col("pos") - F.col("r1"))).alias("market_median"))
 
-    # Counts at or below each probe price, from both parts.
+    return totals, medians
+
+
+def market_medians(cells: DataFrame, keys: DataFrame, matches: DataFrame) -> DataFrame:
+    """``(neighbourhood, pattern, priced, market_median)``: number and median of comparable prices for each of ``keys``."""
+    shared, local = _shared_and_local(cells, keys, matches)
+    running = _running_counts(shared).checkpoint()
+    totals, medians = _centres(keys, running, local, running)
+    return _join_on_keys(totals.select("neighbourhood", "pattern", "priced"), medians, ["neighbourhood", "pattern"], "left")
+
+
+def _position_by_rank_window(cells: DataFrame, probes: DataFrame, matches: DataFrame) -> DataFrame:
+    """Split comparables into a part shared by a pattern and a local one; exact medians from candidate ranks only."""
+    counts = _comparable_counts(cells, probes, matches)
+    keys = _probe_keys(probes)
+    key = ["neighbourhood", "pattern"]
+    shared, local = _shared_and_local(cells, keys, matches)
+
+    # Probe prices join the shared ones with a count of zero, so one running sum serves ranks and probes.
+    # It has one row per pattern and price and is stored, as the plan reads it four times.
     probe_prices = probes.filter(F.col("price").isNotNull()).select("neighbourhood", F.col("room_type").alias("pattern"), "price")
     zero = F.lit(0).cast("bigint").alias("n")
-    shared_at = (
-        shared.unionByName(probe_prices.select("pattern", "price", zero))
-        .groupBy("pattern", "price")
-        .agg(F.sum("n").alias("n"))
-        .select("pattern", "price", F.col("n").alias("g_at"), F.sum("n").over(by_pattern).alias("g_le"))
-    )
+    running = _running_counts(
+        shared.unionByName(probe_prices.select("pattern", "price", zero)).groupBy("pattern", "price").agg(F.sum("n").alias("n"))
+    ).checkpoint()
+    totals, medians = _centres(keys, running.filter("n > 0"), local, running)
+
+    # Counts at or below each probe price, from both parts.
+    shared_at = running.select("pattern", "price", F.col("n").alias("g_at"), F.col("hi").alias("g_le"))
+    by_key = Window.partitionBy(*key).orderBy("price").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local_at = (
         local.unionByName(probe_prices.select(*key, "price", zero))
         .groupBy(*key, "price")

@@ -219,14 +219,14 @@ def test_percentile_ranks_across_many_partitions(spark):
         assert r["price_percentile"] == pytest.approx((lt + le + (1 if le > lt else 0)) * 50 / len(values))
 
 
-@pytest.mark.parametrize("bucket", [1, 3, 1024])
-def test_competitive_position_matches_brute_force(spark, monkeypatch, bucket):
+@pytest.mark.parametrize("buckets", [1, 3, 1024])
+def test_competitive_position_matches_brute_force(spark, monkeypatch, buckets):
     import random
     import re
 
     import numpy as np
 
-    monkeypatch.setattr(positioning, "RANK_BUCKET", bucket)
+    monkeypatch.setattr(positioning, "RANK_BUCKETS", buckets)
     rng = random.Random(11)
     hoods = ["n1", "n2", "n3", None]
     types = ["Entire Home", "entire home/apt", "Private Room", "Shared Room", None]
