@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.operators.positioning import _ADVICE_SQL, market_medians, recommendation_column
+from lodgelens.operators.positioning import _ADVICE_SQL, recommendation_column
 from lodgelens.operators.spatial import newest_rows
-from lodgelens.session import ensure_checkpoint_dir
-
-
-def _on_date(value: str):
-    """The value as it counts on one date; NULL for NULL, so that it equals no other."""
-    return F.when(F.col(value).isNotNull(), F.struct("date", value)).alias(value)
 
 
 def open_nights(listings: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -27,27 +24,52 @@ def open_nights(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     return prices.join(places, "listing_id")
 
 
+def _codes(values: pa.ChunkedArray) -> np.ndarray:
+    """The values as numbers from 0; -1 for NULL."""
+    return pc.fill_null(pc.index_in(values, values.unique().drop_null()), -1).to_numpy()
+
+
+def _median_of_both(shared: np.ndarray, local: np.ndarray) -> float:
+    """Median of two sorted arrays together; only the part of ``shared`` that can hold it is looked at."""
+    n, m = len(shared) + len(local), len(local)
+    low, high = (n - 1) // 2, n // 2
+    first = max(low - m, 0)
+    near = np.sort(np.concatenate([shared[first:high + 1], local]), kind="stable")
+    below, above = near[low - first], near[high - first]
+    return below + (above - below) * 0.5 if high > low else below
+
+
+def _compare_night(night: pa.Table) -> pa.Table:
+    """The listings open on one date, with the number and the median price of each one's comparables."""
+    night = night.sort_by("price")
+    price, place, kind = night["price"].to_numpy(), _codes(night["neighbourhood"]), _codes(night["room_type"])
+    count, median = np.ones(len(price), "int64"), price.copy()
+    of_kind = {k: price[kind == k] for k in np.unique(kind)} | {-1: price[:0]}
+    by_place = np.argsort(place, kind="stable")
+    for rows in np.split(by_place, np.flatnonzero(np.diff(place[by_place])) + 1):
+        for k in np.unique(kind[rows]):
+            mine = rows[kind[rows] == k]
+            others = rows[kind[rows] != k] if k >= 0 else rows
+            local = price[others] if place[rows[0]] >= 0 else price[:0]
+            if len(of_kind[k]) + len(local):
+                count[mine], median[mine] = len(of_kind[k]) + len(local), _median_of_both(of_kind[k], local)
+    return night.select(["listing_id", "date", "price"]).append_column("comparable_count", pa.array(count)).append_column(
+        "market_median", pa.array(median))
+
+
 def nightly_price_advice(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per listing and open night: its price, the comparables' count and median price, and advice.
 
     Comparables are the listings open on that date in the same neighbourhood
     or with the same room type, the listing itself included.  Each date is a
-    market of its own: its listings are counted per neighbourhood, room type
-    and price, and the median is found once for all that share both.  A listing
-    with neither is compared with itself only.
+    market of its own with one price per listing, so dates are compared side by
+    side, and the median is found once for all that share neighbourhood and
+    room type.  A listing with neither is compared with itself only.
     """
-    ensure_checkpoint_dir(listings.sparkSession)
-    nights = open_nights(listings, calendar).checkpoint()
-    kinds = [_on_date("neighbourhood"), _on_date("room_type")]
-    cells = nights.groupBy("date", "neighbourhood", "room_type", "price").agg(F.count("*").alias("n")).select(*kinds, "price", "n")
-    matches = cells.filter("room_type is not null").select(F.col("room_type").alias("pattern"), "room_type").distinct()
-    groups = cells.select("neighbourhood", F.col("room_type").alias("pattern")).distinct()
-    markets = market_medians(cells, groups, matches).withColumnRenamed("neighbourhood", "_neighbourhood")
-    same = kinds[0].eqNullSafe(F.col("_neighbourhood")) & kinds[1].eqNullSafe(F.col("pattern"))
-    median = F.coalesce("market_median", "price")
-    return nights.join(markets, same).select(
-        "listing_id", "date", "price", F.greatest("priced", F.lit(1)).cast("long").alias("comparable_count"),
-        median.alias("market_median"), recommendation_column(F.col("price"), median).alias("recommendation"))
+    nights = open_nights(listings, calendar).select("listing_id", "date", "price", "neighbourhood", "room_type")
+    compared = nights.groupBy("date").applyInArrow(
+        _compare_night, "listing_id bigint, date date, price double, comparable_count bigint, market_median double")
+    return compared.withColumn("recommendation", recommendation_column(F.col("price"), F.col("market_median")))
 
 
 # DuckDB statement over the views of ``lodgelens.plans.enrich.with_views``,

@@ -350,14 +350,6 @@ def _centres(keys: DataFrame, shared: DataFrame, local: DataFrame, running: Data
     return totals, medians
 
 
-def market_medians(cells: DataFrame, keys: DataFrame, matches: DataFrame) -> DataFrame:
-    """``(neighbourhood, pattern, priced, market_median)``: number and median of comparable prices for each of ``keys``."""
-    shared, local = _shared_and_local(cells, keys, matches)
-    running = _running_counts(shared).checkpoint()
-    totals, medians = _centres(keys, running, local, running)
-    return _join_on_keys(totals.select("neighbourhood", "pattern", "priced"), medians, ["neighbourhood", "pattern"], "left")
-
-
 def _position_by_rank_window(cells: DataFrame, probes: DataFrame, matches: DataFrame) -> DataFrame:
     """Split comparables into a part shared by a pattern and a local one; exact medians from candidate ranks only."""
     counts = _comparable_counts(cells, probes, matches)

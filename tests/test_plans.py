@@ -59,3 +59,8 @@ def test_map_points_prune_columns(spark, data_root):
     df = charts.price_map_points(readers.read_listings(spark, f"{data_root}/sf0.001/listings.parquet"))
     scan = next(line for line in _plan(df).splitlines() if "listings.parquet" in line)
     assert "ReadSchema: struct<id:bigint,latitude:double,longitude:double,price:string>" in scan
+
+
+def test_nightly_advice_joins_nights_with_listings_only(spark, data_root):
+    # Each further join would hold tables of markets and medians in the driver to send them out.
+    assert len(re.findall(r"\w*Join\b", _plan(jobs.nightly_price_advice(spark, f"{data_root}/sf0.001")))) == 1
