@@ -2,41 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.session import spread
+
 COMPETITORS = 10
-#: Stays of one traveller that a task pairs with all of that traveller's stays at a time.
-STAYS_AT_ONCE = 1000
+#: Stays, of guests with several, whose listings a task compares with all others of the same guests.
+STAYS_AT_ONCE = 20_000
+#: Pairs of stays that a task holds at a time.
+PAIRS_AT_ONCE = 2_000_000
+
+
+def _closest(most: int):
+    """Function that finds the ``most`` closest competitors of the listings marked ``mine``, a few listings at a time."""
+    def rank(stays: pa.Table) -> pa.Table:
+        stays = stays.sort_by("reviewer_id")
+        traveller, listing, size = (stays[c].to_numpy() for c in ("reviewer_id", "listing_id", "guests"))
+        ids, first, code = np.unique(listing, return_index=True, return_inverse=True)
+        size, everyone = size[first], stays["everyone"][0].as_py()
+        mine = np.flatnonzero(stays["mine"].to_numpy())
+        mine = mine[np.argsort(code[mine], kind="stable")]
+        start = np.searchsorted(traveller, traveller[mine])
+        stay_count = np.searchsorted(traveller, traveller[mine], side="right") - start
+        # Whole listings go together; one listing alone meets each stay once at most.
+        ends = np.append(np.flatnonzero(np.diff(code[mine])) + 1, len(mine))
+        total = np.append(0, np.cumsum(stay_count))
+        found, low = [], 0
+        while low < len(mine):
+            high = ends[max(np.searchsorted(total[ends], total[low] + PAIRS_AT_ONCE, side="right") - 1, np.searchsorted(ends, low, side="right"))]
+            counts = stay_count[low:high]
+            met = np.arange(counts.sum()) + np.repeat(start[low:high] - (total[low:high] - total[low]), counts)
+            pairs, shared = np.unique(np.repeat(code[mine[low:high]], counts) * len(ids) + code[met], return_counts=True)
+            a, b = np.divmod(pairs, len(ids))
+            expected, overlap = size[a] * size[b] / everyone, shared / (size[a] + size[b] - shared)
+            kept = np.flatnonzero((a != b) & (shared > expected))
+            kept = kept[np.lexsort((b[kept], -overlap[kept], a[kept]))]
+            place = np.arange(len(kept)) - np.searchsorted(a[kept], a[kept]) + 1
+            kept, place = kept[place <= most], place[place <= most]
+            found.append((ids[a[kept]], place, ids[b[kept]], shared[kept], expected[kept], overlap[kept]))
+            low = high
+        names = ["listing_id", "rank", "competitor_id", "shared_guests", "expected_guests", "overlap"]
+        return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], names)
+
+    return rank
 
 
 def guest_overlap(reviews: DataFrame, most: int = COMPETITORS) -> DataFrame:
     """Each listing's closest competitors: those that share more guests with it than chance explains.
 
-    Only listings with a guest in common are ever paired.  Those of a frequent
-    traveller are dealt over several tasks, and shared guests are counted where
-    the pairs arise, before they are shuffled.
+    Only listings with a guest in common are ever paired.  Listings are dealt
+    over tasks, each of which gets all stays of its listings' guests.  It pairs
+    a few listings at a time with the others and keeps only their closest, so
+    the pairs that frequent travellers make are never stored or shuffled.
     """
     stays = reviews.select("listing_id", "reviewer_id").distinct()
-    guests = stays.groupBy("listing_id").agg(F.count("*").alias("guests"))
-    travellers = stays.groupBy("reviewer_id").agg(F.ceil(F.count("*") / STAYS_AT_ONCE).cast("int").alias("parts"), F.count("*").alias("stays"))
-    everyone = travellers.agg(F.count("*")).scalar()
-    shared = stays.join(travellers.filter("stays > 1").drop("stays"), "reviewer_id")
-    left = shared.select("reviewer_id", "listing_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    right = shared.select(
-        "reviewer_id", F.col("listing_id").alias("competitor_id"), F.pmod(F.xxhash64("listing_id"), F.col("parts")).cast("int").alias("part"))
-    pairs = left.join(right, ["reviewer_id", "part"]).filter("listing_id < competitor_id").groupBy("listing_id", "competitor_id").agg(
-        F.count("*").alias("shared_guests"))
-    sized = pairs.join(guests, "listing_id").join(guests.toDF("competitor_id", "_theirs"), "competitor_id").withColumn("_all", everyone)
-    n, m, both = F.col("guests"), F.col("_theirs"), F.col("shared_guests")
-    scored = sized.select(
-        "listing_id", "competitor_id", "shared_guests", (n * m / F.col("_all")).alias("expected_guests"),
-        (both / (n + m - both)).alias("overlap")).filter("shared_guests > expected_guests")
-    seen = scored.select("shared_guests", "expected_guests", "overlap", F.inline(F.array(
-        F.struct("listing_id", "competitor_id"), F.struct(F.col("competitor_id").alias("listing_id"), F.col("listing_id").alias("competitor_id")))))
-    closest = Window.partitionBy("listing_id").orderBy(F.desc("overlap"), "competitor_id")
-    return seen.withColumn("rank", F.row_number().over(closest)).filter(F.col("rank") <= most).select(
-        "listing_id", F.col("rank").cast("long"), "competitor_id", "shared_guests", "expected_guests", "overlap")
+    sizes = stays.groupBy("listing_id").agg(F.count("*").alias("guests"))
+    travellers = stays.groupBy("reviewer_id").agg(F.count("*").alias("stays"))
+    totals = travellers.agg(F.struct(
+        F.count("*").alias("everyone"), F.ceil(F.sum(F.when(F.col("stays") > 1, F.col("stays"))) / STAYS_AT_ONCE).alias("parts"))).scalar()
+    shared = stays.join(travellers.filter("stays > 1").drop("stays"), "reviewer_id").join(sizes, "listing_id").withColumn("_totals", totals).select(
+        "reviewer_id", "listing_id", "guests", "_totals.everyone", F.pmod(F.xxhash64("listing_id"), F.col("_totals.parts")).alias("home"))
+    parts = shared.select("reviewer_id", F.col("home").alias("part")).distinct()
+    dealt = shared.join(parts, "reviewer_id").withColumn("mine", F.col("home") == F.col("part")).drop("home")
+    return spread(dealt, "part").groupBy("part").applyInArrow(
+        _closest(most), "listing_id long, rank long, competitor_id long, shared_guests long, expected_guests double, overlap double")
 
 
 # DuckDB statement over the raw tables, used by the test suite to cross-check

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from lodgelens.operators import forecast, guests, spatial
@@ -36,6 +38,18 @@ def test_frequent_travellers_are_paired_in_parts(spark, monkeypatch):
     assert whole[0] == (0, 1, 1, 2, pytest.approx(4 / 42), 1.0)
 
 
+def test_listings_are_compared_a_few_at_a_time(monkeypatch):
+    stays = [(t, listing) for t in range(12) for listing in range(t % 3, 30, t % 4 + 1)]
+    sizes = Counter(listing for _, listing in stays)
+    part = pa.table({"reviewer_id": [t for t, _ in stays], "listing_id": [x for _, x in stays], "guests": [sizes[x] for _, x in stays],
+                     "everyone": [100] * len(stays), "mine": [x % 2 == 0 for _, x in stays]})
+    whole = guests._closest(4)(part)
+    assert set(whole["listing_id"].to_pylist()) == set(range(0, 30, 2)) and max(whole["rank"].to_pylist()) == 4
+    for pairs in (1, 100, 500):
+        monkeypatch.setattr(guests, "PAIRS_AT_ONCE", pairs)
+        assert guests._closest(4)(part) == whole
+
+
 def test_forecast_beats_last_year_and_knows_no_later_reviews(spark, data_root):
     from lodgelens import jobs
 

@@ -64,3 +64,8 @@ def test_map_points_prune_columns(spark, data_root):
 def test_nightly_advice_joins_nights_with_listings_only(spark, data_root):
     # Each further join would hold tables of markets and medians in the driver to send them out.
     assert len(re.findall(r"\w*Join\b", _plan(jobs.nightly_price_advice(spark, f"{data_root}/sf0.001")))) == 1
+
+
+def test_pairs_of_listings_with_shared_guests_are_not_shuffled(spark, data_root):
+    plan = _plan(jobs.guest_overlap(spark, f"{data_root}/sf0.001"))
+    assert "Exchange" in plan and not re.search(r"Exchange [^\n]*competitor_id", plan)
