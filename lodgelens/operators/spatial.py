@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgelens.session import spread
+
 EARTH_RADIUS_KM = 6371.0
 NEIGHBOURS = 10
 #: Search cells have edges of 2 ** -level earth radii: from more than the whole globe down to 1.5 metres.
 COARSEST, FINEST = -1, 22
+#: Listings of its own cell, at most, from which a place learns how far its search must reach.
+FIRST_LOOK = 64
 #: Cells of the price map are a hundredth of a degree wide.
 CELLS_PER_DEGREE = 100
 #: Standard deviations from the mean that mark a hot or cold spot.
@@ -50,10 +56,10 @@ def nearby_comparables(clean: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """Each listing's price against the ``k`` nearest listings of its room type, wherever they lie.
 
     Exact, without comparing all pairs.  Space is divided into cells on several
-    levels.  Where a place's own cell holds more than ``k`` listings, these are
-    less than two cell widths away, so the cells one level up that touch the
-    place's hold all of its nearest.  Each place searches from the finest such
-    level: crowded areas in small cells, remote ones as far as it takes.
+    levels.  The smallest cell around a place that holds more than ``k``
+    listings shows how far its nearest can be at most.  Each place then searches
+    the cells, of about that size, that touch its own, and keeps only listings
+    within that reach: crowded areas in small cells, remote ones as far as it takes.
 
     Listings at one place are searched for together, and only the ``k`` + 1
     with the smallest ids can be anyone's neighbours, so a tower with thousands
@@ -61,17 +67,25 @@ def nearby_comparables(clean: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """
     listings = newest_rows(clean, "room_type", "price", "latitude", "longitude")
     first = Window.partitionBy(*_PLACE).orderBy("id")
-    found = listings.withColumn("_nth", F.row_number().over(first)).filter(F.col("_nth") <= k + 1)
+    found = spread(listings.withColumn("_nth", F.row_number().over(first)).filter(F.col("_nth") <= k + 1), "id")
     levels = F.sequence(F.lit(COARSEST), F.lit(FINEST))
     placed = found.withColumn("level", F.explode(levels)).select("*", F.inline(_cell_at(F.col("level"))))
     crowded = placed.groupBy(*_CELL).agg(F.count("*").alias("n")).filter(F.col("n") > k).drop("n")
 
     places = placed.filter("_nth = 1").join(crowded.withColumn("enough", F.col("level")), _CELL, "left").groupBy(*_PLACE).agg(
-        F.greatest(F.coalesce(F.max("enough") - 1, F.lit(COARSEST)), F.lit(COARSEST)).alias("level"))
-    searched = places.select("*", F.inline(_cell_at(F.col("level"), around=True)))
+        F.coalesce(F.max("enough"), F.lit(COARSEST)).alias("level")).select("*", F.inline(_cell_at(F.col("level"))))
+    some = placed.withColumn("_look", F.row_number().over(Window.partitionBy(*_CELL).orderBy("id"))).filter(F.col("_look") <= max(FIRST_LOOK, k + 1))
+    looks = some.groupBy(*_CELL).agg(F.collect_list(F.struct("latitude", "longitude")).alias("_some"))
+    seen = F.transform("_some", lambda at: _distance_km(F.col("latitude"), F.col("longitude"), at["latitude"], at["longitude"]))
+    # The slack covers rounding.  Too few listings for k neighbours leave the reach NULL: then all are searched.
+    reach = F.get(F.sort_array(seen), F.lit(k)) * (1 + 1e-6) + 1e-6
+    width = 2 * F.sin(F.least(F.col("reach") / (2 * EARTH_RADIUS_KM), F.lit(math.pi / 2)))
+    level = F.greatest(F.least(F.floor(-F.log2(width)), F.lit(FINEST)), F.lit(COARSEST)).cast("int")
+    searched = places.join(looks, _CELL).select(*_PLACE, reach.alias("reach")).withColumn(
+        "level", F.when(F.col("reach").isNull(), COARSEST).otherwise(level)).select("*", F.inline(_cell_at(F.col("level"), around=True)))
     candidates = placed.select(*_CELL, "id", "price", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
     pairs = searched.join(candidates, _CELL).withColumn(
-        "km", _distance_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon")))
+        "km", _distance_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon"))).filter("reach is null or km <= reach")
     nearest = Window.partitionBy(*_PLACE).orderBy("km", "id")
     near = (
         pairs.select(*_PLACE, "km", "id", "price").withColumn("_nth", F.row_number().over(nearest)).filter(F.col("_nth") <= k + 1)

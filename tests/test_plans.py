@@ -69,3 +69,8 @@ def test_nightly_advice_joins_nights_with_listings_only(spark, data_root):
 def test_pairs_of_listings_with_shared_guests_are_not_shuffled(spark, data_root):
     plan = _plan(jobs.guest_overlap(spark, f"{data_root}/sf0.001"))
     assert "Exchange" in plan and not re.search(r"Exchange [^\n]*competitor_id", plan)
+
+
+def test_neighbour_search_drops_far_pairs_while_joining(spark, data_root):
+    plan = _plan(jobs.nearby_comparables(spark, f"{data_root}/sf0.001"))
+    assert re.search(r"Join [^\n]*<= reach#", plan)
