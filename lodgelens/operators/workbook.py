@@ -28,10 +28,10 @@ LISTING_DAY_COLUMNS = ("id", "scrape_id", "neighbourhood", "zipcode", "bedrooms"
 def listing_days(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every listing row paired with each of its calendar rows; both prices kept.
 
-    A listing reporting many rows per night makes its join key hot; adaptive
-    execution splits such skewed partitions.
+    Tasks hold their share of the listings and let calendar rows pass by, unsorted, so a listing with very many
+    rows per night takes no more memory than others.  Adaptive execution splits the partition of such a listing.
     """
-    left = listings.select(*LISTING_DAY_COLUMNS)
+    left = listings.select(*LISTING_DAY_COLUMNS).hint("shuffle_hash")
     right = calendar.select("listing_id", "date", "available", F.col("price").alias("calendar_price"))
     return left.join(right, left["id"] == right["listing_id"], "inner").select(
         *LISTING_DAY_COLUMNS, "date", "available", "calendar_price"

@@ -74,3 +74,9 @@ def test_pairs_of_listings_with_shared_guests_are_not_shuffled(spark, data_root)
 def test_neighbour_search_drops_far_pairs_while_joining(spark, data_root):
     plan = _plan(jobs.nearby_comparables(spark, f"{data_root}/sf0.001"))
     assert re.search(r"Join [^\n]*<= reach#", plan)
+
+
+def test_listing_days_sorts_no_calendar_rows(spark, data_root):
+    # A listing may report very many rows per night; sorting them would take one task's memory.
+    plan = _plan(jobs.listing_days(spark, f"{data_root}/sf0.001"))
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
