@@ -66,7 +66,8 @@ def _pairwise(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     sxx, syy = (F.when(square - F.try_divide(total * total, n) > 1e-12 * square, square - total * total / n) for total, square in ((x, xx), (y, yy)))
     moments = parts.groupBy("pair").agg(*(F.sum(c).alias(c) for c in _SUMS))
     corr = F.when(n >= 2, (xy - x * y / n) / F.sqrt(sxx * syy))
-    moments = moments.filter("n > 0").select("pair", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)).alias("corr"))
+    bounded = F.when(corr.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)))
+    moments = moments.filter("n > 0").select("pair", bounded.alias("corr"))
     name_a = F.array(*[F.lit(a) for a, _ in pairs])
     name_b = F.array(*[F.lit(b) for _, b in pairs])
     # Every pair gets a row, also when no row has both values; both sides
